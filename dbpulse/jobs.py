@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dbpulse.operators.snapshots import global_max
-from dbpulse.plans import dimension, ingest, now
+from dbpulse.plans import dimension, health, history, ingest, now, trends
 from dbpulse.sources.tables import Tables
 
 
@@ -180,6 +180,155 @@ def slow_sql_now(spark: SparkSession, data_dir: str) -> DataFrame:
     return now.slow_sql_now(ingest.slow_log_events(t.slow_log), global_max(t.slow_log, "start_time"))
 
 
+# ---- trends -----------------------------------------------------------------
+
+def workload_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per target and closed minute over 24 hours: workload rates."""
+    return trends.workload_trend(ingest.global_status(_t(spark, data_dir).status_counters))
+
+
+def session_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Zero-filled 24 h x activity-class grid of average active sessions."""
+    t = _t(spark, data_dir)
+    return trends.session_trend(ingest.active_session(t.session_snapshots), t.status_counters)
+
+
+def buffer_pool_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per target and closed minute: buffer-pool ratios and page rates."""
+    return trends.buffer_pool_trend(ingest.buffer_pool(_t(spark, data_dir).buffer_pools))
+
+
+def sql_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per target and closed minute: statement executions and latency."""
+    return trends.sql_trend(ingest.sql_digest(_t(spark, data_dir).digest_stats))
+
+
+def file_io_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per target and closed minute: file IOPS, throughput and latency."""
+    return trends.file_io_trend(ingest.file_io(_t(spark, data_dir).file_io))
+
+
+def table_lock_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per target and closed minute: table lock waits."""
+    return trends.table_lock_trend(ingest.table_lock(_t(spark, data_dir).object_wait_stats))
+
+
+def os_resource_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Last hour of host CPU and memory in 5-second buckets."""
+    t = _t(spark, data_dir)
+    return trends.os_resource_trend(t.host_samples, global_max(t.host_samples, "collect_time"))
+
+
+def variable_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Setting changes per target within 30 days."""
+    return trends.variable_drift(ingest.variable_snapshot(_t(spark, data_dir).setting_snapshots))
+
+
+# ---- history ------------------------------------------------------------------
+
+def status_rate_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole-history per-snapshot workload rates."""
+    return history.status_rate_history(ingest.global_status(_t(spark, data_dir).status_counters))
+
+
+def digest_delta_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole-history per-interval digest deltas."""
+    return history.digest_delta_history(ingest.sql_digest(_t(spark, data_dir).digest_stats))
+
+
+def session_activity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per session snapshot: counts of sessions, running and idle, longest statement."""
+    return history.session_activity_counts(_t(spark, data_dir).session_snapshots)
+
+
+def top_wait_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per snapshot and wait class, the five sessions waiting longest."""
+    return history.top_wait_sessions(ingest.active_session(_t(spark, data_dir).session_snapshots))
+
+
+def digest_keyset_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digest rows restricted to the heavy recent key set plus running statements."""
+    t = _t(spark, data_dir)
+    return history.digest_keyset_stats(ingest.sql_digest(t.digest_stats), t.session_snapshots)
+
+
+def blocker_waiter_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per lock snapshot and blocker: waiters, longest wait, blocker session."""
+    t = _t(spark, data_dir)
+    return history.blocker_waiter_counts(ingest.lock_wait(t.lock_waits), t.session_snapshots)
+
+
+def hot_objects_topn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per index I/O snapshot, objects in the top 100 by any of four measures."""
+    return history.hot_objects_topn(ingest.index_io(_t(spark, data_dir).object_wait_stats))
+
+
+def slow_log_literal_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per target: statements differing only in literal values."""
+    return history.slow_log_literal_groups(ingest.slow_log_events(_t(spark, data_dir).slow_log))
+
+
+def top_digests_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per target, the ten digests with the most elapsed time over the whole history."""
+    t = _t(spark, data_dir)
+    return history.top_digests_window(history.digest_delta_history(ingest.sql_digest(t.digest_stats)),
+                                      dimension.sql_text_dimension(t.digest_texts))
+
+
+# ---- health and summary ---------------------------------------------------------
+
+def capability_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """RUN or SKIP per target and collection module."""
+    t = _t(spark, data_dir)
+    return health.capability_gate(ingest.target_capability(t.setting_snapshots), t.collector_health,
+                                  t.setting_snapshots, global_max(t.collector_health, "collect_time"))
+
+
+def module_health_now(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failed and stale collector modules and heartbeat freshness per target."""
+    t = _t(spark, data_dir)
+    return health.module_health_now(t.collector_health, t.status_counters,
+                                    global_max(t.collector_health, "collect_time"))
+
+
+def os_resource_now(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Host-resource card per target."""
+    t = _t(spark, data_dir)
+    return health.os_resource_now(t.host_samples, t.collector_health, t.status_counters,
+                                  global_max(t.host_samples, "collect_time"))
+
+
+def slow_sql_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per target: can slow statements be collected, and how many in the last hour."""
+    t = _t(spark, data_dir)
+    return health.slow_sql_status(ingest.target_capability(t.setting_snapshots), ingest.slow_log_events(t.slow_log),
+                                  t.status_counters, global_max(t.slow_log, "start_time"))
+
+
+def summary_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One headline row per target over ten current-state views."""
+    t = _t(spark, data_dir)
+    sc = t.status_counters
+    as_of = global_max(t.collector_health, "collect_time")
+    active = now.active_session_now(ingest.active_session(t.session_snapshots), sc)
+    plist = now.processlist_now(ingest.processlist(t.session_snapshots), sc, as_of)
+    locks = now.lock_tree_now(ingest.lock_wait(t.lock_waits), sc)
+    risk_views = {
+        "WORKLOAD": [now.workload_now(ingest.global_status(sc))],
+        "SESSION": [active, plist],
+        "TRX": [now.innodb_trx_now(ingest.innodb_trx(t.session_snapshots), sc)],
+        "LOCK": [locks],
+        "BUFPOOL": [now.buffer_pool_now(ingest.buffer_pool(t.buffer_pools))],
+        "TBLLOCK": [now.table_lock_now(ingest.table_lock(t.object_wait_stats))],
+        "SQL": [now.top_sql_now(ingest.sql_digest(t.digest_stats), dimension.sql_text_dimension(t.digest_texts))],
+        "INDEX": [now.index_io_now(ingest.index_io(t.object_wait_stats))],
+        "FILEIO": [now.file_io_now(ingest.file_io(t.file_io))],
+    }
+    mh = health.module_health_now(t.collector_health, sc, as_of)
+    return health.summary_kpi(sc, risk_views, [active, plist], locks, mh,
+                              ingest.target_capability(t.setting_snapshots))
+
+
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {
-    "DataFrame", "SparkSession", "F", "Tables", "global_max", "dimension", "history", "ingest", "now",
-    "annotations"}]
+    "DataFrame", "SparkSession", "F", "Tables", "global_max", "dimension", "health", "history", "ingest",
+    "now", "trends", "annotations"}]
