@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dbpulse.functions.columns import COUNTER, five_sec_bucket, minute_bucket, ratio, round_dec
+from dbpulse.functions.columns import COUNTER, DEC, five_sec_bucket, minute_bucket, ratio, round_dec
 from dbpulse.operators.counters import counter_deltas
 from dbpulse.operators.snapshots import anchored_lookback, newest_per_key
 from dbpulse.operators.spine import minute_grid
@@ -107,15 +107,16 @@ def buffer_pool_trend(pools: DataFrame) -> DataFrame:
     snap = d.groupBy("target_id", "collect_time", "bucket_time").agg(
         _sum("number_pages_read_cum").alias("reads"), _sum("number_pages_get_cum").alias("gets"),
         _sum("number_pages_written_cum").alias("written"), F.max("elapsed_sec").alias("snap_elapsed"),
-        F.round(F.lit(100.0) * ratio(F.sum("modified_database_pages"), F.sum("database_pages")), 2).alias("dirty"),
-        F.round(F.lit(100.0) * ratio(F.sum("free_buffers"), F.sum("pool_size_pages")), 2).alias("free"))
+        round_dec(F.lit(100.0) * ratio(F.sum("modified_database_pages"), F.sum("database_pages")), 2).alias("dirty"),
+        round_dec(F.lit(100.0) * ratio(F.sum("free_buffers"), F.sum("pool_size_pages")), 2).alias("free"))
     agg = snap.groupBy("target_id", "bucket_time").agg(
         F.sum("reads").alias("reads"), F.sum("gets").alias("gets"), F.sum("written").alias("written"),
         F.sum("snap_elapsed").alias("el"), F.avg("dirty").alias("dirty"), F.avg("free").alias("free"))
     return agg.select(
         "target_id", "bucket_time",
         round_dec(F.lit(100.0) * (F.lit(1.0) - ratio("reads", "gets")), 2).alias("hit_pct"),
-        round_dec("dirty", 2).alias("avg_dirty_pct"), round_dec("free", 2).alias("avg_free_pct"),
+        # Means of decimal snapshot values stay exact, so ties round away from zero.
+        F.round("dirty", 2).cast(DEC).alias("avg_dirty_pct"), F.round("free", 2).cast(DEC).alias("avg_free_pct"),
         round_dec(ratio("reads", "el"), 2).alias("disk_reads_per_sec"),
         round_dec(ratio("written", "el"), 2).alias("pages_written_per_sec"))
 
