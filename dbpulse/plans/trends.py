@@ -47,8 +47,7 @@ def workload_minute_rates(d: DataFrame) -> DataFrame:
     agg = d.groupBy("target_id", "bucket_time").agg(
         F.sum("elapsed_sec").alias("el"),
         *[_sum(c).alias(c) for c in WORKLOAD_COUNTERS],
-        F.avg(F.col("THREADS_RUNNING").cast("double")).alias("running"),
-        F.avg(F.col("THREADS_CONNECTED").cast("double")).alias("connected"))
+        F.avg("THREADS_RUNNING").alias("running"), F.avg("THREADS_CONNECTED").alias("connected"))
     el = F.col("el")
 
     def rate(num, scale=2):
@@ -62,8 +61,8 @@ def workload_minute_rates(d: DataFrame) -> DataFrame:
         rate(F.col("COM_INSERT") + F.col("COM_UPDATE") + F.col("COM_DELETE")).alias("dml_per_sec"),
         rate(F.col("SLOW_QUERIES")).alias("slow_per_sec"),
         rate(F.col("BYTES_SENT") / F.lit(1048576.0), 3).alias("net_sent_mb_per_sec"),
-        round_dec(hit, 2).alias("buffer_hit_pct"), round_dec("running", 2).alias("avg_threads_running"),
-        round_dec("connected", 2).alias("avg_threads_connected"))
+        round_dec(hit, 2).alias("buffer_hit_pct"), F.round("running", 2).cast(DEC).alias("avg_threads_running"),
+        F.round("connected", 2).cast(DEC).alias("avg_threads_connected"))
 
 
 def workload_trend(global_status: DataFrame) -> DataFrame:
