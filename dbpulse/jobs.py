@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 
 from dbpulse.operators.snapshots import global_max
 from dbpulse.plans import dimension, health, history, ingest, now, trends
+from dbpulse.session import checkpoint_dir, fresh_output_dir
+from dbpulse.sources.sinks import write_copy_text
 from dbpulse.sources.tables import Tables
+from dbpulse.streaming import jobs as stream
 
 
 def _t(spark: SparkSession, data_dir: str) -> Tables:
@@ -329,6 +332,66 @@ def summary_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
                               ingest.target_capability(t.setting_snapshots))
 
 
+# ---- export and streams --------------------------------------------------------
+
+def copy_text_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Session snapshots written as tab-separated bulk-load text; returns the written lines."""
+    out = fresh_output_dir(spark, "copy-text")
+    write_copy_text(_t(spark, data_dir).session_snapshots, out)
+    return spark.read.text(out).withColumnRenamed("value", "line")
+
+
+def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str, str]:
+    checkpoint_dir(spark)
+    base = fresh_output_dir(spark, name)
+    return f"{base}/sink", f"{base}/state", f"{base}/checkpoint"
+
+
+def stream_status_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arriving status lists landed as global-status rows, each key once; drained result."""
+    sink, _, ckpt = _stream_dirs(spark, "stream-status")
+    stream.status_ingest(spark, stream.stream_table(spark, data_dir, "status_counters"), sink, ckpt).awaitTermination()
+    return stream.drop_partition_column(spark.read.parquet(sink)).select(*_GLOBAL_STATUS_COLUMNS)
+
+
+def stream_slow_log_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arriving slow-log re-reads loaded once per entry; drained result."""
+    sink, _, ckpt = _stream_dirs(spark, "stream-slow-log")
+    stream.slow_log_dedup(spark, stream.stream_table(spark, data_dir, "slow_log"), sink, ckpt).awaitTermination()
+    return stream.drop_partition_column(spark.read.parquet(sink)).select(*_SLOW_LOG_COLUMNS)
+
+
+def stream_sql_text_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arriving statement-text batches upserted into the text dimension; drained result."""
+    sink, _, ckpt = _stream_dirs(spark, "stream-sql-text")
+    stream.sql_text_upsert(spark, stream.stream_table(spark, data_dir, "digest_texts"), sink, ckpt).awaitTermination()
+    return stream.sql_text_result(spark, sink)
+
+
+def stream_digest_delta(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-digest counter deltas maintained as snapshots arrive; drained result."""
+    sink, state, ckpt = _stream_dirs(spark, "stream-digest-delta")
+    stream.digest_delta(spark, stream.stream_table(spark, data_dir, "digest_stats"), sink, state,
+                        ckpt).awaitTermination()
+    return stream.drop_partition_column(spark.read.parquet(sink)).select(*_DIGEST_DELTA_COLUMNS)
+
+
+def stream_workload_minute(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Closed per-minute workload rates emitted once each; drained result."""
+    sink, state, ckpt = _stream_dirs(spark, "stream-workload")
+    stream.workload_minute(spark, stream.stream_table(spark, data_dir, "status_counters"), sink, state,
+                           ckpt).awaitTermination()
+    return spark.read.parquet(sink)
+
+
+_GLOBAL_STATUS_COLUMNS = ["target_id", "collect_time", "variable_name", "variable_value", "variable_value_num",
+                          "is_numeric_yn", "variable_category"]
+_SLOW_LOG_COLUMNS = ["target_id", "start_time", "sql_hash", "user_host", "query_time_ms", "lock_time_ms",
+                     "rows_sent", "rows_examined", "db_name", "sql_text", "collect_time"]
+_DIGEST_DELTA_COLUMNS = ["target_id", "schema_name", "digest", "collect_time", "prev_collect_time", "delta_count",
+                         "delta_timer_ps", "delta_lock_ps", "delta_rows_examined"]
+
+
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {
     "DataFrame", "SparkSession", "F", "Tables", "global_max", "dimension", "health", "history", "ingest",
-    "now", "trends", "annotations"}]
+    "now", "trends", "annotations", "checkpoint_dir", "fresh_output_dir", "write_copy_text", "stream"}]
