@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dbpulse.operators.snapshots import global_max
+from dbpulse.operators.snapshots import global_max, latest_snapshot
 from dbpulse.plans import dimension, health, history, ingest, now, trends
 from dbpulse.session import checkpoint_dir, fresh_output_dir
 from dbpulse.sources.sinks import write_copy_text
@@ -109,7 +109,7 @@ def upsert_sql_text_declared(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def workload_now(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest per-second workload rates per target."""
-    return now.workload_now(ingest.global_status(_t(spark, data_dir).status_counters))
+    return now.workload_now(_t(spark, data_dir).status_counters)
 
 
 def active_session_now(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,7 +166,9 @@ def file_io_now(spark: SparkSession, data_dir: str) -> DataFrame:
 def instance_now(spark: SparkSession, data_dir: str) -> DataFrame:
     """Newest instance card per target."""
     t = _t(spark, data_dir)
-    return now.instance_now(ingest.instance_status(t.status_counters, t.setting_snapshots),
+    # Only each target's newest snapshot is carded: select it before the pivot and settings lookup.
+    newest = latest_snapshot(t.status_counters)
+    return now.instance_now(ingest.instance_status(newest, t.setting_snapshots),
                             global_max(t.status_counters, "collect_time"))
 
 
@@ -187,7 +189,7 @@ def slow_sql_now(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def workload_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per target and closed minute over 24 hours: workload rates."""
-    return trends.workload_trend(ingest.global_status(_t(spark, data_dir).status_counters))
+    return trends.workload_trend(_t(spark, data_dir).status_counters)
 
 
 def session_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -231,7 +233,7 @@ def variable_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def status_rate_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole-history per-snapshot workload rates."""
-    return history.status_rate_history(ingest.global_status(_t(spark, data_dir).status_counters))
+    return history.status_rate_history(_t(spark, data_dir).status_counters)
 
 
 def digest_delta_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -317,7 +319,7 @@ def summary_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
     plist = now.processlist_now(ingest.processlist(t.session_snapshots), sc, as_of)
     locks = now.lock_tree_now(ingest.lock_wait(t.lock_waits), sc)
     risk_views = {
-        "WORKLOAD": [now.workload_now(ingest.global_status(sc))],
+        "WORKLOAD": [now.workload_now(sc)],
         "SESSION": [active, plist],
         "TRX": [now.innodb_trx_now(ingest.innodb_trx(t.session_snapshots), sc)],
         "LOCK": [locks],
@@ -393,5 +395,5 @@ _DIGEST_DELTA_COLUMNS = ["target_id", "schema_name", "digest", "collect_time", "
 
 
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {
-    "DataFrame", "SparkSession", "F", "Tables", "global_max", "dimension", "health", "history", "ingest",
+    "DataFrame", "SparkSession", "F", "Tables", "global_max", "latest_snapshot", "dimension", "health", "history", "ingest",
     "now", "trends", "annotations", "checkpoint_dir", "fresh_output_dir", "write_copy_text", "stream"}]

@@ -88,10 +88,12 @@ def status_category(name_col) -> F.Column:
 
 def global_status(status_counters: DataFrame) -> DataFrame:
     """Typed global-status rows: whitelist, numeric parse, category."""
-    keys = ["target_id", "collect_time", "variable_name"]
-    src = (status_counters.withColumn("variable_category", status_category("variable_name"))
+    # Rows equal in (target, time, name) are copies, so a whole-row distinct is
+    # the key de-duplication (a hash aggregate with map-side combining).
+    src = (status_counters.select("target_id", "collect_time", "variable_name", "variable_value")
+           .withColumn("variable_category", status_category("variable_name"))
            .where(F.col("variable_category").isNotNull())
-           .dropDuplicates(keys))
+           .distinct())
     return src.select(
         "target_id", "collect_time", "variable_name", "variable_value",
         numeric_or_null("variable_value", DEC).alias("variable_value_num"),

@@ -14,6 +14,7 @@ from dbpulse.functions.columns import (
     COUNTER,
     DEC,
     data_age_seconds,
+    numeric_or_null,
     ratio,
     risk_ladder,
     risk_reason,
@@ -46,15 +47,41 @@ def status_snapshots(global_status: DataFrame) -> DataFrame:
     return pivot_max(global_status, ["target_id", "collect_time"], "variable_name", "variable_value_num", mapping)
 
 
+def status_window(status_counters: DataFrame, lookback_sec: float | None) -> DataFrame:
+    """Workload snapshots of raw status lists, pivoted, within a per-target lookback.
+
+    Same rows as pivoting the typed global-status table, but the lookback
+    filter runs on the raw rows before the pivot's shuffle (the per-target
+    anchor is a small aggregate joined by broadcast), and the pivot's ``max``
+    absorbs repeated copies of a snapshot, so no separate de-duplication
+    shuffle is needed.  Keeps the target's newest snapshot time as
+    ``__newest``.
+    """
+    from dbpulse.plans.ingest import status_category
+
+    rows = status_counters.where(status_category("variable_name").isNotNull())
+    newest = rows.groupBy("target_id").agg(F.max("collect_time").alias("__newest"))
+    if lookback_sec is not None:
+        bound = F.col("__newest") - F.make_dt_interval(secs=F.lit(float(lookback_sec)))
+        rows = rows.join(newest, ["target_id"], "inner").where(F.col("collect_time") >= bound).drop("__newest")
+    typed = rows.select("target_id", "collect_time", "variable_name",
+                        numeric_or_null("variable_value", DEC).alias("variable_value_num"))
+    return status_snapshots(typed).join(newest, ["target_id"], "inner")
+
+
 def _d(name: str):
     return F.col("d_" + name)
 
 
-def workload_now(global_status: DataFrame) -> DataFrame:
-    """Latest per-second workload rates per target with risk level and reasons."""
-    snaps = anchored_lookback(status_snapshots(global_status), 15)
+def workload_now(status_counters: DataFrame) -> DataFrame:
+    """Latest per-second workload rates per target with risk level and reasons.
+
+    The newest snapshot has a previous one exactly when the 15 s window holds
+    two snapshots, so the kept row is the delta row at the target's newest time.
+    """
+    snaps = status_window(status_counters, 15)
     deltas = counter_deltas(snaps, ["target_id"], "collect_time", list(WORKLOAD_COUNTERS))
-    newest = latest_snapshot(deltas)
+    newest = deltas.where(F.col("collect_time") == F.col("__newest"))
     el = F.col("elapsed_sec")
 
     def rate(num):

@@ -15,7 +15,7 @@ from dbpulse.functions.columns import COUNTER, DEC, five_sec_bucket, minute_buck
 from dbpulse.operators.counters import counter_deltas
 from dbpulse.operators.snapshots import anchored_lookback, newest_per_key
 from dbpulse.operators.spine import minute_grid
-from dbpulse.plans.now import WORKLOAD_COUNTERS, status_snapshots
+from dbpulse.plans.now import WORKLOAD_COUNTERS, status_window
 
 DAY_SEC = 24 * 3600
 
@@ -36,10 +36,12 @@ def _sum(c: str):
     return F.sum("d_" + c)
 
 
-def workload_minutes(global_status: DataFrame, lookback_sec: float | None = DAY_SEC) -> DataFrame:
+def workload_minutes(status_counters: DataFrame, lookback_sec: float | None = DAY_SEC) -> DataFrame:
     """Per (target, closed minute): workload rates as ratios of summed deltas to summed seconds."""
-    d = closed_minute_deltas(status_snapshots(global_status), [], list(WORKLOAD_COUNTERS), 15, lookback_sec)
-    return workload_minute_rates(d)
+    snaps = status_window(status_counters, lookback_sec)
+    d = counter_deltas(snaps, ["target_id"], "collect_time", list(WORKLOAD_COUNTERS), max_gap_sec=15)
+    d = d.withColumn("bucket_time", minute_bucket("collect_time"))
+    return workload_minute_rates(d.where(F.col("bucket_time") < minute_bucket("__newest")))
 
 
 def workload_minute_rates(d: DataFrame) -> DataFrame:
@@ -65,9 +67,9 @@ def workload_minute_rates(d: DataFrame) -> DataFrame:
         F.round("connected", 2).cast(DEC).alias("avg_threads_connected"))
 
 
-def workload_trend(global_status: DataFrame) -> DataFrame:
+def workload_trend(status_counters: DataFrame) -> DataFrame:
     """Per target and closed minute over 24 hours: workload rates and averaged gauges."""
-    return workload_minutes(global_status, DAY_SEC)
+    return workload_minutes(status_counters, DAY_SEC)
 
 
 # Activity class of a session from its wait class.
