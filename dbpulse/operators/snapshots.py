@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -67,15 +67,15 @@ def latest_fresh_snapshot(df: DataFrame, heartbeat: DataFrame, max_lag_sec: floa
             .where(F.col(time_col) == F.col("__mine")).drop("__mine", "__beat"))
 
 
-def global_max(df: DataFrame, time_col: str, name: str = "as_of") -> DataFrame:
-    """One-row frame holding the greatest ``time_col`` of a table."""
-    return df.agg(F.max(time_col).alias(name))
+def global_max(df: DataFrame, time_col: str) -> Column:
+    """The greatest ``time_col`` of a table, as a scalar subquery column."""
+    return df.agg(F.max(time_col)).scalar()
 
 
-def as_of_frame(spark, as_of=None, default: DataFrame | None = None, name: str = "as_of") -> DataFrame:
-    """One-row frame with the reference time: an explicit value, else ``default``."""
+def as_of_column(as_of=None, default: Column | None = None) -> Column:
+    """The reference time: an explicit value, else ``default`` (e.g. a table's greatest time)."""
     if as_of is not None:
-        return spark.range(1).select(F.lit(as_of).cast("timestamp").alias(name))
+        return F.lit(as_of).cast("timestamp")
     if default is None:
-        raise ValueError("as_of or a default frame is required")
-    return default.select(F.col(default.columns[0]).alias(name))
+        raise ValueError("as_of or a default is required")
+    return default

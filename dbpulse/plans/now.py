@@ -7,7 +7,7 @@ with ``counter_deltas`` inside a short anchored lookback.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dbpulse.functions.columns import (
@@ -128,9 +128,9 @@ def active_session_now(active_sessions: DataFrame, status_counters: DataFrame) -
         yn(lock).alias("is_lock_wait_yn"), level.alias("risk_level"), reason.alias("risk_reason"))
 
 
-def processlist_now(processlist: DataFrame, status_counters: DataFrame, as_of: DataFrame) -> DataFrame:
+def processlist_now(processlist: DataFrame, status_counters: DataFrame, as_of: Column) -> DataFrame:
     """Connections of each target's newest processlist snapshot with a lock heuristic."""
-    rows = latest_fresh_snapshot(processlist, status_counters, 8).crossJoin(F.broadcast(as_of))
+    rows = latest_fresh_snapshot(processlist, status_counters, 8).withColumn("as_of", as_of)
     t = F.col("time_sec")
     lock = F.coalesce(F.lower(F.col("proc_state")).contains("lock"), F.lit(False))
     level = risk_ladder([
@@ -305,9 +305,9 @@ def file_io_now(file_rows: DataFrame) -> DataFrame:
         round_dec(avg_m, 3).alias("avg_misc_ms"), level.alias("risk_level"))
 
 
-def instance_now(instance_rows: DataFrame, as_of: DataFrame) -> DataFrame:
+def instance_now(instance_rows: DataFrame, as_of: Column) -> DataFrame:
     """Newest instance card per target with connection-usage status and data age."""
-    rows = latest_snapshot(instance_rows).crossJoin(F.broadcast(as_of))
+    rows = latest_snapshot(instance_rows).withColumn("as_of", as_of)
     pct = F.col("connection_usage_pct")
     status = F.when(pct >= 90, F.lit("crit")).when(pct >= 75, F.lit("warn")).otherwise(F.lit("ok"))
     return rows.select(
@@ -326,17 +326,17 @@ KEY_SETTINGS = [
 ]
 
 
-def variable_now(variables: DataFrame, as_of: DataFrame) -> DataFrame:
+def variable_now(variables: DataFrame, as_of: Column) -> DataFrame:
     """Key server settings from each target's newest settings snapshot, with data age."""
     rows = latest_snapshot(variables).where(F.lower(F.col("variable_name")).isin(KEY_SETTINGS))
-    return rows.crossJoin(F.broadcast(as_of)).select(
+    return rows.withColumn("as_of", as_of).select(
         "target_id", "variable_name", "variable_value", "is_numeric_yn",
         data_age_seconds("collect_time", "as_of").alias("data_age_sec"))
 
 
-def slow_sql_now(slow_events: DataFrame, as_of: DataFrame, limit: int = 100) -> DataFrame:
+def slow_sql_now(slow_events: DataFrame, as_of: Column, limit: int = 100) -> DataFrame:
     """The newest ``limit`` slow statements per target started in the last hour."""
-    recent = (slow_events.crossJoin(F.broadcast(as_of))
+    recent = (slow_events.withColumn("as_of", as_of)
               .where(F.col("start_time") >= F.col("as_of") - F.make_dt_interval(mins=F.lit(60))))
     kept = top_n(recent, ["target_id"], [F.col("start_time").desc(), F.col("sql_hash")], limit, "__rank")
     qt = F.col("query_time_ms")

@@ -8,7 +8,7 @@ ratio of sums per (target, minute).  The minute aggregation is keyed by
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dbpulse.functions.columns import COUNTER, DEC, five_sec_bucket, minute_bucket, ratio, round_dec
@@ -170,13 +170,13 @@ def table_lock_trend(lock_rows: DataFrame) -> DataFrame:
         round_dec(ratio("sum_timer_wait_ps_cum", "count_star_cum") / F.lit(1e9), 3).alias("avg_lock_wait_ms"))
 
 
-def os_resource_trend(host_samples: DataFrame, as_of: DataFrame) -> DataFrame:
+def os_resource_trend(host_samples: DataFrame, as_of: Column) -> DataFrame:
     """Last hour of CPU and memory averages per 5-second bucket, side by side.
 
     One conditional aggregation per (target, bucket) replaces a full outer
     join of a CPU and a memory aggregate: one shuffle instead of three.
     """
-    rows = (host_samples.crossJoin(F.broadcast(as_of))
+    rows = (host_samples.withColumn("as_of", as_of)
             .where(F.col("collect_time") >= F.col("as_of") - F.make_dt_interval(mins=F.lit(60))))
     cpu = F.col("kind") == F.lit("cpu")
     mem = F.col("kind") == F.lit("memory")
