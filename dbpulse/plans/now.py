@@ -80,7 +80,8 @@ def workload_now(status_counters: DataFrame) -> DataFrame:
     two snapshots, so the kept row is the delta row at the target's newest time.
     """
     snaps = status_window(status_counters, 15)
-    deltas = counter_deltas(snaps, ["target_id"], "collect_time", list(WORKLOAD_COUNTERS))
+    # A 15 s window holds a handful of snapshots per target: one plain lag suffices.
+    deltas = counter_deltas(snaps, ["target_id"], "collect_time", list(WORKLOAD_COUNTERS), split_by_day=False)
     newest = deltas.where(F.col("collect_time") == F.col("__newest"))
     el = F.col("elapsed_sec")
 
@@ -148,9 +149,13 @@ def processlist_now(processlist: DataFrame, status_counters: DataFrame, as_of: C
 
 def _newest_interval(rows: DataFrame, entity: list[str], counters: list[str], lookback_sec: float,
                      max_gap_sec: float) -> DataFrame:
-    """Deltas of the target's newest snapshot against each entity's previous row."""
+    """Deltas of the target's newest snapshot against each entity's previous row.
+
+    The lookback is minutes long, so each (target, entity) partition holds a
+    few rows and a plain ``lag`` needs no day split.
+    """
     window = anchored_lookback(rows, lookback_sec, anchor_col="__newest")
-    deltas = counter_deltas(window, ["target_id", *entity], "collect_time", counters)
+    deltas = counter_deltas(window, ["target_id", *entity], "collect_time", counters, split_by_day=False)
     return deltas.where((F.col("collect_time") == F.col("__newest"))
                         & (F.col("elapsed_sec") <= F.lit(float(max_gap_sec)))).drop("__newest")
 
