@@ -20,6 +20,15 @@ from dbpulse.functions.columns import clamp_delta, seconds_between
 
 _DAY = "__day"
 _MARK = "__carry"
+# Lookbacks up to this long hold a bounded number of snapshots per entity, so
+# one plain ``lag`` per entity is enough; longer or unbounded histories are
+# paired inside (entity, day) partitions.
+BOUNDED_LOOKBACK_SEC = 2 * 86400
+
+
+def split_needed(lookback_sec: float | None) -> bool:
+    """Whether pairing over this lookback should be split by day."""
+    return lookback_sec is None or lookback_sec > BOUNDED_LOOKBACK_SEC
 
 
 def previous_rows(df: DataFrame, keys: Sequence[str], time_col: str, cols: Sequence[str],

@@ -47,7 +47,7 @@ def status_snapshots(global_status: DataFrame) -> DataFrame:
     return pivot_max(global_status, ["target_id", "collect_time"], "variable_name", "variable_value_num", mapping)
 
 
-def status_window(status_counters: DataFrame, lookback_sec: float | None) -> DataFrame:
+def status_window(status_counters: DataFrame, lookback_sec: float | None, with_anchor: bool = True) -> DataFrame:
     """Workload snapshots of raw status lists, pivoted, within a per-target lookback.
 
     Same rows as pivoting the typed global-status table, but the lookback
@@ -55,7 +55,7 @@ def status_window(status_counters: DataFrame, lookback_sec: float | None) -> Dat
     anchor is a small aggregate joined by broadcast), and the pivot's ``max``
     absorbs repeated copies of a snapshot, so no separate de-duplication
     shuffle is needed.  Keeps the target's newest snapshot time as
-    ``__newest``.
+    ``__newest`` when ``with_anchor``.
     """
     from dbpulse.plans.ingest import status_category
 
@@ -66,7 +66,8 @@ def status_window(status_counters: DataFrame, lookback_sec: float | None) -> Dat
         rows = rows.join(newest, ["target_id"], "inner").where(F.col("collect_time") >= bound).drop("__newest")
     typed = rows.select("target_id", "collect_time", "variable_name",
                         numeric_or_null("variable_value", DEC).alias("variable_value_num"))
-    return status_snapshots(typed).join(newest, ["target_id"], "inner")
+    snaps = status_snapshots(typed)
+    return snaps.join(newest, ["target_id"], "inner") if with_anchor else snaps
 
 
 def _d(name: str):

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dbpulse.functions.columns import COUNTER, DEC, five_sec_bucket, minute_bucket, ratio, round_dec
-from dbpulse.operators.counters import counter_deltas
+from dbpulse.operators.counters import counter_deltas, split_needed
 from dbpulse.operators.snapshots import anchored_lookback, newest_per_key
 from dbpulse.operators.spine import minute_grid
 from dbpulse.plans.now import WORKLOAD_COUNTERS, status_window
@@ -27,7 +27,8 @@ def closed_minute_deltas(rows: DataFrame, entity: list[str], counters: list[str]
         window = rows.join(newest_per_key(rows, name="__newest"), ["target_id"], "inner")
     else:
         window = anchored_lookback(rows, lookback_sec, anchor_col="__newest")
-    d = counter_deltas(window, ["target_id", *entity], "collect_time", counters, max_gap_sec=max_gap_sec)
+    d = counter_deltas(window, ["target_id", *entity], "collect_time", counters, max_gap_sec=max_gap_sec,
+                       split_by_day=split_needed(lookback_sec))
     d = d.withColumn("bucket_time", minute_bucket("collect_time"))
     return d.where(F.col("bucket_time") < minute_bucket("__newest")).drop("__newest")
 
@@ -39,7 +40,8 @@ def _sum(c: str):
 def workload_minutes(status_counters: DataFrame, lookback_sec: float | None = DAY_SEC) -> DataFrame:
     """Per (target, closed minute): workload rates as ratios of summed deltas to summed seconds."""
     snaps = status_window(status_counters, lookback_sec)
-    d = counter_deltas(snaps, ["target_id"], "collect_time", list(WORKLOAD_COUNTERS), max_gap_sec=15)
+    d = counter_deltas(snaps, ["target_id"], "collect_time", list(WORKLOAD_COUNTERS), max_gap_sec=15,
+                       split_by_day=split_needed(lookback_sec))
     d = d.withColumn("bucket_time", minute_bucket("collect_time"))
     return workload_minute_rates(d.where(F.col("bucket_time") < minute_bucket("__newest")))
 
