@@ -6,14 +6,22 @@ dataset for many snapshots of many targets at once.
 """
 
 from dbpulse.oracle.transforms import (
+    ALERT_CRITICAL_CODES,
+    ALERT_WARNING_CODES,
     LOCK_MODE_NAMES,
     SEGMENT_STATISTICS,
     active_sessions,
+    alert_log_ingest,
+    alert_log_rows,
     lock_session_pairs,
     os_cpu_stats,
     os_memory_stats,
+    redo_switch_intervals,
     segment_topn,
+    undo_interval_upsert,
+    undo_intervals,
 )
 
-__all__ = ["LOCK_MODE_NAMES", "SEGMENT_STATISTICS", "active_sessions", "lock_session_pairs", "os_cpu_stats",
-           "os_memory_stats", "segment_topn"]
+__all__ = ["ALERT_CRITICAL_CODES", "ALERT_WARNING_CODES", "LOCK_MODE_NAMES", "SEGMENT_STATISTICS",
+           "active_sessions", "alert_log_ingest", "alert_log_rows", "lock_session_pairs", "os_cpu_stats",
+           "os_memory_stats", "redo_switch_intervals", "segment_topn", "undo_interval_upsert", "undo_intervals"]

@@ -163,3 +163,104 @@ def os_memory_stats(os_stats: DataFrame) -> DataFrame:
         F.when(F.coalesce(swap_total, F.lit(0)) != 0, round_dec(F.lit(100.0) * swap_ratio, 2)).alias("swap_usage_pct"),
         alert.alias("swap_alert_level"),
         F.when(swap_total.isNull(), F.lit("N")).otherwise(F.lit("Y")).alias("swap_data_available"))
+
+
+# Error codes (zero-padded to five digits) that make an alert-log message critical or a warning.
+ALERT_CRITICAL_CODES = ["00600", "07445", "04031", "04030", "00447", "00704", "00313", "00312", "01157", "01110",
+                        "01092", "03113", "03135"]
+ALERT_WARNING_CODES = ["01555", "01652", "01653", "01654", "00020", "00018", "00060", "02049", "00239"]
+
+
+def alert_log_rows(messages: DataFrame) -> DataFrame:
+    """Alert-log messages worth keeping, with error code, severity and a hashed key.
+
+    ``messages``: (target_id, con_id, originating_timestamp, message_text,
+    message_type, message_level, module_id).
+    """
+    text = F.col("message_text")
+    keep = text.like("%ORA-%") | F.col("message_level").isin(1, 2)
+    code_text = F.regexp_extract(text, r"ORA-([0-9]+)", 1)
+    code = F.when(code_text != "", F.lpad(code_text, 5, "0"))
+    level = (F.when(code.isin(ALERT_CRITICAL_CODES), F.lit("CRITICAL"))
+             .when(code.isin(ALERT_WARNING_CODES), F.lit("WARNING"))
+             .when(F.col("message_level") == 1, F.lit("CRITICAL"))
+             .when(F.col("message_level") == 2, F.lit("WARNING")).otherwise(F.lit("INFO")))
+    con = F.coalesce(F.col("con_id"), F.lit(0))
+    key = F.concat_ws("|", con.cast("string"), F.date_format("originating_timestamp", "yyyyMMddHHmmssSSS"), text)
+    return messages.where(keep).select(
+        "target_id", con.alias("con_id"), "originating_timestamp", "message_text",
+        F.when(code_text != "", code_text.cast("bigint")).alias("ora_error_code"), level.alias("alert_level"),
+        "message_type", "message_level", "module_id", F.upper(F.sha1(key)).alias("message_hash"))
+
+
+def alert_log_ingest(messages: DataFrame, period_sec: int = 60, window_sec: int = 120) -> DataFrame:
+    """The alert-log table after runs every ``period_sec`` that each read the last ``window_sec``.
+
+    The first run whose window holds a message is the run at the next period
+    boundary at or after it; since the window is at least the period, every
+    message is read, and insert-if-absent keeps that first copy.  Computed
+    set-based: one row per (target, container, time, hash) with its load time.
+    """
+    if window_sec < period_sec:
+        raise ValueError("the read window must cover the run period")
+    from dbpulse.operators.upsert import pick_per_key
+
+    rows = alert_log_rows(messages)
+    epoch = F.unix_micros("originating_timestamp")
+    step = F.lit(period_sec * 1_000_000)
+    first_run = F.timestamp_micros(((epoch + step - F.lit(1)) / step).cast("bigint") * step)
+    loaded = rows.withColumn("loaded_at", first_run)
+    keys = ["target_id", "con_id", "originating_timestamp", "message_hash"]
+    return pick_per_key(loaded, keys, "loaded_at", newest=False).select(*loaded.columns)
+
+
+def undo_intervals(transactions: DataFrame, interval_min: int = 10) -> DataFrame:
+    """Undo-usage intervals from transaction snapshots.
+
+    ``transactions``: (target_id, collect_time, trx_id, used_ublk, query_sec).
+    Per ``interval_min`` interval: undo blocks (sum over transactions of their
+    largest use), transaction count, longest query and highest concurrency.
+    """
+    step = interval_min * 60
+    begin = F.timestamp_seconds((F.unix_seconds("collect_time") / step).cast("bigint") * step)
+    rows = transactions.withColumn("begin_time", begin)
+    per_trx = rows.groupBy("target_id", "begin_time", "trx_id").agg(F.max("used_ublk").alias("ublk"),
+                                                                    F.max("query_sec").alias("qsec"))
+    per_snap = rows.groupBy("target_id", "begin_time", "collect_time").agg(
+        F.count_distinct("trx_id").alias("concurrency"))
+    a = per_trx.groupBy("target_id", "begin_time").agg(
+        F.sum("ublk").alias("undoblks"), F.count(F.lit(1)).alias("txncount"), F.max("qsec").alias("maxquerylen"))
+    b = per_snap.groupBy("target_id", "begin_time").agg(F.max("concurrency").alias("maxconcurrency"),
+                                                         F.max("collect_time").alias("last_seen"))
+    out = a.join(b, ["target_id", "begin_time"], "inner")
+    return out.withColumn("end_time", F.col("begin_time") + F.make_dt_interval(mins=F.lit(interval_min)))
+
+
+def undo_interval_upsert(table: DataFrame, intervals: DataFrame, as_of: Column, keep_hours: int = 24) -> DataFrame:
+    """Upsert the last ``keep_hours`` of intervals; the still-open interval is refreshed on each run."""
+    from dbpulse.operators.upsert import upsert_update
+
+    recent = intervals.where(F.col("begin_time") >= as_of - F.make_dt_interval(hours=F.lit(keep_hours)))
+    return upsert_update(table, recent.select(*table.columns), ["target_id", "begin_time"], "last_seen")
+
+
+def redo_switch_intervals(switches: DataFrame, log_files: DataFrame) -> DataFrame:
+    """Seconds between consecutive redo log switches per thread, with the log configuration summary.
+
+    ``switches``: (target_id, thread, sequence, first_time);
+    ``log_files``: (target_id, group_no, member, bytes).  Ties on switch time
+    are ordered by sequence.  The result is keyed by (target, thread, sequence),
+    so re-reading a switch upserts the same row.
+    """
+    from pyspark.sql import Window
+
+    w = Window.partitionBy("target_id", "thread").orderBy("first_time", "sequence")
+    dedup = switches.dropDuplicates(["target_id", "thread", "sequence"])
+    paired = dedup.withColumn("prev_time", F.lag("first_time").over(w)).withColumn(
+        "interval_sec", (F.unix_micros("first_time") - F.unix_micros("prev_time")) / F.lit(1_000_000.0))
+    config = log_files.groupBy("target_id").agg(
+        F.count_distinct("group_no").alias("log_groups"), F.count(F.lit(1)).alias("log_members"),
+        F.min("bytes").alias("min_log_bytes"), F.max("bytes").alias("max_log_bytes"))
+    return paired.join(config, ["target_id"], "left").select(
+        "target_id", "thread", "sequence", "first_time", "prev_time", round_dec("interval_sec", 3).alias("interval_sec"),
+        "log_groups", "log_members", "min_log_bytes", "max_log_bytes")

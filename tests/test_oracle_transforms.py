@@ -82,3 +82,55 @@ def test_os_stats_pivots_and_swap_alert(spark):
     assert (mem["t1"].free_memory_bytes, mem["t1"].swap_used_bytes, mem["t1"].swap_alert_level) == (150, 35, "CRITICAL")
     assert (mem["t2"].swap_alert_level, mem["t2"].swap_data_available, mem["t2"].swap_usage_pct) == ("NORMAL", "N", None)
     assert float(mem["t1"].memory_usage_pct) == 85.0
+
+
+def test_alert_log_levels_keys_and_first_run(spark):
+    from dbpulse.oracle import alert_log_ingest
+
+    m = lambda s: T + dt.timedelta(seconds=s)
+    # Made-up alert-log messages for the test.
+    rows = [("t1", None, m(10), "ORA-00600: internal error", 1, 16, "m"),
+            ("t1", 0, m(70), "ORA-1555: snapshot too old", 1, 16, "m"),
+            ("t1", 0, m(75), "Thread 1 advanced to log sequence 9", 1, 16, "m"),
+            ("t1", 0, m(80), "instance terminated", 1, 1, "m"),
+            ("t1", 0, m(80), "instance terminated", 1, 1, "m")]
+    df = spark.createDataFrame(rows, "target_id string, con_id int, originating_timestamp timestamp, "
+                                     "message_text string, message_type int, message_level int, module_id string")
+    out = sorted(alert_log_ingest(df).collect(), key=lambda r: r.originating_timestamp)
+    assert [(r.ora_error_code, r.alert_level) for r in out] == [(600, "CRITICAL"), (1555, "WARNING"),
+                                                                (None, "CRITICAL")]
+    assert [r.loaded_at for r in out] == [dt.datetime(2026, 7, 1, 9, 1), dt.datetime(2026, 7, 1, 9, 2),
+                                          dt.datetime(2026, 7, 1, 9, 2)]
+    assert all(len(r.message_hash) == 40 and r.message_hash == r.message_hash.upper() for r in out)
+
+
+def test_undo_upsert_refreshes_open_interval(spark):
+    from pyspark.sql import functions as F
+
+    from dbpulse.oracle import undo_interval_upsert, undo_intervals
+
+    m = lambda s: T + dt.timedelta(seconds=s)
+    trx = spark.createDataFrame([("t1", m(0), 1, 5, 3), ("t1", m(60), 1, 9, 4), ("t1", m(60), 2, 1, 1),
+                                 ("t1", m(700), 3, 2, 8)],
+                                "target_id string, collect_time timestamp, trx_id long, used_ublk long, query_sec long")
+    early = undo_intervals(trx.where(F.col("collect_time") <= F.lit(m(30))))
+    table = undo_interval_upsert(early.limit(0), early, F.lit(m(30)))
+    assert [(r.undoblks, r.txncount) for r in table.collect()] == [(5, 1)]
+    final = {r.begin_time: r for r in undo_interval_upsert(table, undo_intervals(trx), F.lit(m(700))).collect()}
+    first = final[dt.datetime(2026, 7, 1, 9, 0)]
+    assert (first.undoblks, first.txncount, first.maxquerylen, first.maxconcurrency) == (10, 2, 4, 2)
+    assert final[dt.datetime(2026, 7, 1, 9, 10)].undoblks == 2
+
+
+def test_redo_intervals_order_by_time_then_sequence(spark):
+    from dbpulse.oracle import redo_switch_intervals
+
+    m = lambda s: T + dt.timedelta(seconds=s)
+    sw = spark.createDataFrame([("t1", 1, 5, m(0)), ("t1", 1, 7, m(30)), ("t1", 1, 6, m(30)), ("t1", 2, 1, m(5)),
+                                ("t1", 1, 7, m(30))], "target_id string, thread int, sequence long, first_time timestamp")
+    files = spark.createDataFrame([("t1", 1, "a", 100), ("t1", 1, "b", 100), ("t1", 2, "c", 200)],
+                                  "target_id string, group_no int, member string, bytes long")
+    out = {(r.thread, r.sequence): r for r in redo_switch_intervals(sw, files).collect()}
+    assert len(out) == 4
+    assert out[(1, 6)].interval_sec == 30 and out[(1, 7)].interval_sec == 0 and out[(2, 1)].interval_sec is None
+    assert (out[(1, 5)].log_groups, out[(1, 5)].log_members, out[(1, 5)].max_log_bytes) == (2, 3, 200)
