@@ -11,8 +11,10 @@ from dbpulse.oracle.transforms import (
     LOCK_MODE_NAMES,
     SEGMENT_STATISTICS,
     active_sessions,
+    active_sql_texts,
     alert_log_ingest,
     alert_log_rows,
+    bind_captures,
     lock_session_pairs,
     os_cpu_stats,
     os_memory_stats,
@@ -23,5 +25,5 @@ from dbpulse.oracle.transforms import (
 )
 
 __all__ = ["ALERT_CRITICAL_CODES", "ALERT_WARNING_CODES", "LOCK_MODE_NAMES", "SEGMENT_STATISTICS",
-           "active_sessions", "alert_log_ingest", "alert_log_rows", "lock_session_pairs", "os_cpu_stats",
+           "active_sessions", "active_sql_texts", "alert_log_ingest", "bind_captures", "alert_log_rows", "lock_session_pairs", "os_cpu_stats",
            "os_memory_stats", "redo_switch_intervals", "segment_topn", "undo_interval_upsert", "undo_intervals"]

@@ -264,3 +264,43 @@ def redo_switch_intervals(switches: DataFrame, log_files: DataFrame) -> DataFram
     return paired.join(config, ["target_id"], "left").select(
         "target_id", "thread", "sequence", "first_time", "prev_time", round_dec("interval_sec", 3).alias("interval_sec"),
         "log_groups", "log_members", "min_log_bytes", "max_log_bytes")
+
+
+# Parsing schemas of the database itself and of the monitor; their statements are not collected.
+SYSTEM_SCHEMAS = ["SYS", "SYSTEM", "DBPULSE", "DBSNMP"]
+
+
+def active_sql_texts(sql_stats: DataFrame) -> DataFrame:
+    """Statement texts of the dimension: executed, with a plan, non-system, newest copy per statement.
+
+    ``sql_stats``: (target_id, con_id, sql_id, child_number, plan_hash_value,
+    executions, elapsed_time, parsing_schema_name, module, sql_text,
+    last_active_time).  Runs every minute read statements active in the last
+    30 minutes and upsert them; every statement is read by some run and the
+    latest run wins, so the final dimension keeps each statement's newest row.
+    """
+    from dbpulse.operators.upsert import pick_per_key
+
+    keep = (F.col("sql_id").isNotNull() & (F.col("plan_hash_value") > 0) & (F.col("executions") > 0)
+            & (F.col("elapsed_time") > 0) & ~F.upper(F.col("parsing_schema_name")).isin(SYSTEM_SCHEMAS))
+    rows = sql_stats.where(keep)
+    return pick_per_key(rows, ["target_id", "con_id", "sql_id", "child_number"], "last_active_time",
+                        newest=True).select(*rows.columns)
+
+
+def bind_captures(binds: DataFrame, sql_stats: DataFrame) -> DataFrame:
+    """Captured bind values of non-system statements, each capture inserted once.
+
+    ``binds``: (target_id, con_id, sql_id, child_number, bind_name, position,
+    datatype_string, value_string, last_captured).  A capture is kept when its
+    value is set and a statement of a non-system schema exists for it
+    (semi join); the key (target, container, statement, child, position,
+    capture time) makes re-reads insert nothing.
+    """
+    from dbpulse.operators.upsert import pick_per_key
+
+    keys = ["target_id", "con_id", "sql_id", "child_number"]
+    user_sql = (sql_stats.where(~F.upper(F.col("parsing_schema_name")).isin(SYSTEM_SCHEMAS)).select(*keys)
+                .distinct())
+    kept = binds.where(F.col("value_string").isNotNull()).join(user_sql, keys, "left_semi")
+    return pick_per_key(kept, keys + ["position", "last_captured"], "bind_name", newest=False).select(*binds.columns)

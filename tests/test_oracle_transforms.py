@@ -134,3 +134,26 @@ def test_redo_intervals_order_by_time_then_sequence(spark):
     assert len(out) == 4
     assert out[(1, 6)].interval_sec == 30 and out[(1, 7)].interval_sec == 0 and out[(2, 1)].interval_sec is None
     assert (out[(1, 5)].log_groups, out[(1, 5)].log_members, out[(1, 5)].max_log_bytes) == (2, 3, 200)
+
+
+def test_sql_texts_and_bind_captures(spark):
+    from dbpulse.oracle import active_sql_texts, bind_captures
+
+    m = lambda s: T + dt.timedelta(seconds=s)
+    stats = spark.createDataFrame(
+        [("t1", 0, "a1", 0, 7, 1, 10, "APP", "mod", "select 1", m(0)),
+         ("t1", 0, "a1", 0, 7, 2, 20, "APP", "mod", "select 1 -- newer", m(60)),
+         ("t1", 0, "s1", 0, 7, 1, 10, "SYS", "mod", "select sys", m(0)),
+         ("t1", 0, "z1", 0, 0, 1, 10, "APP", "mod", "no plan", m(0))],
+        "target_id string, con_id int, sql_id string, child_number int, plan_hash_value long, executions long, "
+        "elapsed_time long, parsing_schema_name string, module string, sql_text string, last_active_time timestamp")
+    texts = {r.sql_id: r.sql_text for r in active_sql_texts(stats).collect()}
+    assert texts == {"a1": "select 1 -- newer"}
+    binds = spark.createDataFrame(
+        [("t1", 0, "a1", 0, ":B1", 1, "NUMBER", "5", m(0)), ("t1", 0, "a1", 0, ":B1", 1, "NUMBER", "5", m(0)),
+         ("t1", 0, "a1", 0, ":B2", 2, "NUMBER", None, m(0)), ("t1", 0, "s1", 0, ":B1", 1, "NUMBER", "9", m(0)),
+         ("t1", 0, "a1", 0, ":B1", 1, "NUMBER", "6", m(60))],
+        "target_id string, con_id int, sql_id string, child_number int, bind_name string, position int, "
+        "datatype_string string, value_string string, last_captured timestamp")
+    got = sorted((r.sql_id, r.position, r.value_string) for r in bind_captures(binds, stats).collect())
+    assert got == [("a1", 1, "5"), ("a1", 1, "6")]
