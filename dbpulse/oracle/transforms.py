@@ -304,3 +304,45 @@ def bind_captures(binds: DataFrame, sql_stats: DataFrame) -> DataFrame:
                 .distinct())
     kept = binds.where(F.col("value_string").isNotNull()).join(user_sql, keys, "left_semi")
     return pick_per_key(kept, keys + ["position", "last_captured"], "bind_name", newest=False).select(*binds.columns)
+
+
+def plan_key_set(sql_stats: DataFrame, active: DataFrame, top_elapsed: int = 20, top_gets: int = 10,
+                 recent: int = 200, recent_min: int = 5) -> DataFrame:
+    """Statements whose plans are kept, per statistics snapshot.
+
+    The union of the top ``top_elapsed`` by elapsed time, the top ``top_gets``
+    by buffer gets, the statements running in active user sessions and the
+    ``recent`` most recently active ones (last ``recent_min`` minutes), all of
+    non-system schemas.  ``sql_stats``: (target_id, collect_time, con_id,
+    sql_id, child_number, plan_hash_value, elapsed_time, buffer_gets,
+    executions, parsing_schema_name, last_active_time); ``active``:
+    (target_id, collect_time, con_id, sql_id, child_number).
+    """
+    from dbpulse.operators.ranking import top_n
+
+    user = sql_stats.where(~F.upper(F.col("parsing_schema_name")).isin(SYSTEM_SCHEMAS))
+    ran = user.where((F.col("elapsed_time") > 0) & (F.col("executions") > 0))
+    keys = [*SNAP, "con_id", "sql_id", "plan_hash_value"]
+    by_elapsed = top_n(ran, SNAP, [F.col("elapsed_time").desc(), F.col("sql_id")], top_elapsed).select(*keys)
+    by_gets = top_n(ran, SNAP, [F.col("buffer_gets").desc(), F.col("sql_id")], top_gets).select(*keys)
+    fresh = user.where((F.col("plan_hash_value") > 0) & (
+        F.col("last_active_time") >= F.col("collect_time") - F.make_dt_interval(mins=F.lit(recent_min))))
+    by_recent = top_n(fresh, SNAP, [F.col("last_active_time").desc(), F.col("sql_id")], recent).select(*keys)
+    running = (active.join(user.where(F.col("plan_hash_value") > 0), [*SNAP, "con_id", "sql_id", "child_number"],
+                           "inner").select(*keys))
+    return by_elapsed.unionByName(by_gets).unionByName(running).unionByName(by_recent).distinct()
+
+
+def plan_upsert(plan_lines: DataFrame, key_set: DataFrame) -> DataFrame:
+    """Plan lines of the key-set statements, upserted: the newest copy of each line is kept.
+
+    ``plan_lines``: (target_id, collect_time, con_id, sql_id, child_number,
+    plan_hash_value, id, ...).  Statements are matched on (target, container,
+    statement, plan) against every snapshot's key set.
+    """
+    from dbpulse.operators.upsert import pick_per_key
+
+    keys = ["target_id", "con_id", "sql_id", "plan_hash_value"]
+    wanted = key_set.select(*keys).distinct()
+    chosen = plan_lines.join(wanted, keys, "left_semi")
+    return pick_per_key(chosen, keys + ["child_number", "id"], "collect_time", newest=True).select(*plan_lines.columns)

@@ -157,3 +157,28 @@ def test_sql_texts_and_bind_captures(spark):
         "datatype_string string, value_string string, last_captured timestamp")
     got = sorted((r.sql_id, r.position, r.value_string) for r in bind_captures(binds, stats).collect())
     assert got == [("a1", 1, "5"), ("a1", 1, "6")]
+
+
+def test_plan_key_set_unions_four_sources(spark):
+    from dbpulse.oracle import plan_key_set, plan_upsert
+
+    m = lambda s: T + dt.timedelta(seconds=s)
+    rows = []
+    for i in range(30):
+        rows.append(("t1", m(600), 0, f"q{i:02d}", 0, 100 + i, 1000 - i, i, 1, "APP", m(600 - 400 - i)))
+    rows.append(("t1", m(600), 0, "sys", 0, 999, 10 ** 9, 10 ** 9, 1, "SYS", m(600)))
+    rows.append(("t1", m(600), 0, "new", 0, 555, 1, 0, 1, "APP", m(599)))
+    rows.append(("t1", m(600), 0, "run", 0, 777, 1, 0, 0, "APP", m(0)))
+    stats = spark.createDataFrame(rows, "target_id string, collect_time timestamp, con_id int, sql_id string, "
+                                        "child_number int, plan_hash_value long, elapsed_time long, buffer_gets long, "
+                                        "executions long, parsing_schema_name string, last_active_time timestamp")
+    active = spark.createDataFrame([("t1", m(600), 0, "run", 0)], "target_id string, collect_time timestamp, "
+                                   "con_id int, sql_id string, child_number int")
+    keys = {r.sql_id for r in plan_key_set(stats, active, top_elapsed=3, top_gets=2, recent=1).collect()}
+    assert keys == {"q00", "q01", "q02", "q29", "q28", "run", "new"}
+    lines = spark.createDataFrame([("t1", m(0), 0, "run", 0, 777, 0), ("t1", m(60), 0, "run", 0, 777, 0),
+                                   ("t1", m(60), 0, "sys", 0, 999, 0)],
+                                  "target_id string, collect_time timestamp, con_id int, sql_id string, "
+                                  "child_number int, plan_hash_value long, id int")
+    kept = [(r.sql_id, r.collect_time) for r in plan_upsert(lines, plan_key_set(stats, active, 3, 2, 1)).collect()]
+    assert kept == [("run", dt.datetime(2026, 7, 1, 9, 1))]
