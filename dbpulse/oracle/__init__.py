@@ -20,12 +20,17 @@ from dbpulse.oracle.transforms import (
     os_memory_stats,
     plan_key_set,
     plan_upsert,
+    recovery_area_usage,
     redo_switch_intervals,
     segment_topn,
+    tablespace_usage,
     undo_interval_upsert,
     undo_intervals,
 )
 
-__all__ = ["ALERT_CRITICAL_CODES", "ALERT_WARNING_CODES", "LOCK_MODE_NAMES", "SEGMENT_STATISTICS",
-           "active_sessions", "active_sql_texts", "alert_log_ingest", "bind_captures", "alert_log_rows", "lock_session_pairs", "os_cpu_stats",
-           "os_memory_stats", "plan_key_set", "plan_upsert", "redo_switch_intervals", "segment_topn", "undo_interval_upsert", "undo_intervals"]
+__all__ = [
+    "ALERT_CRITICAL_CODES", "ALERT_WARNING_CODES", "LOCK_MODE_NAMES", "SEGMENT_STATISTICS", "active_sessions",
+    "active_sql_texts", "alert_log_ingest", "alert_log_rows", "bind_captures", "lock_session_pairs", "os_cpu_stats",
+    "os_memory_stats", "plan_key_set", "plan_upsert", "recovery_area_usage", "redo_switch_intervals", "segment_topn",
+    "tablespace_usage", "undo_interval_upsert", "undo_intervals",
+]

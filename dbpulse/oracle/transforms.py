@@ -346,3 +346,67 @@ def plan_upsert(plan_lines: DataFrame, key_set: DataFrame) -> DataFrame:
     wanted = key_set.select(*keys).distinct()
     chosen = plan_lines.join(wanted, keys, "left_semi")
     return pick_per_key(chosen, keys + ["child_number", "id"], "collect_time", newest=True).select(*plan_lines.columns)
+
+
+# Recovery-area file types reported in their own columns; any other type goes to the OTHER bucket.
+RECOVERY_FILE_TYPES = ["ARCHIVED LOG", "BACKUP PIECE", "FLASHBACK LOG", "IMAGE COPY", "CONTROL FILE", "REDO LOG",
+                       "FOREIGN ARCHIVED LOG"]
+
+
+def recovery_area_usage(dest: DataFrame, usage: DataFrame) -> DataFrame:
+    """Recovery-area usage per snapshot: limit and use, plus used/reclaimable/file count per file type.
+
+    ``dest``: (target_id, collect_time, space_limit_bytes, space_used_bytes,
+    space_reclaimable_bytes, number_of_files); ``usage``: (target_id,
+    collect_time, file_type, percent_space_used, percent_space_reclaimable,
+    number_of_files).  Types outside the known list are summed into other_*.
+    """
+    ft = F.upper(F.col("file_type"))
+    aggs = []
+    for name in RECOVERY_FILE_TYPES:
+        col = name.lower().replace(" ", "_")
+        hit = ft == F.lit(name)
+        aggs += [F.max(F.when(hit, F.col("percent_space_used"))).alias(f"{col}_used_pct"),
+                 F.max(F.when(hit, F.col("percent_space_reclaimable"))).alias(f"{col}_reclaimable_pct"),
+                 F.max(F.when(hit, F.col("number_of_files"))).alias(f"{col}_file_count")]
+    other = ~ft.isin(RECOVERY_FILE_TYPES)
+    aggs += [F.sum(F.when(other, F.col("percent_space_used")).otherwise(F.lit(0))).alias("other_used_pct"),
+             F.sum(F.when(other, F.col("percent_space_reclaimable")).otherwise(F.lit(0))).alias("other_reclaimable_pct"),
+             F.sum(F.when(other, F.col("number_of_files")).otherwise(F.lit(0))).alias("other_file_count")]
+    pivot = usage.groupBy(*SNAP).agg(*aggs)
+    limit = F.col("space_limit_bytes")
+    out = dest.join(pivot, SNAP, "left")
+    return out.select(
+        *SNAP, "space_limit_bytes", "space_used_bytes", "space_reclaimable_bytes",
+        F.col("number_of_files").alias("total_file_count"),
+        F.when(limit > 0, round_dec(F.lit(100.0) * ratio("space_used_bytes", limit), 2)).alias("usage_pct"),
+        F.when(limit > 0, round_dec(F.lit(100.0) * ratio(F.col("space_used_bytes") - F.col("space_reclaimable_bytes"),
+                                                         limit), 2)).alias("real_usage_pct"),
+        *[c for c in pivot.columns if c not in SNAP])
+
+
+def tablespace_usage(metrics: DataFrame, tablespaces: DataFrame, files: DataFrame) -> DataFrame:
+    """Tablespace use with autoextend limits per snapshot.
+
+    ``metrics``: (target_id, collect_time, tablespace_name, used_space,
+    tablespace_size, used_percent) in blocks; ``tablespaces``: (target_id,
+    tablespace_name, block_size); ``files``: data and temp files (target_id,
+    collect_time, tablespace_name, autoextensible, maxbytes, bytes).  The
+    maximum size counts a growable file at its limit (its size when the limit
+    is 0) and any other file at its size.
+    """
+    grow = F.col("autoextensible") == "YES"
+    limits = files.groupBy(*SNAP, "tablespace_name").agg(
+        F.max(F.when(grow, F.lit(1)).otherwise(F.lit(0))).alias("__grow"),
+        F.sum(F.when(grow, F.when(F.col("maxbytes") == 0, F.col("bytes")).otherwise(F.col("maxbytes")))
+              .otherwise(F.col("bytes"))).alias("max_size_bytes"))
+    mb = F.lit(1048576.0)
+    joined = (metrics.join(tablespaces, ["target_id", "tablespace_name"], "inner")
+              .join(limits, [*SNAP, "tablespace_name"], "left"))
+    size_bytes = F.col("tablespace_size") * F.col("block_size")
+    return joined.select(
+        *SNAP, "tablespace_name", round_dec("used_percent", 2).alias("used_percent"),
+        round_dec(F.col("used_space") * F.col("block_size") / mb, 2).alias("used_mb"),
+        round_dec(size_bytes / mb, 2).alias("total_mb"),
+        F.when(F.col("__grow") == 1, F.lit("YES")).otherwise(F.lit("NO")).alias("autoextend_yn"),
+        round_dec(F.coalesce(F.col("max_size_bytes"), size_bytes) / mb, 2).alias("max_size_mb"))

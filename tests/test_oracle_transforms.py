@@ -182,3 +182,31 @@ def test_plan_key_set_unions_four_sources(spark):
                                   "child_number int, plan_hash_value long, id int")
     kept = [(r.sql_id, r.collect_time) for r in plan_upsert(lines, plan_key_set(stats, active, 3, 2, 1)).collect()]
     assert kept == [("run", dt.datetime(2026, 7, 1, 9, 1))]
+
+
+def test_recovery_area_and_tablespace_usage(spark):
+    from dbpulse.oracle import recovery_area_usage, tablespace_usage
+
+    dest = spark.createDataFrame([("t1", T, 1000, 400, 100, 9)], "target_id string, collect_time timestamp, "
+                                 "space_limit_bytes long, space_used_bytes long, space_reclaimable_bytes long, "
+                                 "number_of_files long")
+    usage = spark.createDataFrame([("t1", T, "ARCHIVED LOG", 20.0, 5.0, 4), ("t1", T, "REDO LOG", 10.0, 0.0, 3),
+                                   ("t1", T, "AUXILIARY DATAFILE COPY", 6.0, 1.0, 1), ("t1", T, "ZZZ", 4.0, 4.0, 1)],
+                                  "target_id string, collect_time timestamp, file_type string, percent_space_used double, "
+                                  "percent_space_reclaimable double, number_of_files long")
+    r = recovery_area_usage(dest, usage).collect()[0]
+    assert (float(r.usage_pct), float(r.real_usage_pct)) == (40.0, 30.0)
+    assert (r.archived_log_used_pct, r.redo_log_file_count, r.backup_piece_used_pct) == (20.0, 3, None)
+    assert (r.other_used_pct, r.other_reclaimable_pct, r.other_file_count) == (10.0, 5.0, 2)
+    metrics = spark.createDataFrame([("t1", T, "USERS", 50, 100, 50.0), ("t1", T, "TEMP", 10, 100, 10.0)],
+                                    "target_id string, collect_time timestamp, tablespace_name string, used_space long, "
+                                    "tablespace_size long, used_percent double")
+    spaces = spark.createDataFrame([("t1", "USERS", 8192), ("t1", "TEMP", 8192)],
+                                   "target_id string, tablespace_name string, block_size long")
+    files = spark.createDataFrame([("t1", T, "USERS", "YES", 0, 1048576), ("t1", T, "USERS", "YES", 4194304, 1048576),
+                                   ("t1", T, "USERS", "NO", 0, 2097152)],
+                                  "target_id string, collect_time timestamp, tablespace_name string, "
+                                  "autoextensible string, maxbytes long, bytes long")
+    rows = {r.tablespace_name: r for r in tablespace_usage(metrics, spaces, files).collect()}
+    assert (rows["USERS"].autoextend_yn, float(rows["USERS"].max_size_mb)) == ("YES", 7.0)
+    assert (rows["TEMP"].autoextend_yn, float(rows["TEMP"].max_size_mb), float(rows["TEMP"].used_mb)) == ("NO", 0.78, 0.08)
