@@ -354,3 +354,30 @@ def slow_sql_now(slow_events: DataFrame, as_of: Column, limit: int = 100) -> Dat
         .alias("query_time_status"),
         F.when(F.col("rows_examined") >= 1_000_000, F.lit("warn")).otherwise(F.lit("ok"))
         .alias("rows_examined_status"))
+
+
+# Engine metric subsystems shown on the engine card, and their category.
+ENGINE_METRIC_CATEGORIES = {
+    "buffer": "BUFFER", "lock": "LOCK", "transaction": "TRX", "purge": "PURGE", "file_system": "FILE_IO",
+    "os": "FILE_IO", "index": "INDEX", "log": "LOG",
+}
+
+
+def innodb_metrics_now(metrics: DataFrame, as_of: Column) -> DataFrame:
+    """Newest engine metric rows per target, ordered by category and name.
+
+    ``metrics``: (target_id, collect_time, metric_name, subsystem, metric_count,
+    count_reset, metric_type).  Only the listed subsystems are kept; the
+    category comes from the subsystem; counters are flagged.
+    """
+    sub = F.lower(F.col("subsystem"))
+    rows = latest_snapshot(metrics.where(sub.isin(list(ENGINE_METRIC_CATEGORIES))))
+    category = None
+    for name, cat in ENGINE_METRIC_CATEGORIES.items():
+        category = F.when(sub == name, F.lit(cat)) if category is None else category.when(sub == name, F.lit(cat))
+    out = rows.withColumn("as_of", as_of).select(
+        "target_id", "collect_time", "metric_name", "subsystem", category.alias("metric_category"), "metric_count",
+        "count_reset", "metric_type",
+        yn(F.lower(F.col("metric_type")).isin("counter", "status_counter")).alias("is_counter_yn"),
+        data_age_seconds("collect_time", "as_of").alias("data_age_sec"))
+    return out.orderBy("target_id", "metric_category", "metric_name")

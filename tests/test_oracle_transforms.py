@@ -210,3 +210,4 @@ def test_recovery_area_and_tablespace_usage(spark):
     rows = {r.tablespace_name: r for r in tablespace_usage(metrics, spaces, files).collect()}
     assert (rows["USERS"].autoextend_yn, float(rows["USERS"].max_size_mb)) == ("YES", 7.0)
     assert (rows["TEMP"].autoextend_yn, float(rows["TEMP"].max_size_mb), float(rows["TEMP"].used_mb)) == ("NO", 0.78, 0.08)
+
