@@ -128,7 +128,7 @@ def processlist_now(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_sql_now(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statement digests ranked by elapsed time in the newest interval."""
     t = _t(spark, data_dir)
-    return now.top_sql_now(ingest.sql_digest(t.digest_stats), dimension.sql_text_dimension(t.digest_texts))
+    return now.top_sql_now(ingest.sql_digest(t.digest_stats), t.digest_texts)
 
 
 def innodb_trx_now(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -277,7 +277,7 @@ def top_digests_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per target, the ten digests with the most elapsed time over the whole history."""
     t = _t(spark, data_dir)
     return history.top_digests_window(history.digest_delta_history(ingest.sql_digest(t.digest_stats)),
-                                      dimension.sql_text_dimension(t.digest_texts))
+                                      t.digest_texts)
 
 
 # ---- health and summary ---------------------------------------------------------
@@ -325,7 +325,7 @@ def summary_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
         "LOCK": [locks],
         "BUFPOOL": [now.buffer_pool_now(ingest.buffer_pool(t.buffer_pools))],
         "TBLLOCK": [now.table_lock_now(ingest.table_lock(t.object_wait_stats))],
-        "SQL": [now.top_sql_now(ingest.sql_digest(t.digest_stats), dimension.sql_text_dimension(t.digest_texts))],
+        "SQL": [now.top_sql_ranked(ingest.sql_digest(t.digest_stats))],
         "INDEX": [now.index_io_now(ingest.index_io(t.object_wait_stats))],
         "FILEIO": [now.file_io_now(ingest.file_io(t.file_io))],
     }

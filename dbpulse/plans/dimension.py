@@ -22,14 +22,20 @@ SQL_TEXT_COLUMNS = ["target_id", "schema_name", "digest", "digest_text", "digest
 SQL_TEXT_DECLARED_UPDATES = ["digest_text", "digest_text_hash", "sql_type", "last_seen"]
 
 
-def sql_text_dimension(digest_texts: DataFrame, keep_first_seen: bool = False) -> DataFrame:
+def sql_text_dimension(digest_texts: DataFrame, keep_first_seen: bool = False,
+                       keys: DataFrame | None = None) -> DataFrame:
     """Final statement-text dimension after applying every batch in time order.
 
     Within a batch the row with the greatest last_seen wins; across batches
     the latest batch wins.  With ``keep_first_seen`` the first_seen of the
-    batch that first inserted the key is kept.
+    batch that first inserted the key is kept.  With ``keys`` (target_id,
+    schema_name, digest) only those entries are built: the key filter runs
+    before the aggregation, so a view that needs the texts of a few
+    statements never aggregates the whole text history.
     """
     rows = sql_text_rows(digest_texts)
+    if keys is not None:
+        rows = rows.join(keys.select(*SQL_TEXT_KEYS).distinct(), SQL_TEXT_KEYS, "left_semi")
     payload = [c for c in SQL_TEXT_COLUMNS if c not in SQL_TEXT_KEYS]
     order = F.struct("collect_time", "last_seen")
     aggs = [F.max_by(F.struct(*payload), order).alias("__win")]

@@ -161,8 +161,8 @@ def _newest_interval(rows: DataFrame, entity: list[str], counters: list[str], lo
                         & (F.col("elapsed_sec") <= F.lit(float(max_gap_sec)))).drop("__newest")
 
 
-def top_sql_now(digests: DataFrame, sql_text_dim: DataFrame) -> DataFrame:
-    """Statement digests ranked by elapsed time between the two newest snapshots."""
+def top_sql_ranked(digests: DataFrame) -> DataFrame:
+    """Statement digests of the newest interval, ranked by elapsed time, with risk (no text)."""
     counters = ["count_star_cum", "sum_timer_wait_ps_cum", "sum_lock_time_ps_cum", "sum_rows_examined_cum",
                 "sum_rows_sent_cum", "sum_no_index_used_cum"]
     d = _newest_interval(digests, ["schema_name", "digest"], counters, 180, 120)
@@ -177,7 +177,6 @@ def top_sql_now(digests: DataFrame, sql_text_dim: DataFrame) -> DataFrame:
          "WARNING"),
     ])
     ranked = rank_by(d, ["target_id"], [timer.desc(), F.col("schema_name"), F.col("digest")], "rank_elapsed")
-    text = sql_text_dim.select("target_id", "schema_name", "digest", "digest_text", "sql_type")
     out = ranked.select(
         "target_id", "schema_name", "digest", "collect_time", "rank_elapsed",
         cnt.cast(COUNTER).alias("delta_count"), round_dec(timer / F.lit(1e9), 2).alias("elapsed_ms_total"),
@@ -185,7 +184,20 @@ def top_sql_now(digests: DataFrame, sql_text_dim: DataFrame) -> DataFrame:
         round_dec(F.col("d_sum_lock_time_ps_cum") / F.lit(1e9), 3).alias("lock_ms_total"),
         round_dec(avg_exam, 0).alias("avg_rows_examined"), round_dec(per_sent, 1).alias("rows_examined_per_sent"),
         level.alias("risk_level"))
-    return out.join(text, ["target_id", "schema_name", "digest"], "left")
+    return out
+
+
+def top_sql_now(digests: DataFrame, digest_texts: DataFrame) -> DataFrame:
+    """Statement digests ranked by elapsed time between the two newest snapshots, with their text.
+
+    The text dimension is built only for the ranked statements.
+    """
+    from dbpulse.plans.dimension import sql_text_dimension
+
+    ranked = top_sql_ranked(digests)
+    text = sql_text_dimension(digest_texts, keys=ranked).select(
+        "target_id", "schema_name", "digest", "digest_text", "sql_type")
+    return ranked.join(text, ["target_id", "schema_name", "digest"], "left")
 
 
 def innodb_trx_now(trx: DataFrame, status_counters: DataFrame) -> DataFrame:
