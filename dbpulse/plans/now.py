@@ -60,14 +60,19 @@ def status_window(status_counters: DataFrame, lookback_sec: float | None, with_a
     from dbpulse.plans.ingest import status_category
 
     rows = status_counters.where(status_category("variable_name").isNotNull())
-    newest = rows.groupBy("target_id").agg(F.max("collect_time").alias("__newest"))
+    keys = ["target_id", "collect_time"]
     if lookback_sec is not None:
+        newest = rows.groupBy("target_id").agg(F.max("collect_time").alias("__newest"))
         bound = F.col("__newest") - F.make_dt_interval(secs=F.lit(float(lookback_sec)))
-        rows = rows.join(newest, ["target_id"], "inner").where(F.col("collect_time") >= bound).drop("__newest")
-    typed = rows.select("target_id", "collect_time", "variable_name",
-                        numeric_or_null("variable_value", DEC).alias("variable_value_num"))
-    snaps = status_snapshots(typed)
-    return snaps.join(newest, ["target_id"], "inner") if with_anchor else snaps
+        rows = rows.join(newest, ["target_id"], "inner").where(F.col("collect_time") >= bound)
+        keys.append("__newest")
+    typed = rows.select(*keys, "variable_name", numeric_or_null("variable_value", DEC).alias("variable_value_num"))
+    mapping = {**WORKLOAD_COUNTERS, **WORKLOAD_GAUGES}
+    # The anchor rides along as a grouping key, so no second join is needed.
+    snaps = pivot_max(typed, keys, "variable_name", "variable_value_num", mapping)
+    if lookback_sec is None and with_anchor:
+        snaps = snaps.join(snaps.groupBy("target_id").agg(F.max("collect_time").alias("__newest")), ["target_id"])
+    return snaps if with_anchor else snaps.drop("__newest") if "__newest" in snaps.columns else snaps
 
 
 def _d(name: str):
