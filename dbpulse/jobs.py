@@ -9,100 +9,125 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from dbpulse.operators.snapshots import global_max, latest_snapshot
 from dbpulse.plans import dimension, health, history, ingest, now, trends
 from dbpulse.session import checkpoint_dir, fresh_output_dir
-from dbpulse.sources.sinks import write_copy_text
+from dbpulse.sources.sinks import KeyedTable, append_partitioned, write_copy_text
 from dbpulse.sources.tables import Tables
 from dbpulse.streaming import jobs as stream
+from dbpulse.streaming.jobs import insert_if_absent
 
 
 def _t(spark: SparkSession, data_dir: str) -> Tables:
     return Tables(spark, data_dir)
 
 
+def _land(spark: SparkSession, rows: DataFrame, name: str, time_col: str = "collect_time") -> DataFrame:
+    """Append rows to a new metric table (partitioned by target and collect date) and read it back."""
+    path = fresh_output_dir(spark, name)
+    append_partitioned(rows, path, time_col)
+    return spark.read.schema(_with_date(rows)).parquet(path).select(*rows.columns)
+
+
+def _with_date(rows: DataFrame) -> StructType:
+    """The rows' schema plus the collect_date partition column (a new object)."""
+    return StructType([*rows.schema.fields, StructField("collect_date", DateType())])
+
+
 # ---- ingest -----------------------------------------------------------------
 
 def ingest_global_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed global-status metric rows (whitelist, numeric parse, category)."""
-    return ingest.global_status(_t(spark, data_dir).status_counters)
+    return _land(spark, ingest.global_status(_t(spark, data_dir).status_counters), "ingest-global-status")
 
 
 def ingest_instance_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wide instance card per status snapshot with the settings in force."""
     t = _t(spark, data_dir)
-    return ingest.instance_status(t.status_counters, t.setting_snapshots)
+    return _land(spark, ingest.instance_status(t.status_counters, t.setting_snapshots), "ingest-instance-status")
 
 
 def ingest_active_session(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active sessions per snapshot with wait class and statement hash."""
-    return ingest.active_session(_t(spark, data_dir).session_snapshots)
+    return _land(spark, ingest.active_session(_t(spark, data_dir).session_snapshots), "ingest-active-session")
 
 
 def ingest_processlist(spark: SparkSession, data_dir: str) -> DataFrame:
     """Non-sleeping connections per snapshot with a statement hash."""
-    return ingest.processlist(_t(spark, data_dir).session_snapshots)
+    return _land(spark, ingest.processlist(_t(spark, data_dir).session_snapshots), "ingest-processlist")
 
 
 def ingest_sql_digest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cumulative statement-digest counters per snapshot."""
-    return ingest.sql_digest(_t(spark, data_dir).digest_stats)
+    return _land(spark, ingest.sql_digest(_t(spark, data_dir).digest_stats), "ingest-sql-digest")
 
 
 def ingest_innodb_trx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open transactions per snapshot."""
-    return ingest.innodb_trx(_t(spark, data_dir).session_snapshots)
+    return _land(spark, ingest.innodb_trx(_t(spark, data_dir).session_snapshots), "ingest-innodb-trx")
 
 
 def ingest_lock_wait(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lock-wait edges per snapshot."""
-    return ingest.lock_wait(_t(spark, data_dir).lock_waits)
+    return _land(spark, ingest.lock_wait(_t(spark, data_dir).lock_waits), "ingest-lock-wait")
 
 
 def ingest_index_io(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-index I/O wait counters of application schemas."""
-    return ingest.index_io(_t(spark, data_dir).object_wait_stats)
+    return _land(spark, ingest.index_io(_t(spark, data_dir).object_wait_stats), "ingest-index-io")
 
 
 def ingest_table_lock(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-table lock wait counters of application schemas."""
-    return ingest.table_lock(_t(spark, data_dir).object_wait_stats)
+    return _land(spark, ingest.table_lock(_t(spark, data_dir).object_wait_stats), "ingest-table-lock")
 
 
 def ingest_file_io(spark: SparkSession, data_dir: str) -> DataFrame:
     """File I/O counters with a file category."""
-    return ingest.file_io(_t(spark, data_dir).file_io)
+    return _land(spark, ingest.file_io(_t(spark, data_dir).file_io), "ingest-file-io")
 
 
 def ingest_buffer_pool(spark: SparkSession, data_dir: str) -> DataFrame:
     """Buffer-pool instance statistics."""
-    return ingest.buffer_pool(_t(spark, data_dir).buffer_pools)
+    return _land(spark, ingest.buffer_pool(_t(spark, data_dir).buffer_pools), "ingest-buffer-pool")
 
 
 def ingest_variable_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Server settings with a numeric flag."""
-    return ingest.variable_snapshot(_t(spark, data_dir).setting_snapshots)
+    return _land(spark, ingest.variable_snapshot(_t(spark, data_dir).setting_snapshots), "ingest-variable-snapshot")
 
 
 def ingest_target_capability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per settings snapshot: what each server can deliver."""
-    return ingest.target_capability(_t(spark, data_dir).setting_snapshots)
+    return _land(spark, ingest.target_capability(_t(spark, data_dir).setting_snapshots), "ingest-target-capability")
 
 
 def ingest_slow_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Slow-log entries, each once, from the earliest re-read holding it."""
-    return ingest.slow_log_events(_t(spark, data_dir).slow_log)
+    path = fresh_output_dir(spark, "ingest-slow-log")
+    rows = ingest.slow_log_events(_t(spark, data_dir).slow_log)
+    insert_if_absent(spark, rows, path, ["target_id", "start_time", "sql_hash"], "start_time")
+    return spark.read.schema(_with_date(rows)).parquet(path).select(*rows.columns)
 
 
 def upsert_sql_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statement-text dimension after all batches (a match overwrites every column)."""
-    return dimension.sql_text_dimension(_t(spark, data_dir).digest_texts)
+    return _commit_dimension(spark, dimension.sql_text_dimension(_t(spark, data_dir).digest_texts), "sql-text")
 
 
 def upsert_sql_text_declared(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statement-text dimension with the declared update list (first_seen kept)."""
-    return dimension.sql_text_dimension(_t(spark, data_dir).digest_texts, keep_first_seen=True)
+    return _commit_dimension(spark, dimension.sql_text_dimension(_t(spark, data_dir).digest_texts,
+                                                                 keep_first_seen=True), "sql-text-declared")
+
+
+def _commit_dimension(spark: SparkSession, dim: DataFrame, name: str) -> DataFrame:
+    """Write the dimension as one committed version of a keyed table and read it back."""
+    table = KeyedTable(spark, fresh_output_dir(spark, name), dim.schema)
+    table.apply(0, lambda current: dim)
+    return table.current()
 
 
 # ---- current state ----------------------------------------------------------
@@ -396,4 +421,4 @@ _DIGEST_DELTA_COLUMNS = ["target_id", "schema_name", "digest", "collect_time", "
 
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {
     "DataFrame", "SparkSession", "F", "Tables", "global_max", "latest_snapshot", "dimension", "health", "history", "ingest",
-    "now", "trends", "annotations", "checkpoint_dir", "fresh_output_dir", "write_copy_text", "stream"}]
+    "now", "trends", "annotations", "checkpoint_dir", "fresh_output_dir", "write_copy_text", "stream", "KeyedTable", "append_partitioned", "insert_if_absent", "DateType", "StructField", "StructType"}]
