@@ -51,12 +51,14 @@ def previous_rows(df: DataFrame, keys: Sequence[str], time_col: str, cols: Seque
 
     base = df.withColumn(_DAY, F.to_date(F.col(time_col))).withColumn(_MARK, F.lit(False))
     # Last row of every (entity, day), shipped to the entity's next active day.
+    # One max_by per column (not one over a struct) keeps the aggregation buffers
+    # fixed-width, so this runs as a hash aggregate with map-side combining.
     last = (base.groupBy(*keys, _DAY)
-            .agg(F.max_by(F.struct(time_col, *cols), F.col(time_col)).alias("__last")))
+            .agg(F.max(time_col).alias(time_col), *[F.max_by(c, F.col(time_col)).alias(c) for c in cols]))
     next_day = F.lead(_DAY).over(Window.partitionBy(*keys).orderBy(_DAY))
     carry = (last.withColumn("__next", next_day)
              .where(F.col("__next").isNotNull())
-             .select(*keys, F.col("__next").alias(_DAY), "__last.*")
+             .select(*keys, F.col("__next").alias(_DAY), time_col, *cols)
              .withColumn(_MARK, F.lit(True)))
     other = [c for c in base.columns if c not in set(keys) | {_DAY, _MARK, time_col, *cols}]
     for c in other:
