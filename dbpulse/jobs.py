@@ -7,6 +7,8 @@ DataFrame; nothing is collected to the driver.
 
 from __future__ import annotations
 
+import inspect
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
@@ -419,6 +421,6 @@ _DIGEST_DELTA_COLUMNS = ["target_id", "schema_name", "digest", "collect_time", "
                          "delta_timer_ps", "delta_lock_ps", "delta_rows_examined"]
 
 
-__all__ = [name for name in dir() if not name.startswith("_") and name not in {
-    "DataFrame", "SparkSession", "F", "Tables", "global_max", "latest_snapshot", "dimension", "health", "history", "ingest",
-    "now", "trends", "annotations", "checkpoint_dir", "fresh_output_dir", "write_copy_text", "stream", "KeyedTable", "append_partitioned", "insert_if_absent", "DateType", "StructField", "StructType"}]
+# Every public function of this module is a job.
+__all__ = sorted(name for name, obj in list(globals().items())
+                 if inspect.isfunction(obj) and obj.__module__ == __name__ and not name.startswith("_"))
