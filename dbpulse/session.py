@@ -37,6 +37,12 @@ def build_session(master: str | None = None, app_name: str = "dbpulse",
     return spark
 
 
+def ensure_utc(spark: SparkSession) -> None:
+    """Timestamps are UTC instants: minute buckets, days and text forms are taken in UTC."""
+    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """Shared folder for checkpoints and job outputs.
 

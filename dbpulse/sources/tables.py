@@ -19,6 +19,9 @@ class Tables:
     """Lazily opened raw tables under one folder (or explicit DataFrames)."""
 
     def __init__(self, spark: SparkSession, root: str | None = None, **frames: DataFrame):
+        from dbpulse.session import ensure_utc
+
+        ensure_utc(spark)
         self.spark = spark
         self.root = root.rstrip("/") if root else None
         self._frames: dict[str, DataFrame] = dict(frames)

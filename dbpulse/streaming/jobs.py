@@ -54,6 +54,9 @@ def _is_file(spark: SparkSession, path: str) -> bool:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Arriving files of a raw table as a stream (folder of files, or one file)."""
+    from dbpulse.session import ensure_utc
+
+    ensure_utc(spark)
     path = f"{data_dir.rstrip('/')}/{name}.parquet"
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
