@@ -10,7 +10,6 @@ from __future__ import annotations
 import inspect
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from dbpulse.operators.snapshots import global_max, latest_snapshot
