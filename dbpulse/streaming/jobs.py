@@ -196,17 +196,22 @@ def workload_minute(spark: SparkSession, source: DataFrame, sink: str, state: st
         insert_if_absent(spark, gs, state, keys, "collect_time")
         targets = gs.select("target_id").distinct()
         raw = _read_sink(spark, state, gs.withColumn("collect_date", F.to_date("collect_time")).schema)
-        raw = raw.join(targets, ["target_id"], "left_semi").drop("collect_date")
+        raw = raw.join(targets, ["target_id"], "left_semi")
         newest = raw.groupBy("target_id").agg(F.max("collect_time").alias("__newest"))
         out_schema = T.StructType([T.StructField("target_id", T.StringType()),
                                    T.StructField("bucket_time", T.TimestampType())])
         done = (_read_sink(spark, sink, out_schema).groupBy("target_id")
                 .agg(F.max("bucket_time").alias("__done")))
         bounds = newest.join(done, ["target_id"], "left")
-        lo = F.col("__done") + F.make_dt_interval(mins=F.lit(1))
-        margin = F.make_dt_interval(secs=F.lit(float(STATUS_GAP_SEC)))
-        snaps = (status_snapshots(raw).join(bounds, ["target_id"], "inner")
-                 .where(F.col("__done").isNull() | (F.col("collect_time") >= lo - margin)))
+        # Only rows from just before the first minute still to emit are paired: the
+        # date-partition filter and the time filter run before the pivot.
+        start = F.col("__done") + F.make_dt_interval(mins=F.lit(1)) - F.make_dt_interval(
+            secs=F.lit(float(STATUS_GAP_SEC)))
+        recent = (raw.join(bounds, ["target_id"], "inner")
+                  .where(F.col("__done").isNull() | ((F.col("collect_date") >= F.to_date(start))
+                                                     & (F.col("collect_time") >= start)))
+                  .select(*gs.columns))
+        snaps = status_snapshots(recent).join(bounds, ["target_id"], "inner")
         d = counter_deltas(snaps, ["target_id"], "collect_time", list(WORKLOAD_COUNTERS), max_gap_sec=STATUS_GAP_SEC)
         d = (d.withColumn("bucket_time", F.date_trunc("minute", "collect_time"))
              .where((F.col("bucket_time") < F.date_trunc("minute", "__newest"))

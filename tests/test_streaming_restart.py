@@ -83,3 +83,22 @@ def test_slow_log_and_text_streams_match_batch(spark, data_root, tmp_path):
     stream.sql_text_upsert(spark, src_df.withWatermark("collect_time", "1 hour"), tsink, tckpt).awaitTermination()
     from dbpulse.plans.dimension import sql_text_dimension
     assert _rows(stream.sql_text_result(spark, tsink)) == _rows(sql_text_dimension(texts))
+
+
+def test_workload_minute_stream_across_restart(spark, data_root, tmp_path):
+    from dbpulse.plans.trends import workload_minutes
+
+    checkpoint_dir(spark)
+    raw = spark.read.parquet(f"{data_root}/sf0.01/status_counters.parquet")
+    src, sink, state, ckpt = (str(tmp_path / n) for n in ("src", "sink", "state", "ckpt"))
+    cut = raw.agg(F.percentile_approx(F.unix_micros("collect_time"), 0.5)).collect()[0][0]
+    raw.where(F.unix_micros("collect_time") < cut).write.parquet(f"{src}/a")
+    stream.workload_minute(spark, _source(spark, src, raw.schema), sink, state, ckpt).awaitTermination()
+    first = spark.read.parquet(sink).count()
+    raw.where(F.unix_micros("collect_time") >= cut).write.parquet(f"{src}/b")
+    stream.workload_minute(spark, _source(spark, src, raw.schema), sink, state, ckpt).awaitTermination()
+    stream.workload_minute(spark, _source(spark, src, raw.schema), sink, state, ckpt).awaitTermination()
+    got = spark.read.parquet(sink)
+    assert 0 < first < got.count()
+    expect = workload_minutes(raw, None)
+    assert _rows(got.select(*expect.columns)) == _rows(expect)
