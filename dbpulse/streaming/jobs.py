@@ -171,7 +171,9 @@ def digest_delta(spark: SparkSession, source: DataFrame, sink: str, state: str,
         span = new.groupBy(*entity).agg(F.min("collect_time").alias("__lo"), F.max("collect_time").alias("__hi"))
         horizon = F.make_dt_interval(secs=F.lit(float(DIGEST_GAP_SEC)))
         raw = _read_sink(spark, state, new.withColumn("collect_date", F.to_date("collect_time")).schema)
-        context = (raw.join(span, entity, "inner")
+        # Date partitions older than the earliest new row's horizon are pruned at the scan.
+        first_day = F.to_date(span.agg(F.min("__lo")).scalar() - horizon)
+        context = (raw.where(F.col("collect_date") >= first_day).join(span, entity, "inner")
                    .where((F.col("collect_time") >= F.col("__lo") - horizon)
                           & (F.col("collect_time") <= F.col("__hi") + horizon)))
         d = counter_deltas(context.drop("collect_date"), entity, "collect_time", DIGEST_COUNTERS,
