@@ -61,3 +61,32 @@ def test_slow_sql_status_ladder(spark):
            for r in slow_sql_status(cap, events, status, F.lit(NOW).cast("timestamp")).collect()}
     assert out == {"off": ("SLOW_LOG_OFF", 0), "nosupport": ("NOT_SUPPORTED", 0), "ok": ("OK", 1),
                    "notset": ("TABLE_NOT_SET", 0), "none": ("NOT_SUPPORTED", 0)}
+
+
+def test_monitor_status_ladder(spark):
+    from dbpulse.plans.health import summary_kpi
+
+    targets = ["nodata", "crit", "config", "stale", "failed", "partial", "warn", "normal"]
+    status = spark.createDataFrame([(t,) for t in targets], "target_id string")
+    risk = spark.createDataFrame([("nodata", "CRITICAL"), ("crit", "CRITICAL"), ("crit", "WARNING"),
+                                  ("config", "WARNING"), ("warn", "WARNING"), ("normal", "NORMAL")],
+                                 "target_id string, risk_level string")
+    other = spark.createDataFrame([("crit", "CRITICAL")], "target_id string, risk_level string")
+    sessions = spark.createDataFrame([("warn",), ("warn",)], "target_id string")
+    locks = spark.createDataFrame([("crit",)], "target_id string")
+    health = spark.createDataFrame(
+        [("nodata", None, "NO_DATA"), ("crit", None, "FRESH"), ("config", None, "FRESH"), ("stale", None, "STALE"),
+         ("failed", "SQL_DIGEST", "FRESH"), ("partial", None, "FRESH"), ("warn", None, "FRESH"),
+         ("normal", None, "FRESH")], "target_id string, failed_modules string, data_freshness string")
+    cap = spark.createDataFrame(
+        [(t, NOW, "N" if t == "config" else "Y", "PARTIAL" if t == "partial" else "ENHANCED") for t in targets],
+        "target_id string, collect_time timestamp, performance_schema_yn string, collection_mode string")
+    out = {r.target_id: r for r in summary_kpi(status, {"WORKLOAD": [risk], "LOCK": [other]}, [sessions], locks,
+                                                health, cap).collect()}
+    assert {t: out[t].monitor_status for t in targets} == {
+        "nodata": "NO_DATA", "crit": "CRITICAL", "config": "CONFIG", "stale": "STALE", "failed": "STALE",
+        "partial": "PARTIAL", "warn": "WARNING", "normal": "NORMAL"}
+    crit = out["crit"]
+    assert (crit.critical_count, crit.warning_count, crit.critical_domains, crit.lock_waits) == (2, 1, 2, 1)
+    assert (out["warn"].active_sessions, out["warn"].overall_status, out["normal"].overall_status) == (
+        2, "WARNING", "NORMAL")
