@@ -90,3 +90,27 @@ def test_monitor_status_ladder(spark):
     assert (crit.critical_count, crit.warning_count, crit.critical_domains, crit.lock_waits) == (2, 1, 2, 1)
     assert (out["warn"].active_sessions, out["warn"].overall_status, out["normal"].overall_status) == (
         2, "WARNING", "NORMAL")
+
+
+def test_transaction_type_and_risk_ladder(spark):
+    from dbpulse.plans.now import innodb_trx_now
+
+    rows = [(1, "LOCK WAIT", 100, 70, "Query", 0, 0), (2, "RUNNING", 2000, None, "Query", 0, 0),
+            (3, "RUNNING", 10, None, "Query", 20000, 0), (4, "RUNNING", 10, None, "Query", None, 15000),
+            (5, "RUNNING", 400, None, "Sleep", 0, 0), (6, "LOCK WAIT", 10, 5, "Query", 0, 0),
+            (7, "RUNNING", 10, None, "Query", None, None)]
+    trx = spark.createDataFrame([("t1", NOW, *r) for r in rows],
+                                "target_id string, collect_time timestamp, trx_id long, trx_state string, "
+                                "trx_age_sec long, trx_wait_sec long, command string, trx_rows_locked long, "
+                                "trx_rows_modified long")
+    beat = spark.createDataFrame([("t1", NOW)], "target_id string, collect_time timestamp")
+    out = {r.trx_id: (r.trx_type, r.risk_level, r.idle_in_trx_yn, r.risk_reason)
+           for r in innodb_trx_now(trx, beat).collect()}
+    assert out == {
+        1: ("LOCK_WAIT", "CRITICAL", "N", "LOCK_WAIT"),
+        2: ("LONG_TRX", "CRITICAL", "N", "LONG_TRX_5MIN"),
+        3: ("HEAVY_LOCK", "WARNING", "N", "ROWS_LOCKED_HIGH"),
+        4: ("HEAVY_MODIFY", "WARNING", "N", "ROWS_MODIFIED_HIGH"),
+        5: ("NORMAL", "WARNING", "Y", "LONG_TRX_5MIN, IDLE_IN_TRX"),
+        6: ("LOCK_WAIT", "WARNING", "N", "LOCK_WAIT"),
+        7: ("NORMAL", "NORMAL", "N", None)}
