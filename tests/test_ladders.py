@@ -114,3 +114,25 @@ def test_transaction_type_and_risk_ladder(spark):
         5: ("NORMAL", "WARNING", "Y", "LONG_TRX_5MIN, IDLE_IN_TRX"),
         6: ("LOCK_WAIT", "WARNING", "N", "LOCK_WAIT"),
         7: ("NORMAL", "NORMAL", "N", None)}
+
+
+def test_file_io_misc_latency_counts_only_for_logs(spark):
+    from decimal import Decimal
+
+    from dbpulse.plans.now import file_io_now
+
+    t0, t1 = NOW - dt.timedelta(seconds=60), NOW
+    D = lambda v: Decimal(v)
+    cols = ("target_id string, collect_time timestamp, event_name string, file_category string, "
+            "count_read_cum decimal(20,0), count_write_cum decimal(20,0), count_misc_cum decimal(20,0), "
+            "sum_bytes_read_cum decimal(20,0), sum_bytes_write_cum decimal(20,0), sum_timer_read_ps_cum decimal(20,0), "
+            "sum_timer_write_ps_cum decimal(20,0), sum_timer_misc_ps_cum decimal(20,0)")
+    rows = []
+    for ev, cat in [("wait/io/file/innodb/innodb_log_file", "LOG"), ("wait/io/file/innodb/innodb_data_file", "DATA")]:
+        rows.append(("t1", t0, ev, cat, D(0), D(0), D(0), D(0), D(0), D(0), D(0), D(0)))
+        # 10 misc operations of 25 ms each in the interval; reads and writes fast.
+        rows.append(("t1", t1, ev, cat, D(10), D(10), D(10), D(0), D(0), D(10_000_000_000), D(10_000_000_000),
+                     D(250_000_000_000)))
+    out = {r.file_category: (r.risk_level, float(r.avg_misc_ms)) for r in
+           file_io_now(spark.createDataFrame(rows, cols)).collect()}
+    assert out == {"LOG": ("CRITICAL", 25.0), "DATA": ("NORMAL", 25.0)}
