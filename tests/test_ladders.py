@@ -136,3 +136,25 @@ def test_file_io_misc_latency_counts_only_for_logs(spark):
     out = {r.file_category: (r.risk_level, float(r.avg_misc_ms)) for r in
            file_io_now(spark.createDataFrame(rows, cols)).collect()}
     assert out == {"LOG": ("CRITICAL", 25.0), "DATA": ("NORMAL", 25.0)}
+
+
+def test_index_usage_classes(spark):
+    from decimal import Decimal
+
+    from dbpulse.plans.now import index_io_now
+
+    t0, t1 = NOW - dt.timedelta(seconds=60), NOW
+    cols = ("target_id string, collect_time timestamp, object_schema string, table_name string, index_name string, "
+            "count_star_cum decimal(20,0), count_read_cum decimal(20,0), count_write_cum decimal(20,0), "
+            "sum_timer_wait_ps_cum decimal(20,0)")
+    # (index, reads, writes) in the interval; NULL index is access without an index.
+    cases = [(None, 5, 0), (None, 0, 5), ("i_wo", 0, 5), ("i_ro", 5, 0), ("i_rh", 50, 5), ("i_wh", 5, 50),
+             ("i_mx", 10, 10)]
+    rows = []
+    for i, (idx, r, w) in enumerate(cases):
+        table = f"t{i}"
+        rows.append(("t1", t0, "app", table, idx, Decimal(1), Decimal(0), Decimal(0), Decimal(0)))
+        rows.append(("t1", t1, "app", table, idx, Decimal(1 + r + w), Decimal(r), Decimal(w), Decimal(1000)))
+    out = {r.table_name: r.usage_class for r in index_io_now(spark.createDataFrame(rows, cols)).collect()}
+    assert out == {"t0": "NO_INDEX_READ", "t1": "INSERT_OR_WRITE_PATH", "t2": "WRITE_ONLY_INDEX", "t3": "READ_ONLY",
+                   "t4": "READ_HEAVY", "t5": "WRITE_HEAVY", "t6": "MIXED"}
