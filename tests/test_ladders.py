@@ -158,3 +158,22 @@ def test_index_usage_classes(spark):
     out = {r.table_name: r.usage_class for r in index_io_now(spark.createDataFrame(rows, cols)).collect()}
     assert out == {"t0": "NO_INDEX_READ", "t1": "INSERT_OR_WRITE_PATH", "t2": "WRITE_ONLY_INDEX", "t3": "READ_ONLY",
                    "t4": "READ_HEAVY", "t5": "WRITE_HEAVY", "t6": "MIXED"}
+
+
+def test_lock_tree_roots_and_kill_candidates(spark):
+    from dbpulse.plans.now import lock_tree_now
+
+    # Chain 3 -> 2 -> 1 (1 waits on 2, 2 waits on 3); 5 is blocked by a system thread; 7 by an idle blocker.
+    edges = [(1, 2, 400, 20, "app"), (2, 3, 90, 30, "app"), (5, 6, 120, 60, "system user"), (7, 8, 70, None, None),
+             (9, 3, 10, 30, "app")]
+    df = spark.createDataFrame([("t1", NOW, *e) for e in edges],
+                               "target_id string, collect_time timestamp, waiting_trx_id long, blocking_trx_id long, "
+                               "wait_sec long, blocking_thread_id long, blocking_user string")
+    beat = spark.createDataFrame([("t1", NOW)], "target_id string, collect_time timestamp")
+    out = {r.waiting_trx_id: (r.root_blocker_yn, r.kill_candidate_yn, r.risk_level, r.risk_reason)
+           for r in lock_tree_now(df, beat).collect()}
+    assert out == {1: ("N", "N", "CRITICAL", "WAIT_60SEC_OVER, WAIT_300SEC_OVER"),
+                   2: ("Y", "Y", "WARNING", "WAIT_60SEC_OVER"),
+                   5: ("Y", "N", "WARNING", "WAIT_60SEC_OVER"),
+                   7: ("Y", "N", "WARNING", "WAIT_60SEC_OVER"),
+                   9: ("Y", "N", "NORMAL", None)}
