@@ -177,3 +177,24 @@ def test_lock_tree_roots_and_kill_candidates(spark):
                    5: ("Y", "N", "WARNING", "WAIT_60SEC_OVER"),
                    7: ("Y", "N", "WARNING", "WAIT_60SEC_OVER"),
                    9: ("Y", "N", "NORMAL", None)}
+
+
+def test_buffer_pool_ladder(spark):
+    from decimal import Decimal
+
+    from dbpulse.plans.now import buffer_pool_now
+
+    # (pool, size, free, data, dirty, pending reads, pending flush list, hit per 1000)
+    pools = [(0, 1000, 100, 800, 10, 0, 0, 850.0), (1, 1000, 5, 900, 10, 0, 0, 990.0),
+             (2, 1000, 100, 800, 10, 0, 0, 930.0), (3, 1000, 100, 800, 700, 0, 0, 990.0),
+             (4, 1000, 100, 800, 10, 60, 50, 990.0), (5, 1000, 100, 0, 0, None, None, 990.0)]
+    df = spark.createDataFrame([("t1", NOW, *p) for p in pools],
+                               "target_id string, collect_time timestamp, pool_id long, pool_size_pages long, "
+                               "free_buffers long, database_pages long, modified_database_pages long, "
+                               "pending_reads long, pending_flush_list long, hit_rate_per_1000 double")
+    out = {r.pool_id: (r.risk_level, r.risk_reason) for r in buffer_pool_now(df).collect()}
+    assert out == {0: ("CRITICAL", "BUFFER_HIT_LOW"), 1: ("CRITICAL", "FREE_BUFFERS_LOW"),
+                   2: ("WARNING", "BUFFER_HIT_LOW"), 3: ("WARNING", "DIRTY_PAGES_HIGH"),
+                   4: ("WARNING", "IO_PENDING_HIGH"), 5: ("NORMAL", None)}
+    row = {r.pool_id: r for r in buffer_pool_now(df).collect()}[5]
+    assert row.dirty_pct is None and row.free_pct == Decimal("10.000000")
