@@ -198,3 +198,23 @@ def test_buffer_pool_ladder(spark):
                    4: ("WARNING", "IO_PENDING_HIGH"), 5: ("NORMAL", None)}
     row = {r.pool_id: r for r in buffer_pool_now(df).collect()}[5]
     assert row.dirty_pct is None and row.free_pct == Decimal("10.000000")
+
+
+def test_table_lock_ladder(spark):
+    from decimal import Decimal
+
+    from dbpulse.plans.now import table_lock_now
+
+    t0, t1 = NOW - dt.timedelta(seconds=10), NOW
+    # (table, waits in 10 s, total wait ps): 150 ms avg; 200/s at 1 ms; 20 ms avg; quiet.
+    cases = [("slow", 10, 1_500_000_000_000), ("busy", 2000, 2_000_000_000_000), ("warm", 10, 200_000_000_000),
+             ("calm", 10, 10_000_000_000)]
+    rows = []
+    for table, n, ps in cases:
+        rows.append(("t1", t0, "app", table, Decimal(1), Decimal(0)))
+        rows.append(("t1", t1, "app", table, Decimal(1 + n), Decimal(ps)))
+    df = spark.createDataFrame(rows, "target_id string, collect_time timestamp, object_schema string, "
+                                     "table_name string, count_star_cum decimal(20,0), sum_timer_wait_ps_cum decimal(20,0)")
+    out = {r.table_name: (r.risk_level, r.risk_reason, r.rank_lock) for r in table_lock_now(df).collect()}
+    assert out == {"slow": ("CRITICAL", "LOCK_WAIT_LATENCY_HIGH", 2), "busy": ("WARNING", "LOCK_CONTENTION_HIGH", 1),
+                   "warm": ("WARNING", "LOCK_WAIT_LATENCY_HIGH", 3), "calm": ("NORMAL", None, 4)}
