@@ -1,0 +1,26 @@
+"""Make this package importable in the executors' Python workers."""
+
+from __future__ import annotations
+
+import shutil
+import tempfile
+from pathlib import Path
+
+from pyspark.sql import SparkSession
+
+import dbpulse
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Send the package's source to the executors, once per Spark application.
+
+    Operators with Python functions call this first, so that a job also runs
+    on clusters where the package is installed on the submitting machine only.
+    """
+    context = spark.sparkContext
+    if getattr(context, "_dbpulse_shipped", False):
+        return
+    root = Path(dbpulse.__file__).resolve().parent
+    archive = shutil.make_archive(f"{tempfile.mkdtemp(prefix='dbpulse-')}/dbpulse", "zip", root.parent, root.name)
+    context.addPyFile(archive)
+    context._dbpulse_shipped = True
