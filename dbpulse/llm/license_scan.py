@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dbpulse.llm.spans import match_spans
+from dbpulse.llm.spans import bound, match_spans
 
 #: Characters of a word: digits, letters A-Z in either case and everything beyond ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
@@ -140,7 +140,8 @@ def _detections(words: Column) -> Column:
         for k, p, name, rank, sure in rules()])
     tried = F.filter(table, lambda r: F.contains(words, r["keyword"]) & F.rlike(words, r["pattern"]))
     found = F.flatten(F.transform(tried, lambda r: F.transform(
-        match_spans(F.regexp_extract_all(words, r["pattern"], F.lit(0)), F.split(words, r["pattern"], -1)),
+        bound(F.regexp_extract_all(words, r["pattern"], F.lit(0)), lambda hits: match_spans(
+            hits, F.split(words, r["pattern"], -1))),
         lambda s: F.struct(s["start"].alias("start"), (-s["end"]).alias("minus_end"), r["priority"].alias("priority"),
                            r["label"].alias("label"), r["confidence"].alias("confidence")))))
     kind = "struct<reach:int,kept:array<struct<start:int,minus_end:int,priority:int,label:string,confidence:double>>>"

@@ -15,6 +15,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dbpulse.llm.spans import bound
 from dbpulse.session import checkpoint_dir
 
 #: Shingle counts are kept in this many places; a shingle's rarity is the level of its place's count.
@@ -23,10 +24,9 @@ PLACES = 1 << 16
 
 def shingle_hashes(line: Column, words: int) -> Column:
     """Distinct hashes of a line's word shingles, in lower case; null if it has fewer words than a shingle."""
-    said = F.split(F.trim(F.lower(line)), r"\s+")
-    return F.when(F.size(said) >= words, F.array_distinct(F.transform(
-        F.sequence(F.lit(1), F.greatest(F.size(said) - (words - 1), F.lit(1))),
-        lambda i: F.xxhash64(*[F.get(said, i + k - 1) for k in range(words)]))))
+    return bound(F.split(F.trim(F.lower(line)), r"\s+"), lambda said: F.when(F.size(said) >= words, F.array_distinct(
+        F.transform(F.sequence(F.lit(0), F.greatest(F.size(said) - words, F.lit(0))),
+                    lambda i: F.xxhash64(*[F.get(said, i + k) for k in range(words)])))))
 
 
 def _place(token: Column) -> Column:
@@ -54,15 +54,16 @@ def repeated_lines(docs: DataFrame, words: int = 5, similarity: float = 0.8) ->
     """
     checkpoint_dir(docs.sparkSession)
     lines = (docs.where("doc_id is not null").select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "said"))
-             .select("doc_id", "line", shingle_hashes(F.col("said"), words).alias("tokens")).where("tokens is not null"))
+             .where(F.size(F.split(F.trim("said"), r"\s+")) >= words)
+             .select("doc_id", "line", F.xxhash64(F.lower(F.trim("said"))).alias("set"),
+                     shingle_hashes(F.col("said"), words).alias("tokens")))
     levels = F.lit(rarity_levels(lines))
     ranked = F.transform(F.sort_array(F.transform("tokens", lambda t: F.struct(
         F.substring(levels, _place(t) + 1, F.lit(1)).alias("level"), t.alias("token")))), lambda s: s["token"])
-    keyed = lines.select("doc_id", "line", F.size("tokens").alias("size"), ranked.alias("tokens")).withColumn(
-        "set", F.xxhash64("tokens"))
+    keyed = lines.select("doc_id", "line", "set", F.size("tokens").alias("size"), ranked.alias("tokens"))
     first = F.min(F.struct("doc_id", "line")).alias("at")
 
-    same = keyed.select("set", "doc_id", "line")
+    same = lines.select("set", "doc_id", "line")
     sets = same.groupBy("set").agg(first, F.count(F.lit(1)).alias("n")).where("n > 1")
     copies = same.join(sets.select("set", "at"), "set").where("struct(doc_id, line) > at").select("doc_id", "line")
 

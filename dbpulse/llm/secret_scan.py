@@ -16,7 +16,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dbpulse.llm.spans import with_match_spans
+from dbpulse.llm.spans import bound, with_match_spans
 
 ASSIGN = r"""(?i)(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?[A-Za-z0-9+/_.=-]+"""
 ASSIGN_VALUE = r"""(?i)^(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)$"""
@@ -57,8 +57,10 @@ def window_entropy(value: Column, width: int = WINDOW) -> Column:
     sum of n log2 n is kept up to date from those two.  Values shorter than
     the window give 0.
     """
-    chars = F.split(value, "")
+    return bound(F.split(value, ""), lambda chars: _largest_entropy(chars, width))
 
+
+def _largest_entropy(chars: Column, width: int) -> Column:
     def step(state: Column, i: Column) -> Column:
         here = F.element_at(chars, i)
         kept = F.slice(chars, F.greatest(i - width + 1, F.lit(1)), F.least(i - 1, F.lit(width - 1)))
@@ -72,7 +74,7 @@ def window_entropy(value: Column, width: int = WINDOW) -> Column:
                         F.coalesce(F.greatest(state["best"], bits), F.lit(0.0)).alias("best"))
 
     start = F.struct(F.lit(0.0).alias("total"), F.lit(0.0).alias("best"))
-    return F.aggregate(F.sequence(F.lit(1), F.greatest(F.length(value), F.lit(1))), start, step,
+    return F.aggregate(F.sequence(F.lit(1), F.greatest(F.size(chars), F.lit(1))), start, step,
                        lambda state: state["best"])
 
 

@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SPAN_TYPE = "array<struct<start:int,end:int,hit:string>>"
 
 
+def bound(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` evaluated once, however often the body names it."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
 def with_match_spans(df: DataFrame, text: str, pattern: str, out: str) -> DataFrame:
     """Add ``out``: the leftmost non-overlapping matches of ``pattern`` in ``text``.
 
