@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dbpulse.llm.spans import bound
@@ -60,19 +60,25 @@ def repeated_lines(docs: DataFrame, words: int = 5, similarity: float = 0.8) ->
     levels = F.lit(rarity_levels(lines))
     ranked = F.transform(F.sort_array(F.transform("tokens", lambda t: F.struct(
         F.substring(levels, _place(t) + 1, F.lit(1)).alias("level"), t.alias("token")))), lambda s: s["token"])
-    keyed = lines.select("doc_id", "line", "set", F.size("tokens").alias("size"), ranked.alias("tokens"))
-    first = F.min(F.struct("doc_id", "line")).alias("at")
-
-    same = lines.select("set", "doc_id", "line")
-    sets = same.groupBy("set").agg(first, F.count(F.lit(1)).alias("n")).where("n > 1")
-    copies = same.join(sets.select("set", "at"), "set").where("struct(doc_id, line) > at").select("doc_id", "line")
-
-    length = (F.col("size") - F.ceil(F.col("size") * similarity - 1e-9) + 1).cast("int")
-    prefixes = (keyed.select("set", "doc_id", "line", "size", F.posexplode(F.slice("tokens", 1, length)).alias("place", "token"))
-                .groupBy("token", "set").agg(first, F.first("size").alias("size"), F.first("place").alias("place")))
-    leaders = prefixes.groupBy("token").agg(
-        F.min(F.struct("at", "set", "size", "place")).alias("early"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    shared = prefixes.join(leaders.select("token", "early"), "token").checkpoint()
+    size = F.size("tokens")
+    prefix = F.slice(ranked, 1, (size - F.ceil(size * similarity - 1e-9) + 1).cast("int"))
+    # One row for each distinct line, its earliest copy: a line that fills the corpus is one row from here on.
+    once = (lines.select("set", F.struct("doc_id", "line", size.alias("size"), prefix.alias("prefix")).alias("copy"))
+            .groupBy("set").agg(F.min("copy").alias("first"), F.count(F.lit(1)).alias("n")))
+    repeated = once.where("n > 1").select("set", "first.doc_id", "first.line")
+    copies = (lines.select("set", "doc_id", "line").join(repeated.select("set", F.struct("doc_id", "line").alias("at")), "set")
+              .where("struct(doc_id, line) > at").select("doc_id", "line"))
+
+    same_token = Window.partitionBy("token")
+    shared = (
+        once.select("first.doc_id", "first.line", "first.size", F.posexplode("first.prefix").alias("place", "token"))
+        .withColumn("n", F.count(F.lit(1)).over(same_token))
+        .withColumn("early", F.min(F.struct("doc_id", "line", "size", "place")).over(same_token))
+        .where("n > 1")
+        .select("token", F.struct("doc_id", "line").alias("at"), "size", "place", F.struct(
+            F.struct("early.doc_id", "early.line").alias("at"), "early.size", "early.place").alias("early"))
+        .checkpoint()
+    )
 
     later, early = F.col("size"), F.col("early.size")
     needed = F.ceil((later + early) * (similarity / (1 + similarity)) - 1e-9)
