@@ -64,10 +64,10 @@ def repeated_lines(docs: DataFrame, words: int = 5, similarity: float = 0.8) ->
     prefix = F.slice(ranked, 1, (size - F.ceil(size * similarity - 1e-9) + 1).cast("int"))
     # One row for each distinct line, its earliest copy: a line that fills the corpus is one row from here on.
     once = (lines.select("set", F.struct("doc_id", "line", size.alias("size"), prefix.alias("prefix")).alias("copy"))
-            .groupBy("set").agg(F.min("copy").alias("first"), F.count(F.lit(1)).alias("n")))
-    repeated = once.where("n > 1").select("set", "first.doc_id", "first.line")
-    copies = (lines.select("set", "doc_id", "line").join(repeated.select("set", F.struct("doc_id", "line").alias("at")), "set")
-              .where("struct(doc_id, line) > at").select("doc_id", "line"))
+            .groupBy("set").agg(F.min("copy").alias("first")))
+    places = lines.select("set", "doc_id", "line")
+    repeated = places.groupBy("set").agg(F.min(F.struct("doc_id", "line")).alias("at"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    copies = places.join(repeated, "set").where("struct(doc_id, line) > at").select("doc_id", "line")
 
     same_token = Window.partitionBy("token")
     shared = (
