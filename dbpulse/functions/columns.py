@@ -16,7 +16,7 @@ COUNTER = "decimal(20,0)"
 
 # A value is numeric when it is an optionally negative integer with an
 # optional fraction; blanks or exponents do not count.
-NUMERIC_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
+NUMERIC_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 
 def _c(col) -> Column:

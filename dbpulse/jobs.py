@@ -379,14 +379,14 @@ def stream_status_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arriving status lists landed as global-status rows, each key once; drained result."""
     sink, _, ckpt = _stream_dirs(spark, "stream-status")
     stream.status_ingest(spark, stream.stream_table(spark, data_dir, "status_counters"), sink, ckpt).awaitTermination()
-    return stream.drop_partition_column(spark.read.parquet(sink)).select(*_GLOBAL_STATUS_COLUMNS)
+    return stream.drop_partition_column(stream.landed_rows(spark, sink)).select(*_GLOBAL_STATUS_COLUMNS)
 
 
 def stream_slow_log_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arriving slow-log re-reads loaded once per entry; drained result."""
     sink, _, ckpt = _stream_dirs(spark, "stream-slow-log")
     stream.slow_log_dedup(spark, stream.stream_table(spark, data_dir, "slow_log"), sink, ckpt).awaitTermination()
-    return stream.drop_partition_column(spark.read.parquet(sink)).select(*_SLOW_LOG_COLUMNS)
+    return stream.drop_partition_column(stream.landed_rows(spark, sink)).select(*_SLOW_LOG_COLUMNS)
 
 
 def stream_sql_text_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -401,7 +401,7 @@ def stream_digest_delta(spark: SparkSession, data_dir: str) -> DataFrame:
     sink, state, ckpt = _stream_dirs(spark, "stream-digest-delta")
     stream.digest_delta(spark, stream.stream_table(spark, data_dir, "digest_stats"), sink, state,
                         ckpt).awaitTermination()
-    return stream.drop_partition_column(spark.read.parquet(sink)).select(*_DIGEST_DELTA_COLUMNS)
+    return stream.drop_partition_column(stream.landed_rows(spark, sink)).select(*_DIGEST_DELTA_COLUMNS)
 
 
 def stream_workload_minute(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,11 +19,22 @@ def newest_per_key(df: DataFrame, keys: Sequence[str] = ("target_id",), time_col
     return df.groupBy(*keys).agg(F.max(time_col).alias(name))
 
 
+def since_day(df: DataFrame, newest: DataFrame, name: str, seconds: float = 0.0) -> DataFrame:
+    """Drop whole days before any key's lookback, if the table is partitioned by ``collect_date``.
+
+    The day comes from a scalar subquery, so partitions are pruned at the scan.
+    """
+    if "collect_date" not in df.columns:
+        return df
+    oldest = newest.agg(F.min(F.col(name) - F.make_dt_interval(secs=F.lit(float(seconds))))).scalar()
+    return df.where(F.col("collect_date") >= F.to_date(oldest))
+
+
 def latest_snapshot(df: DataFrame, keys: Sequence[str] = ("target_id",),
                     time_col: str = "collect_time") -> DataFrame:
     """Rows at each key's newest time."""
     newest = newest_per_key(df, keys, time_col, "__newest")
-    return (df.join(newest, list(keys), "inner")
+    return (since_day(df, newest, "__newest").join(newest, list(keys), "inner")
             .where(F.col(time_col) == F.col("__newest")).drop("__newest"))
 
 
@@ -38,7 +49,7 @@ def anchored_lookback(df: DataFrame, seconds: float, keys: Sequence[str] = ("tar
     name = anchor_col or "__newest"
     newest = newest_per_key(df, keys, time_col, name)
     bound = F.col(name) - F.make_dt_interval(secs=F.lit(float(seconds)))
-    out = df.join(newest, list(keys), "inner").where(F.col(time_col) >= bound)
+    out = since_day(df, newest, name, seconds).join(newest, list(keys), "inner").where(F.col(time_col) >= bound)
     return out if anchor_col else out.drop(name)
 
 
@@ -63,7 +74,7 @@ def latest_fresh_snapshot(df: DataFrame, heartbeat: DataFrame, max_lag_sec: floa
     beat = newest_per_key(heartbeat, keys, "collect_time", "__beat")
     ok = (mine.join(beat, list(keys), "inner")
           .where(F.col("__mine") >= F.col("__beat") - F.make_dt_interval(secs=F.lit(float(max_lag_sec)))))
-    return (df.join(ok, list(keys), "inner")
+    return (since_day(df, ok, "__mine").join(ok, list(keys), "inner")
             .where(F.col(time_col) == F.col("__mine")).drop("__mine", "__beat"))
 
 

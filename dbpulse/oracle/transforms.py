@@ -307,13 +307,12 @@ def bind_captures(binds: DataFrame, sql_stats: DataFrame) -> DataFrame:
 
 
 def plan_key_set(sql_stats: DataFrame, active: DataFrame, top_elapsed: int = 20, top_gets: int = 10,
-                 recent: int = 200, recent_min: int = 5) -> DataFrame:
+                 recent_min: int = 5) -> DataFrame:
     """Statements whose plans are kept, per statistics snapshot.
 
     The union of the top ``top_elapsed`` by elapsed time, the top ``top_gets``
-    by buffer gets, the statements running in active user sessions and the
-    ``recent`` most recently active ones (last ``recent_min`` minutes), all of
-    non-system schemas.  ``sql_stats``: (target_id, collect_time, con_id,
+    by buffer gets, the statements running in active user sessions and all that
+    were active in the last ``recent_min`` minutes, all of non-system schemas.  ``sql_stats``: (target_id, collect_time, con_id,
     sql_id, child_number, plan_hash_value, elapsed_time, buffer_gets,
     executions, parsing_schema_name, last_active_time); ``active``:
     (target_id, collect_time, con_id, sql_id, child_number).
@@ -327,7 +326,7 @@ def plan_key_set(sql_stats: DataFrame, active: DataFrame, top_elapsed: int = 20,
     by_gets = top_n(ran, SNAP, [F.col("buffer_gets").desc(), F.col("sql_id")], top_gets).select(*keys)
     fresh = user.where((F.col("plan_hash_value") > 0) & (
         F.col("last_active_time") >= F.col("collect_time") - F.make_dt_interval(mins=F.lit(recent_min))))
-    by_recent = top_n(fresh, SNAP, [F.col("last_active_time").desc(), F.col("sql_id")], recent).select(*keys)
+    by_recent = fresh.select(*keys)
     running = (active.join(user.where(F.col("plan_hash_value") > 0), [*SNAP, "con_id", "sql_id", "child_number"],
                            "inner").select(*keys))
     return by_elapsed.unionByName(by_gets).unionByName(running).unionByName(by_recent).distinct()

@@ -363,7 +363,7 @@ def sql_text_rows(digest_texts: DataFrame) -> DataFrame:
         sql_type = F.when(cond, F.lit(kw)) if sql_type is None else sql_type.when(cond, F.lit(kw))
     sql_type = sql_type.otherwise(F.lit("ETC"))
     return src.select(
-        "target_id", default_schema(trim_blank("schema_name")).alias("schema_name"),
+        "target_id", trim_blank(default_schema("schema_name")).alias("schema_name"),
         trim_blank("digest").alias("digest"), text.alias("digest_text"),
         sha256_text("digest_text").alias("digest_text_hash"), sql_type.alias("sql_type"),
         "first_seen", "last_seen", "collect_time")

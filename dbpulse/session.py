@@ -46,13 +46,16 @@ def ensure_utc(spark: SparkSession) -> None:
 def checkpoint_dir(spark: SparkSession) -> str:
     """Shared folder for checkpoints and job outputs.
 
-    Read from ``spark.checkpoint.dir``; only when the cluster names none (a
-    local test session) is a fresh scratch folder created and registered.
+    Read from ``spark.checkpoint.dir``.  A local session without the setting
+    gets a fresh scratch folder; on a cluster that is an error, since every
+    executor would write its part to a disk of its own.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
         "spark.checkpoint.dir", None)
     if configured:
         return configured
+    if not spark.sparkContext.master.startswith("local") or spark.sparkContext.master.startswith("local-cluster"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="dbpulse-ckpt-", dir=os.environ.get("TMPDIR", "/tmp"))
     spark.conf.set("spark.checkpoint.dir", local)
     spark.sparkContext.setCheckpointDir(local)

@@ -14,6 +14,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,7 +28,12 @@ def append_partitioned(df: DataFrame, path: str, time_col: str = "collect_time",
                        partition_cols: tuple[str, ...] = ("target_id", "collect_date")) -> None:
     """Append rows to a Parquet table partitioned by target and collect date."""
     out = df.withColumn("collect_date", F.to_date(F.col(time_col))) if "collect_date" in partition_cols else df
-    out.write.mode("append").partitionBy(*partition_cols).parquet(path)
+    grouped_for_write(out, partition_cols).write.mode("append").partitionBy(*partition_cols).parquet(path)
+
+
+def grouped_for_write(df: DataFrame, partition_cols: Sequence[str]) -> DataFrame:
+    """Rows of one output partition together, so each gets few files; large partitions stay spread over tasks."""
+    return df.hint("rebalance", *[F.col(c) for c in partition_cols])
 
 
 def _shortest_repr(values: pd.Series) -> pd.Series:
@@ -78,13 +84,13 @@ def write_copy_text(df: DataFrame, path: str) -> None:
 
 
 class KeyedTable:
-    """A keyed table stored as committed versions ``<path>/v=<n>`` (Parquet).
+    """A keyed table stored as committed versions ``<path>/v=<n>.<writer>.<batch>`` (Parquet).
 
     A version is committed once its ``_SUCCESS`` marker exists; the current
     table is the highest committed version.  ``apply`` writes the merged
-    result of one batch as the next version, named after the batch id, so a
-    batch that already has a committed version is skipped (idempotent
-    re-runs).
+    result of one batch as the next version.  The name keeps who wrote which
+    batch: a repeat of that batch is skipped, while a new writer (a stream with
+    a new checkpoint) starts counting its batches from 0 and loses none.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
@@ -98,7 +104,8 @@ class KeyedTable:
         p = jvm.org.apache.hadoop.fs.Path(self.path)
         return p.getFileSystem(conf), p, jvm
 
-    def committed_versions(self) -> list[int]:
+    def committed_versions(self) -> list[str]:
+        """Names of the committed versions, oldest first."""
         fs, base, jvm = self._fs()
         if not fs.exists(base):
             return []
@@ -106,23 +113,22 @@ class KeyedTable:
         for status in fs.listStatus(base):
             name = status.getPath().getName()
             if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                out.append(int(name[2:]))
+                out.append(name)
         return sorted(out)
 
     def current(self) -> DataFrame:
         versions = self.committed_versions()
         if not versions:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{self.path}/v={versions[-1]:012d}")
+        return self.spark.read.schema(self.schema).parquet(f"{self.path}/{versions[-1]}")
 
-    def apply(self, batch_id: int, merge) -> bool:
-        """Write ``merge(current)`` as version ``batch_id`` unless already committed."""
+    def apply(self, batch_id: int, merge, writer: str = "0") -> bool:
+        """Write ``merge(current)`` as the next version unless ``writer`` already committed this batch."""
         versions = self.committed_versions()
-        if batch_id in versions:
-            return False
-        if versions and batch_id < versions[-1]:
+        if any(name.split(".", 1)[1] == f"{writer}.{batch_id}" for name in versions):
             return False
+        place = int(versions[-1][2:].split(".")[0]) + 1 if versions else 0
         merged = merge(self.current())
         merged.select(*[f.name for f in self.schema.fields]).write.mode("overwrite").parquet(
-            f"{self.path}/v={batch_id:012d}")
+            f"{self.path}/v={place:012d}.{writer}.{batch_id}")
         return True

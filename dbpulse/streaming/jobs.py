@@ -20,6 +20,7 @@ repeats rows:
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,7 +33,7 @@ from dbpulse.plans import ingest
 from dbpulse.plans.dimension import SQL_TEXT_COLUMNS, SQL_TEXT_KEYS
 from dbpulse.plans.now import WORKLOAD_COUNTERS, status_snapshots
 from dbpulse.plans.trends import workload_minute_rates
-from dbpulse.sources.sinks import KeyedTable
+from dbpulse.sources.sinks import KeyedTable, grouped_for_write
 
 DIGEST_COUNTERS = ["count_star_cum", "sum_timer_wait_ps_cum", "sum_lock_time_ps_cum", "sum_rows_examined_cum"]
 DIGEST_GAP_SEC = 120
@@ -73,6 +74,13 @@ def _read_sink(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
     return spark.createDataFrame([], schema)
 
 
+def landed_rows(spark: SparkSession, path: str) -> DataFrame:
+    """A landed table with ``target_id`` as text, whatever its folder names look like."""
+    found = spark.read.parquet(path).schema
+    schema = T.StructType([T.StructField(f.name, T.StringType() if f.name == "target_id" else f.dataType) for f in found])
+    return spark.read.schema(schema).parquet(path)
+
+
 def insert_if_absent(spark: SparkSession, rows: DataFrame, path: str, keys: list[str], time_col: str) -> None:
     """Append the rows whose key is not yet in the date-partitioned sink at ``path``."""
     rows = rows.withColumn("collect_date", F.to_date(F.col(time_col)))
@@ -81,7 +89,7 @@ def insert_if_absent(spark: SparkSession, rows: DataFrame, path: str, keys: list
     dates = rows.select("collect_date").distinct()
     present = existing.join(dates, ["collect_date"], "left_semi").select(*keys)
     new = rows.join(present, keys, "left_anti")
-    new.write.mode("append").partitionBy("target_id", "collect_date").parquet(path)
+    grouped_for_write(new, ["target_id", "collect_date"]).write.mode("append").partitionBy("target_id", "collect_date").parquet(path)
 
 
 def _run(query_df: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
@@ -106,11 +114,21 @@ def status_ingest(spark: SparkSession, source: DataFrame, sink: str, checkpoint:
 # ---- slow log ------------------------------------------------------------------
 
 def slow_log_dedup(spark: SparkSession, source: DataFrame, sink: str, checkpoint: str, **trigger):
-    """Load overlapping slow-log re-reads, keeping the first copy of each entry."""
+    """Load overlapping slow-log re-reads, keeping each entry's copy from the earliest batch time.
+
+    An earlier copy that arrives late replaces the stored one.
+    """
     keys = ["target_id", "start_time", "sql_hash"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        insert_if_absent(spark, ingest.slow_log_events(batch), sink, keys, "start_time")
+        rows = ingest.slow_log_events(batch)
+        stored = _read_sink(spark, sink, rows.withColumn("collect_date", F.to_date("start_time")).schema)
+        days = rows.select(F.to_date("start_time").alias("collect_date")).distinct()
+        held = stored.join(days, "collect_date", "left_semi").select(*keys, F.col("collect_time").alias("held_since"))
+        earlier = rows.join(held, keys).where("collect_time < held_since").select(*rows.columns)
+        if not earlier.isEmpty():
+            _overwrite_partitions(spark, sink, earlier, keys, "start_time")
+        insert_if_absent(spark, rows, sink, keys, "start_time")
 
     return _run(source, handle, checkpoint, **trigger)
 
@@ -137,7 +155,7 @@ def sql_text_upsert(spark: SparkSession, source: DataFrame, sink: str, checkpoin
             both = current.unionByName(rows.select(*current.columns))
             return pick_per_key(both, SQL_TEXT_KEYS, F.struct("batch_time", "last_seen"), newest=True)
 
-        table.apply(batch_id, merge)
+        table.apply(batch_id, merge, writer=hashlib.sha256(checkpoint.encode()).hexdigest()[:16])
 
     return _run(source, handle, checkpoint, **trigger)
 

@@ -174,13 +174,13 @@ def test_plan_key_set_unions_four_sources(spark):
                                         "executions long, parsing_schema_name string, last_active_time timestamp")
     active = spark.createDataFrame([("t1", m(600), 0, "run", 0)], "target_id string, collect_time timestamp, "
                                    "con_id int, sql_id string, child_number int")
-    keys = {r.sql_id for r in plan_key_set(stats, active, top_elapsed=3, top_gets=2, recent=1).collect()}
+    keys = {r.sql_id for r in plan_key_set(stats, active, top_elapsed=3, top_gets=2).collect()}
     assert keys == {"q00", "q01", "q02", "q29", "q28", "run", "new"}
     lines = spark.createDataFrame([("t1", m(0), 0, "run", 0, 777, 0), ("t1", m(60), 0, "run", 0, 777, 0),
                                    ("t1", m(60), 0, "sys", 0, 999, 0)],
                                   "target_id string, collect_time timestamp, con_id int, sql_id string, "
                                   "child_number int, plan_hash_value long, id int")
-    kept = [(r.sql_id, r.collect_time) for r in plan_upsert(lines, plan_key_set(stats, active, 3, 2, 1)).collect()]
+    kept = [(r.sql_id, r.collect_time) for r in plan_upsert(lines, plan_key_set(stats, active, 3, 2)).collect()]
     assert kept == [("run", dt.datetime(2026, 7, 1, 9, 1))]
 
 
