@@ -16,11 +16,11 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dbpulse.llm.packaging import ship_package
+from dbpulse.llm.words import word_hashes
 
 WORDS = re.compile(r"\w+").findall
 SHINGLE, SIMILARITY = 5, 0.8
@@ -34,17 +34,6 @@ PIECE = 1 << 15
 STEP = 1.25
 
 
-class _WordHashes(dict):
-    def __missing__(self, word: str) -> int:
-        if len(self) > 500_000:
-            self.clear()
-        self[word] = value = xxhash.xxh64_intdigest(word.encode("utf-8", "replace"), 0)
-        return value
-
-
-HASHES = _WordHashes()
-
-
 def window_prints(hashes: np.ndarray, lengths: list[int]) -> dict[int, np.ndarray]:
     """SimHash of every window of each length over a text's word hashes."""
     bits = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1)
@@ -83,7 +72,7 @@ class BenchmarkIndex:
             if not words:
                 continue
             size = max((n for n in sizes if n <= len(words)), default=len(words))
-            hashes = np.fromiter(map(HASHES.__getitem__, words), np.uint64, len(words))
+            hashes = word_hashes(words, len(words))
             prints = window_prints(hashes, [size])[size]
             for start in {0, len(words) - size}:
                 entries.setdefault(size, []).append((prints[start], start, len(self.items)))
@@ -105,7 +94,7 @@ class BenchmarkIndex:
         for start in range(0, len(words), PIECE):
             piece = words[start:start + PIECE + self.reach]
             tried = set()
-            hashes = np.fromiter(map(HASHES.__getitem__, piece), np.uint64, len(piece))
+            hashes = word_hashes(piece, len(piece))
             for size, prints in window_prints(hashes, list(self.tables)).items():
                 wanted, table, found = self.tables[size]
                 blocks = prints.view(np.uint16).reshape(-1, 4)

@@ -5,102 +5,183 @@ how rare they are in the corpus.  Two lines with a Jaccard similarity of at
 least the threshold must share a shingle among the first few of both (prefix
 filter), have similar sizes (length filter) and enough shingles left after the
 shared one (positional filter); what passes is verified on the whole sets.
-Only column expressions and joins.
+
+Shingles are hashed in numpy, batch by batch; everything between lines is a
+Spark join or aggregate.  Intermediate tables are written to the shared folder:
+Spark then knows their sizes, so only small ones are broadcast, and a lost
+executor costs no finished step.
 """
 
 from __future__ import annotations
 
-import math
+from collections.abc import Iterator
+from itertools import chain
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+import xxhash
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dbpulse.llm.spans import bound
-from dbpulse.session import checkpoint_dir
+from dbpulse.llm.packaging import ship_package
+from dbpulse.llm.words import word_hashes
+from dbpulse.session import fresh_output_dir
 
 #: Shingle counts are kept in this many places; a shingle's rarity is the level of its place's count.
 PLACES = 1 << 16
-
-
-def shingle_hashes(line: Column, words: int) -> Column:
-    """Distinct hashes of a line's word shingles, in lower case; null if it has fewer words than a shingle."""
-    return bound(F.split(F.trim(F.lower(line)), r"\s+"), lambda said: F.when(F.size(said) >= words, F.array_distinct(
-        F.transform(F.sequence(F.lit(0), F.greatest(F.size(said) - words, F.lit(0))),
-                    lambda i: F.xxhash64(*[F.get(said, i + k) for k in range(words)])))))
-
-
-def _place(token: Column) -> Column:
-    return token.bitwiseAND(F.lit(PLACES - 1)).cast("int")
-
-
-def rarity_levels(lines: DataFrame) -> bytes:
-    """For each place the binary logarithm of its shingles' count over all ``lines``; its size is fixed."""
-    counts = (lines.select(F.explode("tokens").alias("token")).groupBy(_place(F.col("token")).alias("place"))
-              .agg(F.count(F.lit(1)).alias("n")))
-    levels = bytearray(PLACES)
-    for row in counts.toLocalIterator():
-        levels[row.place] = min(255, int(4 * math.log2(row.n + 1)))
-    return bytes(levels)
+_MIX = np.uint64(0x9E3779B97F4A7C15)
+_LINE = "doc_id bigint, line int"
+
+
+def line_shingles(text: str, words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Word hashes of a text, the place where each line's words end, and line number and hash of every word shingle."""
+    lines = [line.split() for line in text.lower().split("\n")]
+    counts = np.fromiter(map(len, lines), np.int64, len(lines))
+    ends = counts.cumsum()
+    hashes = word_hashes(chain.from_iterable(lines), int(ends[-1]))
+    n = max(0, len(hashes) - words + 1)
+    of = np.repeat(np.arange(len(lines), dtype=np.int32), counts)
+    shingles = np.zeros(n, np.uint64)
+    for k in range(words if n else 0):
+        shingles = (shingles ^ shingles >> np.uint64(29)) * _MIX + hashes[k:k + n]
+    shingles = (shingles ^ shingles >> np.uint64(32)) * _MIX
+    inside = of[:n] == of[len(of) - n:]
+    return hashes, ends, of[:n][inside], shingles[inside] ^ shingles[inside] >> np.uint64(32)
+
+
+def _place(shingles: np.ndarray) -> np.ndarray:
+    return (shingles & np.uint64(PLACES - 1)).astype(np.int64)
+
+
+def rarity_levels(texts: DataFrame, words: int) -> np.ndarray:
+    """For each place the logarithm of its shingles' count over all ``texts``, 0 to 127; its size is fixed."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(PLACES, np.int64)
+        for batch in batches:
+            for text in batch.column(0):
+                total += np.bincount(_place(line_shingles(text.as_py(), words)[3]), minlength=PLACES)
+        used = np.nonzero(total)[0]
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["place", "n"])
+
+    counts = texts.select("text").mapInArrow(count, "place bigint, n bigint").groupBy("place").agg(F.sum("n").alias("n")).toPandas()
+    levels = np.zeros(PLACES, np.uint64)
+    levels[counts["place"].to_numpy(np.int64)] = np.minimum(127, 2 * np.log2(counts["n"].to_numpy(np.float64) + 1))
+    return levels
+
+
+def ordered_tokens(of: np.ndarray, shingles: np.ndarray, levels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct tokens of each line, rarest first: a token is a shingle's level in the top 7 bits and its hash below."""
+    tokens = levels[_place(shingles)] << np.uint64(56) | shingles >> np.uint64(8)
+    order = np.lexsort((tokens, of))
+    of, tokens = of[order], tokens[order]
+    fresh = np.ones(len(of), bool)
+    fresh[1:] = (of[1:] != of[:-1]) | (tokens[1:] != tokens[:-1])
+    return of[fresh], tokens[fresh].view(np.int64)
+
+
+def _lists(values: list[np.ndarray], sizes: list[np.ndarray]) -> pa.ListArray:
+    offsets = np.concatenate([[0], *sizes]).cumsum().astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, np.concatenate([np.zeros(0, np.int64), *values]))
+
+
+def line_prefixes(texts: DataFrame, levels: np.ndarray, words: int, similarity: float) -> DataFrame:
+    """One row per line with a shingle: doc_id, line, said (digest of its words), size and prefix (its rarest tokens)."""
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, lines, said, sizes, prefixes, lengths = [], [], [], [], [], []
+            for doc_id, text in zip(*batch.columns, strict=True):
+                hashes, ends, of, shingles = line_shingles(text.as_py(), words)
+                of, tokens = ordered_tokens(of, shingles, levels)
+                line, start, size = np.unique(of, return_index=True, return_counts=True)
+                length = size - np.ceil(size * similarity - 1e-9).astype(np.int64) + 1
+                ids.append(np.full(len(line), doc_id.as_py()))
+                lines.append(line)
+                said += [xxhash.xxh3_128_digest(hashes[ends[i - 1] if i else 0:ends[i]].tobytes()) for i in line.tolist()]
+                sizes.append(size.astype(np.int32))
+                prefixes.append(tokens[np.arange(len(of)) - np.repeat(start, size) < np.repeat(length, size)])
+                lengths.append(length)
+            if ids:
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.concatenate(ids), pa.int64()), pa.array(np.concatenate(lines), pa.int32()), pa.array(said, pa.binary()),
+                     pa.array(np.concatenate(sizes)), _lists(prefixes, lengths)], ["doc_id", "line", "said", "size", "prefix"])
+
+    return texts.select("doc_id", "text").mapInArrow(cut, f"{_LINE}, said binary, size int, prefix array<bigint>")
+
+
+def _line_tokens(texts: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
+    """(at, tokens) of the ``wanted`` lines (doc_id, lines)."""
+    flat = np.zeros(PLACES, np.uint64)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, lines, found, sizes = [], [], [], []
+            for doc_id, text, some in zip(*batch.columns, strict=True):
+                of, tokens = ordered_tokens(*line_shingles(text.as_py(), words)[2:], flat)
+                keep = np.isin(of, some.as_py())
+                line, size = np.unique(of[keep], return_counts=True)
+                ids.append(np.full(len(line), doc_id.as_py()))
+                lines.append(line)
+                found.append(tokens[keep])
+                sizes.append(size)
+            if ids:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(ids), pa.int64()), pa.array(np.concatenate(lines), pa.int32()),
+                                                  _lists(found, sizes)], ["doc_id", "line", "tokens"])
+
+    rows = texts.join(wanted, "doc_id").select("doc_id", "text", "lines").mapInArrow(read, f"{_LINE}, tokens array<bigint>")
+    return rows.select(F.struct("doc_id", "line").alias("at"), "tokens")
+
+
+def _stored(rows: DataFrame, name: str) -> DataFrame:
+    path = fresh_output_dir(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
+def _by_document(at: DataFrame) -> DataFrame:
+    return at.groupBy("at.doc_id").agg(F.collect_set("at.line").alias("lines"))
 
 
 def repeated_lines(docs: DataFrame, words: int = 5, similarity: float = 0.8) -> DataFrame:
-    """(doc_id, line) of every line to remove: it matches an earlier line.
+    """(doc_id, lines) of the line numbers to remove in each document: they match an earlier line.
 
     Order is by doc_id, then line number from 0.  Lines with fewer words than a
-    shingle are never removed.  Each distinct line is compared first with the
-    earliest line that shares a prefix shingle, which settles large groups of
+    shingle are never removed, nor are lines of rows without doc_id; rows with
+    the same doc_id count as one document.  Copies with the same words are
+    settled by one aggregate.  Each other line is compared first with the
+    earliest line that shares a prefix token, which settles large groups of near
     copies without pairing them all; only lines without such a match are
     compared with every earlier line that passes the filters.
     """
-    checkpoint_dir(docs.sparkSession)
-    lines = (docs.where("doc_id is not null").select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "said"))
-             .where(F.size(F.split(F.trim("said"), r"\s+")) >= words)
-             .select("doc_id", "line", F.xxhash64(F.lower(F.trim("said"))).alias("set"),
-                     shingle_hashes(F.col("said"), words).alias("tokens")))
-    levels = F.lit(rarity_levels(lines))
-    ranked = F.transform(F.sort_array(F.transform("tokens", lambda t: F.struct(
-        F.substring(levels, _place(t) + 1, F.lit(1)).alias("level"), t.alias("token")))), lambda s: s["token"])
-    size = F.size("tokens")
-    prefix = F.slice(ranked, 1, (size - F.ceil(size * similarity - 1e-9) + 1).cast("int"))
-    # One row for each distinct line, its earliest copy: a line that fills the corpus is one row from here on.
-    once = (lines.select("set", F.struct("doc_id", "line", size.alias("size"), prefix.alias("prefix")).alias("copy"))
-            .groupBy("set").agg(F.min("copy").alias("first")))
-    places = lines.select("set", "doc_id", "line")
-    repeated = places.groupBy("set").agg(F.min(F.struct("doc_id", "line")).alias("at"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    copies = places.join(repeated, "set").where("struct(doc_id, line) > at").select("doc_id", "line")
-
-    same_token = Window.partitionBy("token")
-    shared = (
-        once.select("first.doc_id", "first.line", "first.size", F.posexplode("first.prefix").alias("place", "token"))
-        .withColumn("n", F.count(F.lit(1)).over(same_token))
-        .withColumn("early", F.min(F.struct("doc_id", "line", "size", "place")).over(same_token))
-        .where("n > 1")
-        .select("token", F.struct("doc_id", "line").alias("at"), "size", "place", F.struct(
-            F.struct("early.doc_id", "early.line").alias("at"), "early.size", "early.place").alias("early"))
-        .checkpoint()
-    )
-
-    later, early = F.col("size"), F.col("early.size")
-    needed = F.ceil((later + early) * (similarity / (1 + similarity)) - 1e-9)
-    passes = ((F.least(later, early) >= F.greatest(later, early) * similarity - 1e-9)
-              & (F.least(later - F.col("place"), early - F.col("early.place")) >= needed) & (F.col("early.at") < F.col("at")))
-    tokens = shared.select("at.doc_id").distinct()
-    sought = docs.join(tokens, "doc_id", "left_semi")
-    bodies = (sought.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "said"))
-              .select(F.struct("doc_id", "line").alias("at"), shingle_hashes(F.col("said"), words).alias("tokens"))
-              .join(shared.select("at").distinct(), "at", "left_semi").checkpoint())
-
-    def verified(pairs: DataFrame) -> DataFrame:
-        both = (pairs.select("at", F.col("early.at").alias("before")).distinct()
-                .join(bodies, "at").join(bodies.select(F.col("at").alias("before"), F.col("tokens").alias("others")), "before"))
-        common = F.size(F.array_intersect("tokens", "others"))
-        return both.where(common >= similarity * (F.size("tokens") + F.size("others") - common) - 1e-9).select("at").distinct()
-
-    settled = verified(shared.where(passes)).checkpoint()
-    open_lines = shared.join(settled, "at", "left_anti").select("token", "at", "size", "place")
-    others = shared.select("token", F.struct("at", "size", "place").alias("early"))
-    rest = verified(open_lines.join(others, "token").where(passes))
-    return copies.unionByName(settled.unionByName(rest).select("at.doc_id", "at.line")).distinct()
+    ship_package(docs.sparkSession)
+    texts = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("bigint"), "text")
+    lines = _stored(line_prefixes(texts, rarity_levels(texts, words), words, similarity), "lines")
+    lines = lines.select(F.struct("doc_id", "line").alias("at"), "said", "size", "prefix")
+    copied = _stored(lines.groupBy("said").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1"), "copied-lines")
+    copies = lines.join(copied, "said").where("at > first").select("at")
+
+    once = lines.join(copied, "said", "left").where("first is null or at = first")
+    tokens = once.select("at", "size", F.posexplode("prefix").alias("place", "token"))
+    common = _stored(tokens.groupBy("token").count().where("count > 1").select("token"), "common-tokens")
+    shared = _stored(tokens.join(common, "token"), "shared-tokens")
+    early = shared.groupBy("token").agg(F.min(F.struct("at", "size", "place")).alias("early"))
+
+    size, other = F.col("size"), F.col("early.size")
+    needed = F.ceil((size + other) * (similarity / (1 + similarity)) - 1e-9)
+    passes = ((F.least(size, other) >= F.greatest(size, other) * similarity - 1e-9)
+              & (F.least(size - F.col("place"), other - F.col("early.place")) >= needed) & (F.col("early.at") < F.col("at")))
+
+    def verified(candidates: DataFrame) -> DataFrame:
+        pairs = _stored(candidates.where(passes).select("at", F.col("early.at").alias("before")).distinct(), "line-pairs")
+        wanted = _stored(_by_document(pairs.select("at").union(pairs.select("before"))), "wanted-lines")
+        bodies = _stored(_line_tokens(texts, wanted, words), "line-tokens")
+        both = pairs.join(bodies, "at").join(bodies.select(F.col("at").alias("before"), F.col("tokens").alias("others")), "before")
+        joint = F.size(F.array_intersect("tokens", "others"))
+        return both.where(joint >= similarity * (F.size("tokens") + F.size("others") - joint) - 1e-9).select("at").distinct()
+
+    settled = _stored(verified(shared.join(early, "token")), "settled-lines")
+    still_open = shared.join(settled, "at", "left_anti")
+    rest = verified(still_open.join(shared.select("token", F.struct("at", "size", "place").alias("early")), "token"))
+    return _by_document(copies.union(settled).union(rest))
 
 
 def remove_repeated_lines(docs: DataFrame, words: int = 5, similarity: float = 0.8) -> DataFrame:
@@ -109,11 +190,11 @@ def remove_repeated_lines(docs: DataFrame, words: int = 5, similarity: float = 0
     Adds nothing.  A document whose every line repeats earlier ones goes;
     documents without repeated lines stay as they are, null and empty ones too.
     """
-    gone = repeated_lines(docs, words, similarity).groupBy("doc_id").agg(F.collect_set("line").alias("_gone"))
-    joined = docs.join(gone, "doc_id", "left")
-    kept = F.filter(F.split("text", "\n"), lambda said, i: ~F.array_contains("_gone", i))
-    text = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
-    out = joined.withColumn("text", text).where(F.col("_gone").isNull() | (F.trim("text") != ""))
-    if "n_chars" in docs.columns:
-        out = out.withColumn("n_chars", F.when(F.col("_gone").isNull(), F.col("n_chars")).otherwise(F.length("text")))
-    return out.select(*docs.columns)
+    gone = _stored(repeated_lines(docs, words, similarity), "repeated-lines").withColumnRenamed("doc_id", "id")
+    joined = docs.select(F.struct("*").alias("doc")).join(gone, F.col("doc.doc_id") == F.col("id"), "left")
+    kept = F.array_join(F.filter(F.split("doc.text", "\n"), lambda said, i: ~F.array_contains("lines", i)), "\n")
+    joined = joined.withColumn("kept", F.when(F.col("id").isNotNull(), kept)).where("kept is null or trim(kept) != ''")
+    changed = {"text": F.col("kept"), "n_chars": F.length("kept")}
+    return joined.select(*(
+        F.when(F.col("kept").isNotNull(), changed[f.name].cast(f.dataType)).otherwise(F.col("doc")[f.name]).alias(f.name)
+        if f.name in changed else F.col("doc")[f.name].alias(f.name) for f in docs.schema))
