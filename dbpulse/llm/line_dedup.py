@@ -15,7 +15,6 @@ executor costs no finished step.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dbpulse.llm.packaging import ship_package
-from dbpulse.llm.words import word_hashes
+from dbpulse.llm.words import words_by_line
 from dbpulse.session import fresh_output_dir
 
 #: Shingle counts are kept in this many places; a shingle's rarity is the level of its place's count.
@@ -34,19 +33,15 @@ _LINE = "doc_id bigint, line int"
 
 
 def line_shingles(text: str, words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Word hashes of a text, the place where each line's words end, and line number and hash of every word shingle."""
-    lines = [line.split() for line in text.lower().split("\n")]
-    counts = np.fromiter(map(len, lines), np.int64, len(lines))
-    ends = counts.cumsum()
-    hashes = word_hashes(chain.from_iterable(lines), int(ends[-1]))
+    """Line number and hash of every word of a text, and of every word shingle."""
+    lines, hashes = words_by_line(text)
     n = max(0, len(hashes) - words + 1)
-    of = np.repeat(np.arange(len(lines), dtype=np.int32), counts)
     shingles = np.zeros(n, np.uint64)
     for k in range(words if n else 0):
         shingles = (shingles ^ shingles >> np.uint64(29)) * _MIX + hashes[k:k + n]
     shingles = (shingles ^ shingles >> np.uint64(32)) * _MIX
-    inside = of[:n] == of[len(of) - n:]
-    return hashes, ends, of[:n][inside], shingles[inside] ^ shingles[inside] >> np.uint64(32)
+    inside = lines[:n] == lines[len(lines) - n:]
+    return lines, hashes, lines[:n][inside], shingles[inside] ^ shingles[inside] >> np.uint64(32)
 
 
 def _place(shingles: np.ndarray) -> np.ndarray:
@@ -58,8 +53,8 @@ def rarity_levels(texts: DataFrame, words: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(PLACES, np.int64)
         for batch in batches:
-            for text in batch.column(0):
-                total += np.bincount(_place(line_shingles(text.as_py(), words)[3]), minlength=PLACES)
+            found = [_place(line_shingles(text.as_py(), words)[3]) for text in batch.column(0)]
+            total += np.bincount(np.concatenate([np.zeros(0, np.int64), *found]), minlength=PLACES)
         used = np.nonzero(total)[0]
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["place", "n"])
 
@@ -90,13 +85,14 @@ def line_prefixes(texts: DataFrame, levels: np.ndarray, words: int, similarity:
         for batch in batches:
             ids, lines, said, sizes, prefixes, lengths = [], [], [], [], [], []
             for doc_id, text in zip(*batch.columns, strict=True):
-                hashes, ends, of, shingles = line_shingles(text.as_py(), words)
+                places, hashes, of, shingles = line_shingles(text.as_py(), words)
                 of, tokens = ordered_tokens(of, shingles, levels)
                 line, start, size = np.unique(of, return_index=True, return_counts=True)
                 length = size - np.ceil(size * similarity - 1e-9).astype(np.int64) + 1
                 ids.append(np.full(len(line), doc_id.as_py()))
                 lines.append(line)
-                said += [xxhash.xxh3_128_digest(hashes[ends[i - 1] if i else 0:ends[i]].tobytes()) for i in line.tolist()]
+                borders = zip(np.searchsorted(places, line).tolist(), np.searchsorted(places, line, side="right").tolist(), strict=True)
+                said += [xxhash.xxh3_128_digest(hashes[a:b].data) for a, b in borders]
                 sizes.append(size.astype(np.int32))
                 prefixes.append(tokens[np.arange(len(of)) - np.repeat(start, size) < np.repeat(length, size)])
                 lengths.append(length)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterable
 
 import numpy as np
@@ -22,3 +23,33 @@ _HASHES = _WordHashes()
 def word_hashes(words: Iterable[str], count: int) -> np.ndarray:
     """The hash of each of ``count`` words; frequent words are remembered."""
     return np.fromiter(map(_HASHES.__getitem__, words), np.uint64, count)
+
+
+_RANDOM = np.random.default_rng(11)
+_BYTE_VALUES = _RANDOM.integers(0, 1 << 64, 256, dtype=np.uint64)
+_BASE = int(_RANDOM.integers(1 << 62)) * 2 + 1
+_IS_BLANK = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
+_MIX = np.uint64(0x9E3779B97F4A7C15)
+
+
+@functools.lru_cache(maxsize=2)
+def _powers(count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the base and of its inverse, modulo 2^64."""
+    return tuple(np.full(count, n, np.uint64).cumprod(dtype=np.uint64) for n in (_BASE, pow(_BASE, -1, 1 << 64)))
+
+
+def words_by_line(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """Line number and hash of every word of the lower-case text; words are runs of anything but ASCII blanks.
+
+    A word's hash is a polynomial in its bytes, taken from running sums over
+    the whole text, so no word becomes a Python object.
+    """
+    data = np.frombuffer(f"\n{text.lower()}\n".encode("utf-8", "replace"), np.uint8)
+    powers, inverse = _powers(1 << max(16, len(data).bit_length()))
+    blank = _IS_BLANK[data]
+    edges = np.flatnonzero(blank[1:] != blank[:-1])
+    before, last = edges[::2], edges[1::2]
+    sums = (_BYTE_VALUES[data] * powers[:len(data)]).cumsum(dtype=np.uint64)
+    hashes = (sums[last] - sums[before]) * inverse[before]
+    lines = np.searchsorted(np.flatnonzero(data == 10), before, side="right") - 1
+    return lines.astype(np.int32), (hashes ^ hashes >> np.uint64(32)) * _MIX
