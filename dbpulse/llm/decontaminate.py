@@ -13,6 +13,7 @@ import functools
 import itertools
 import re
 from collections import Counter
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dbpulse.llm.packaging import ship_package
-from dbpulse.llm.words import word_hashes
+from dbpulse.llm.words import word_places
 
 WORDS = re.compile(r"\w+").findall
 SHINGLE, SIMILARITY = 5, 0.8
@@ -28,19 +29,24 @@ SHINGLE, SIMILARITY = 5, 0.8
 RADIUS = 7
 #: Benchmark items handled in one pass over the documents; larger benchmarks take several passes.
 BLOCK = 10_000
-#: Words of a document whose windows are held at a time.
-PIECE = 1 << 15
+#: Words whose windows are held at a time, and characters of short texts that are searched together.
+PIECE, TOGETHER = 1 << 13, 1 << 16
 #: Window lengths grow by this factor, so few lengths serve all items.
 STEP = 1.25
 
 
-def window_prints(hashes: np.ndarray, lengths: list[int]) -> dict[int, np.ndarray]:
-    """SimHash of every window of each length over a text's word hashes."""
-    bits = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1)
-    sums = np.zeros((len(hashes) + 1, 64), np.uint16)  # differences stay right when the sums overflow
-    np.cumsum(bits, axis=0, dtype=np.uint16, out=sums[1:])
-    return {n: np.packbits(sums[n:] - sums[:-n] > n // 2, axis=1).view(np.uint64).ravel()
-            for n in lengths if n <= len(hashes)}
+def window_prints(hashes: np.ndarray, lengths: list[int]) -> Iterator[tuple[int, np.ndarray]]:
+    """Each length with the SimHash of every window of so many words.
+
+    Bits are counted in running sums of eight or four counters a 64-bit number;
+    what overflows from one counter into the next cancels out in a difference.
+    """
+    lane = np.uint8 if max(lengths, default=0) < 256 else np.uint16
+    bits = np.unpackbits(hashes.view(np.uint8)).astype(lane, copy=False).view(np.uint64).reshape(len(hashes), -1)
+    sums = np.concatenate([np.zeros_like(bits, shape=(1, bits.shape[1])), bits.cumsum(axis=0, dtype=np.uint64)])
+    for n in lengths:
+        if n <= len(hashes):
+            yield n, np.packbits((sums[n:] - sums[:-n]).view(lane).ravel() > n // 2).view(np.uint64)
 
 
 def _shingles(words: list[str]) -> Counter:
@@ -72,8 +78,7 @@ class BenchmarkIndex:
             if not words:
                 continue
             size = max((n for n in sizes if n <= len(words)), default=len(words))
-            hashes = word_hashes(words, len(words))
-            prints = window_prints(hashes, [size])[size]
+            _, prints = next(window_prints(word_places(text.lower())[2], [size]))
             for start in {0, len(words) - size}:
                 entries.setdefault(size, []).append((prints[start], start, len(self.items)))
             self.items.append((item_id, len(words), _shingles(words)))
@@ -85,33 +90,57 @@ class BenchmarkIndex:
             for block, values in enumerate(prints.view(np.uint16).reshape(-1, 4).T):
                 table[block][(values[:, None] ^ near).ravel()] = True
             self.tables[size] = prints, table, found
-        self.reach = max((n for _, n, _ in self.items), default=0)
-
-    def find(self, text: str) -> dict[int, tuple[float, int]]:
-        """item_id -> (similarity, first word) of the best place of each item in a text."""
-        words = WORDS(text.lower())
-        best: dict[int, tuple[float, int]] = {}
-        for start in range(0, len(words), PIECE):
-            piece = words[start:start + PIECE + self.reach]
-            tried = set()
-            hashes = word_hashes(piece, len(piece))
-            for size, prints in window_prints(hashes, list(self.tables)).items():
+        self.longest = max(self.tables, default=1)
+
+    def near_windows(self, hashes: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> set[tuple[int, int]]:
+        """(word, item) where an item should start by a window within the radius; ``begins`` and ``ends`` are those of each word's text."""
+        near = set()
+        for start in range(0, len(hashes), PIECE):
+            for size, prints in window_prints(hashes[start:start + PIECE + self.longest - 1], list(self.tables)):
                 wanted, table, found = self.tables[size]
                 blocks = prints.view(np.uint16).reshape(-1, 4)
-                places = np.nonzero(table[0][blocks[:, 0]] | table[1][blocks[:, 1]] | table[2][blocks[:, 2]]
-                                    | table[3][blocks[:, 3]])[0]
-                for some in np.array_split(places, len(places) * len(wanted) // (1 << 22) + 1):
-                    for at, which in zip(*np.nonzero(np.bitwise_count(prints[some][:, None] ^ wanted) <= RADIUS), strict=True):
-                        _, shift, item = found[which]
-                        tried.add((max(0, int(some[at]) - shift), item))
-            for first, item in tried:
-                item_id, length, shingles = self.items[item]
-                likeness = weighted_similarity(shingles, _shingles(piece[first:first + length]))
-                if likeness >= SIMILARITY and likeness > best.get(item_id, (0.0, 0))[0]:
-                    best[item_id] = likeness, start + first
+                places = np.flatnonzero(table[0].take(blocks[:, 0]) | table[1].take(blocks[:, 1])
+                                        | table[2].take(blocks[:, 2]) | table[3].take(blocks[:, 3]))
+                places = places[start + places + size <= ends[start + places]]
+                step = 1 + (1 << 14) // len(wanted)
+                for some in (places[i:i + step] for i in range(0, len(places), step)):
+                    at, which = np.divmod(np.flatnonzero(np.bitwise_count(prints[some][:, None] ^ wanted) <= RADIUS), len(wanted))
+                    for place, which_found in zip((start + some[at]).tolist(), which.tolist(), strict=True):
+                        _, shift, item = found[which_found]
+                        near.add((max(place - shift, int(begins[place])), item))
+        return near
+
+    def find(self, texts: list[str]) -> list[dict[int, tuple[float, int]]]:
+        """For each text item_id -> (similarity, first word) of the best place of each item; texts are searched as one."""
+        best: list[dict[int, tuple[float, int]]] = [{} for _ in texts]
+        lowered = [text.lower() for text in texts]
+        joined = "\n".join(lowered)
+        starts, ends, hashes = word_places(joined)
+        borders = np.searchsorted(starts, np.cumsum([0] + [len(text) + 1 for text in lowered]))
+        owners = np.repeat(np.arange(len(texts)), np.diff(borders))
+        for first, item in sorted(self.near_windows(hashes, borders[owners], borders[owners + 1])):
+            item_id, length, shingles = self.items[item]
+            owner = owners[first]
+            last = min(first + length, borders[owner + 1]) - 1
+            likeness = weighted_similarity(shingles, _shingles(WORDS(joined[starts[first]:ends[last]])))
+            if likeness >= SIMILARITY and likeness > best[owner].get(item_id, (0.0, 0))[0]:
+                best[owner][item_id] = likeness, int(first - borders[owner])
         return best
 
 
+def _together(texts: pa.Array) -> Iterator[list[str]]:
+    """The texts in groups of about ``TOGETHER`` characters; null counts as empty."""
+    group, size = [], 0
+    for text in texts:
+        group.append(text.as_py() or "")
+        size += len(group[-1])
+        if size >= TOGETHER:
+            yield group
+            group, size = [], 0
+    if group:
+        yield group
+
+
 @functools.lru_cache(maxsize=2)
 def _index(items: tuple) -> BenchmarkIndex:
     return BenchmarkIndex(list(items))
@@ -123,8 +152,8 @@ def _leaks(docs: DataFrame, items: tuple) -> Column:
 
     def search(texts: pa.Array) -> pa.Array:
         index = _index(shared.value)
-        return pa.array([[{"item_id": i, "similarity": s, "first_word": w} for i, (s, w) in sorted(index.find(t.as_py() or "").items())]
-                         for t in texts], kind)
+        found = (leaks for together in _together(texts) for leaks in index.find(together))
+        return pa.array([[{"item_id": i, "similarity": s, "first_word": w} for i, (s, w) in sorted(leaks.items())] for leaks in found], kind)
 
     return F.arrow_udf(search, "array<struct<item_id:bigint,similarity:double,first_word:bigint>>")(F.col("text"))
 

@@ -3,27 +3,8 @@
 from __future__ import annotations
 
 import functools
-from collections.abc import Iterable
 
 import numpy as np
-import xxhash
-
-
-class _WordHashes(dict):
-    def __missing__(self, word: str) -> int:
-        if len(self) > 500_000:
-            self.clear()
-        self[word] = value = xxhash.xxh64_intdigest(word.encode("utf-8", "replace"), 0)
-        return value
-
-
-_HASHES = _WordHashes()
-
-
-def word_hashes(words: Iterable[str], count: int) -> np.ndarray:
-    """The hash of each of ``count`` words; frequent words are remembered."""
-    return np.fromiter(map(_HASHES.__getitem__, words), np.uint64, count)
-
 
 _RANDOM = np.random.default_rng(11)
 _BYTE_VALUES = _RANDOM.integers(0, 1 << 64, 256, dtype=np.uint64)
@@ -38,18 +19,37 @@ def _powers(count: int) -> tuple[np.ndarray, np.ndarray]:
     return tuple(np.full(count, n, np.uint64).cumprod(dtype=np.uint64) for n in (_BASE, pow(_BASE, -1, 1 << 64)))
 
 
-def words_by_line(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """Line number and hash of every word of the lower-case text; words are runs of anything but ASCII blanks.
+def _run_hashes(between: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Place before, last place and hash of every run of characters that are not ``between`` words.
 
-    A word's hash is a polynomial in its bytes, taken from running sums over
-    the whole text, so no word becomes a Python object.
+    The first and the last character must be between words.  A run's hash is a
+    polynomial in its characters' values, taken from running sums over the
+    whole text, so no word becomes a Python object.
     """
-    data = np.frombuffer(f"\n{text.lower()}\n".encode("utf-8", "replace"), np.uint8)
-    powers, inverse = _powers(1 << max(16, len(data).bit_length()))
-    blank = _IS_BLANK[data]
-    edges = np.flatnonzero(blank[1:] != blank[:-1])
+    powers, inverse = _powers(1 << max(16, len(values).bit_length()))
+    edges = np.flatnonzero(between[1:] != between[:-1])
     before, last = edges[::2], edges[1::2]
-    sums = (_BYTE_VALUES[data] * powers[:len(data)]).cumsum(dtype=np.uint64)
+    sums = (values * powers[:len(values)]).cumsum(dtype=np.uint64)
     hashes = (sums[last] - sums[before]) * inverse[before]
+    return before, last, (hashes ^ hashes >> np.uint64(32)) * _MIX
+
+
+def words_by_line(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """Line number and hash of every word of the lower-case text; words are runs of anything but ASCII blanks."""
+    data = np.frombuffer(f"\n{text.lower()}\n".encode("utf-8", "replace"), np.uint8)
+    before, _, hashes = _run_hashes(_IS_BLANK[data], _BYTE_VALUES[data])
     lines = np.searchsorted(np.flatnonzero(data == 10), before, side="right") - 1
-    return lines.astype(np.int32), (hashes ^ hashes >> np.uint64(32)) * _MIX
+    return lines.astype(np.int32), hashes
+
+
+@functools.cache
+def _between_words() -> np.ndarray:
+    """For each code point whether it is no letter, digit or underscore."""
+    return np.array([not (chr(c).isalnum() or c == ord("_")) for c in range(0x110000)])
+
+
+def word_places(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and hash of every word of a text; words are what ``\\w+`` finds."""
+    codes = np.frombuffer(f"\n{text}\n".encode("utf-32-le", "surrogatepass"), np.uint32)
+    before, last, hashes = _run_hashes(_between_words().take(codes), (codes + np.uint64(1)) * _MIX)
+    return before, last, hashes
