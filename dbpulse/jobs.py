@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DateType, StructField, StructType
 
 from dbpulse.operators.snapshots import global_max, latest_snapshot
-from dbpulse.plans import dimension, health, history, ingest, now, trends
+from dbpulse.plans import dimension, health, history, ingest, now, reports, trends
 from dbpulse.session import checkpoint_dir, fresh_output_dir
 from dbpulse.sources.sinks import KeyedTable, append_partitioned, write_copy_text
 from dbpulse.sources.tables import Tables
@@ -423,3 +423,45 @@ _DIGEST_DELTA_COLUMNS = ["target_id", "schema_name", "digest", "collect_time", "
 # Every public function of this module is a job.
 __all__ = sorted(name for name, obj in list(globals().items())
                  if inspect.isfunction(obj) and obj.__module__ == __name__ and not name.startswith("_"))
+
+
+# ---- reports ----------------------------------------------------------------
+
+def digest_latency_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Statements that got slower in the last hour than in the day before."""
+    return reports.digest_latency_regression(_t(spark, data_dir).digest_history)
+
+
+def fleet_setting_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Servers whose setting differs from most of the fleet."""
+    return reports.fleet_setting_outliers(_t(spark, data_dir).setting_snapshots)
+
+
+def capacity_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days until connections and buffer-pool pages run out."""
+    return reports.capacity_forecast(_t(spark, data_dir).instance_history)
+
+
+def lock_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tables by the lock waiting they cost."""
+    return reports.lock_hotspots(_t(spark, data_dir).lock_waits)
+
+
+def lock_chain_depth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Everyone who waits for each root blocker."""
+    return reports.lock_chain_depth(_t(spark, data_dir).lock_waits)
+
+
+def unused_indexes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Indexes that are written but never read."""
+    return reports.unused_indexes(_t(spark, data_dir).object_wait_stats)
+
+
+def slow_statement_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Slow statements by total time, literals masked."""
+    return reports.slow_statement_report(_t(spark, data_dir).slow_log)
+
+
+def workload_redo_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Workload and redo counters of every status snapshot."""
+    return reports.workload_redo_history(_t(spark, data_dir).status_counters)
