@@ -82,10 +82,14 @@ def fit_languages(labelled: DataFrame, rows_per_language: int = 500, centroids:
     farthest training text in a hundred are rejected later.
     """
     ship_package(labelled.sparkSession)
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    usable = labelled.where("lang is not null").where(F.col("text").rlike(r"\p{L}"))
-    ids = (usable.select("doc_id", "lang").withColumn("n", F.row_number().over(order))
-           .where(F.col("n") <= rows_per_language).select("doc_id"))
+    place = F.xxhash64("doc_id")  # random but fixed order of the documents
+    order = Window.partitionBy("lang").orderBy(place, "doc_id")
+    named = labelled.where("lang is not null")
+    usable = named.where(F.col("text").rlike(r"\p{L}"))
+    # The first places hold a little more than the sample, so a frequent language isn't sorted as a whole.
+    share = named.groupBy("lang").agg((1.5 * rows_per_language / F.count(F.lit(1))).alias("share"))
+    ids = (usable.select("doc_id", "lang").join(share, "lang").where(place / 2.0 ** 64 + 0.5 <= F.col("share"))
+           .withColumn("n", F.row_number().over(order)).where(F.col("n") <= rows_per_language).select("doc_id"))
     sample = usable.join(ids, "doc_id", "left_semi").select("lang", _counts(F.col("text")).alias("counts")).toPandas()
     sample = sample.sort_values("lang", kind="stable")
     if sample.empty:
