@@ -87,10 +87,11 @@ def fit_languages(labelled: DataFrame, rows_per_language: int = 500, centroids:
     named = labelled.where("lang is not null")
     usable = named.where(F.col("text").rlike(r"\p{L}"))
     # The first places hold a little more than the sample, so a frequent language isn't sorted as a whole.
+    # Broadcast are one number a language and the sample's ids, both smaller than the model made from them.
     share = named.groupBy("lang").agg((1.5 * rows_per_language / F.count(F.lit(1))).alias("share"))
-    ids = (usable.select("doc_id", "lang").join(share, "lang").where(place / 2.0 ** 64 + 0.5 <= F.col("share"))
+    ids = (usable.select("doc_id", "lang").join(F.broadcast(share), "lang").where(place / 2.0 ** 64 + 0.5 <= F.col("share"))
            .withColumn("n", F.row_number().over(order)).where(F.col("n") <= rows_per_language).select("doc_id"))
-    sample = usable.join(ids, "doc_id", "left_semi").select("lang", _counts(F.col("text")).alias("counts")).toPandas()
+    sample = usable.join(F.broadcast(ids), "doc_id", "left_semi").select("lang", _counts(F.col("text")).alias("counts")).toPandas()
     sample = sample.sort_values("lang", kind="stable")
     if sample.empty:
         return LanguageModel([UNKNOWN], np.zeros((1, PLACES)), np.ones(PLACES), float("inf"))
