@@ -175,7 +175,7 @@ class Tokenizer:
 
         def decode(arrays: pa.Array) -> pa.Array:
             codec = _codec(shared.value)
-            return pa.array([None if ids is None else codec.decode(ids) for ids in arrays.to_pylist()], pa.string())
+            return pa.array([codec.decode(ids.values.to_numpy().tolist()) if ids.is_valid else None for ids in arrays], pa.string())
 
         self._encode = F.arrow_udf(encode, ArrayType(IntegerType()))
         self._decode = F.arrow_udf(decode, StringType())
