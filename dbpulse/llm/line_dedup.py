@@ -33,7 +33,10 @@ _LINE = "doc_id bigint, line int"
 
 
 def line_shingles(text: str, words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Line number and hash of every word of a text, and of every word shingle."""
+    """Line number and hash of every word of a text, and of every word shingle.
+
+    A line with fewer words than a shingle has one, made from all its words.
+    """
     lines, hashes = words_by_line(text)
     n = max(0, len(hashes) - words + 1)
     shingles = np.zeros(n, np.uint64)
@@ -41,7 +44,16 @@ def line_shingles(text: str, words: int) -> tuple[np.ndarray, np.ndarray, np.nda
         shingles = (shingles ^ shingles >> np.uint64(29)) * _MIX + hashes[k:k + n]
     shingles = (shingles ^ shingles >> np.uint64(32)) * _MIX
     inside = lines[:n] == lines[len(lines) - n:]
-    return lines, hashes, lines[:n][inside], shingles[inside] ^ shingles[inside] >> np.uint64(32)
+    starts = np.flatnonzero(np.diff(lines, prepend=-1))
+    sizes = np.diff(starts, append=len(lines))
+    starts, sizes = starts[sizes < words], sizes[sizes < words]
+    whole = sizes.astype(np.uint64)
+    for k in range(words - 1 if len(starts) else 0):
+        more = sizes > k
+        whole[more] = (whole[more] ^ whole[more] >> np.uint64(29)) * _MIX + hashes[starts[more] + k]
+    whole = (whole ^ whole >> np.uint64(32)) * _MIX
+    found = np.concatenate([shingles[inside], whole])
+    return lines, hashes, np.concatenate([lines[:n][inside], lines[starts]]), found ^ found >> np.uint64(32)
 
 
 def _place(shingles: np.ndarray) -> np.ndarray:
@@ -80,7 +92,7 @@ def _lists(values: list[np.ndarray], sizes: list[np.ndarray]) -> pa.ListArray:
 
 
 def line_prefixes(texts: DataFrame, levels: np.ndarray, words: int, similarity: float) -> DataFrame:
-    """One row per line with a shingle: doc_id, line, said (digest of its words), size and prefix (its rarest tokens)."""
+    """One row per line with a word: doc_id, line, said (digest of its words), size and prefix (its rarest tokens)."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, lines, said, sizes, prefixes, lengths = [], [], [], [], [], []
@@ -141,8 +153,9 @@ def repeated_lines(docs: DataFrame, words: int = 5, similarity: float = 0.8) ->
     """(doc_id, lines) of the line numbers to remove in each document: they match an earlier line.
 
     Order is by doc_id, then line number from 0.  Lines with fewer words than a
-    shingle are never removed, nor are lines of rows without doc_id; rows with
-    the same doc_id count as one document.  Copies with the same words are
+    shingle match only lines of the same words.  Lines without a word are never
+    removed, nor are lines of rows without doc_id; rows with the same doc_id
+    count as one document.  Copies with the same words are
     settled by one aggregate.  Each other line is compared first with the
     earliest line that shares a prefix token, which settles large groups of near
     copies without pairing them all; only lines without such a match are
@@ -189,7 +202,7 @@ def remove_repeated_lines(docs: DataFrame, words: int = 5, similarity: float = 0
     gone = _stored(repeated_lines(docs, words, similarity), "repeated-lines").withColumnRenamed("doc_id", "id")
     joined = docs.select(F.struct("*").alias("doc")).join(gone, F.col("doc.doc_id") == F.col("id"), "left")
     kept = F.array_join(F.filter(F.split("doc.text", "\n"), lambda said, i: ~F.array_contains("lines", i)), "\n")
-    joined = joined.withColumn("kept", F.when(F.col("id").isNotNull(), kept)).where("kept is null or trim(kept) != ''")
+    joined = joined.withColumn("kept", F.when(F.col("id").isNotNull(), kept)).where(F.col("kept").isNull() | F.col("kept").rlike(r"\S"))
     changed = {"text": F.col("kept"), "n_chars": F.length("kept")}
     return joined.select(*(
         F.when(F.col("kept").isNotNull(), changed[f.name].cast(f.dataType)).otherwise(F.col("doc")[f.name]).alias(f.name)
