@@ -1,16 +1,17 @@
 """Find benchmark passages in documents.
 
-Every window of a document that is as long as a benchmark item gets a SimHash
-of its words.  Fingerprints are looked up by blocks: if two differ in at most
-the radius, some block of both differs in no more than its share, so a table of
-near block values misses none.  Candidates are verified by the weighted
-similarity of their word shingles.
+A document holds an item if one of its windows, as long as the item, has a
+weighted similarity of word shingles of at least the threshold.  Such a window
+lacks few of the item's shingles, so it has one of any choice of one more than
+those: only documents with a chosen shingle are looked at, and none is missed.
+There all windows are compared at once.
 """
 
 from __future__ import annotations
 
 import functools
 import itertools
+import math
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -21,32 +22,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dbpulse.llm.packaging import ship_package
-from dbpulse.llm.words import word_places
+from dbpulse.llm.words import shingle_hashes, word_places
 
 WORDS = re.compile(r"\w+").findall
 SHINGLE, SIMILARITY = 5, 0.8
-#: Bits in which a window may differ from an item's.
-RADIUS = 7
 #: Benchmark items handled in one pass over the documents; larger benchmarks take several passes.
 BLOCK = 10_000
-#: Words whose windows are held at a time, and characters of short texts that are searched together.
-PIECE, TOGETHER = 1 << 13, 1 << 16
-#: Window lengths grow by this factor, so few lengths serve all items.
-STEP = 1.25
-
-
-def window_prints(hashes: np.ndarray, lengths: list[int]) -> Iterator[tuple[int, np.ndarray]]:
-    """Each length with the SimHash of every window of so many words.
-
-    Bits are counted in running sums of eight or four counters a 64-bit number;
-    what overflows from one counter into the next cancels out in a difference.
-    """
-    lane = np.uint8 if max(lengths, default=0) < 256 else np.uint16
-    bits = np.unpackbits(hashes.view(np.uint8)).astype(lane, copy=False).view(np.uint64).reshape(len(hashes), -1)
-    sums = np.concatenate([np.zeros_like(bits, shape=(1, bits.shape[1])), bits.cumsum(axis=0, dtype=np.uint64)])
-    for n in lengths:
-        if n <= len(hashes):
-            yield n, np.packbits((sums[n:] - sums[:-n]).view(lane).ravel() > n // 2).view(np.uint64)
+#: Characters of short texts that are searched together.
+TOGETHER = 1 << 16
 
 
 def _shingles(words: list[str]) -> Counter:
@@ -61,54 +44,59 @@ def weighted_similarity(a: Counter, b: Counter) -> float:
     return common / max(1, a.total() + b.total() - common)
 
 
-class BenchmarkIndex:
-    """Blocked fingerprints of benchmark items (item_id, text).
+def window_overlaps(shingles: np.ndarray, wanted: np.ndarray, counts: np.ndarray, length: int) -> np.ndarray:
+    """For each start the common weight of the next ``length`` shingles and an item's, given sorted with their counts.
 
-    Window lengths are rounded down to a step; an item is entered with its
-    first and its last window, which together cover it.
+    A shingle counts in the windows that reach it, unless they hold it as often
+    as the item does before that place.
     """
+    which = np.minimum(np.searchsorted(wanted, shingles), len(wanted) - 1)
+    at = np.flatnonzero(wanted[which] == shingles)
+    at = at[np.argsort(which[at], kind="stable")]
+    which = which[at]
+    earlier = np.arange(len(at)) - counts[which]
+    full = (earlier >= 0) & (which[earlier] == which)
+    since = np.maximum(np.where(full, at[earlier] + 1, 0), at - length + 1)
+    n = len(shingles) + 1
+    return (np.bincount(np.maximum(since, 0), minlength=n) - np.bincount(at + 1, minlength=n)).cumsum()[:-1]
+
+
+class BenchmarkIndex:
+    """Chosen shingles of benchmark items (item_id, text), those that the fewest items share."""
 
     def __init__(self, items: list[tuple[int, str]]):
-        sizes = [SHINGLE]
-        while sizes[-1] < 20_000:
-            sizes.append(max(sizes[-1] + 1, int(sizes[-1] * STEP)))
-        self.items, entries = [], {}
+        self.items, by_size = [], {}
         for item_id, text in items:
-            words = WORDS((text or "").lower())
-            if not words:
-                continue
-            size = max((n for n in sizes if n <= len(words)), default=len(words))
-            _, prints = next(window_prints(word_places(text.lower())[2], [size]))
-            for start in {0, len(words) - size}:
-                entries.setdefault(size, []).append((prints[start], start, len(self.items)))
-            self.items.append((item_id, len(words), _shingles(words)))
-        near = np.array([0] + [1 << i for i in range(16)], np.uint16)  # RADIUS // 4 is one bit a block
+            hashes = word_places((text or "").lower())[2]
+            if len(hashes):
+                size = min(SHINGLE, len(hashes))
+                shingles = shingle_hashes(hashes, size)
+                by_size.setdefault(size, []).append((len(self.items), shingles))
+                self.items.append((item_id, len(hashes), _shingles(WORDS(text.lower())), *np.unique(shingles, return_counts=True)))
+        #: For each shingle size the chosen shingles, sorted, their items, and a table of their last bits.
         self.tables = {}
-        for size, found in entries.items():
-            prints = np.array([p for p, _, _ in found], np.uint64)
-            table = np.zeros((4, 1 << 16), bool)
-            for block, values in enumerate(prints.view(np.uint16).reshape(-1, 4).T):
-                table[block][(values[:, None] ^ near).ravel()] = True
-            self.tables[size] = prints, table, found
-        self.longest = max(self.tables, default=1)
-
-    def near_windows(self, hashes: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> set[tuple[int, int]]:
-        """(word, item) where an item should start by a window within the radius; ``begins`` and ``ends`` are those of each word's text."""
-        near = set()
-        for start in range(0, len(hashes), PIECE):
-            for size, prints in window_prints(hashes[start:start + PIECE + self.longest - 1], list(self.tables)):
-                wanted, table, found = self.tables[size]
-                blocks = prints.view(np.uint16).reshape(-1, 4)
-                places = np.flatnonzero(table[0].take(blocks[:, 0]) | table[1].take(blocks[:, 1])
-                                        | table[2].take(blocks[:, 2]) | table[3].take(blocks[:, 3]))
-                places = places[start + places + size <= ends[start + places]]
-                step = 1 + (1 << 14) // len(wanted)
-                for some in (places[i:i + step] for i in range(0, len(places), step)):
-                    at, which = np.divmod(np.flatnonzero(np.bitwise_count(prints[some][:, None] ^ wanted) <= RADIUS), len(wanted))
-                    for place, which_found in zip((start + some[at]).tolist(), which.tolist(), strict=True):
-                        _, shift, item = found[which_found]
-                        near.add((max(place - shift, int(begins[place])), item))
-        return near
+        for size, found in by_size.items():
+            known, shared = np.unique(np.concatenate([self.items[item][3] for item, _ in found]), return_counts=True)
+            chosen, owners = [], []
+            for item, shingles in found:
+                lacking = len(shingles) - math.ceil(len(shingles) * SIMILARITY - 1e-9)
+                rarest = np.argsort(shared[np.searchsorted(known, shingles)], kind="stable")[:lacking + 1]
+                chosen.append(np.unique(shingles[rarest]))
+                owners.append(np.full(len(chosen[-1]), item))
+            values, of = np.concatenate(chosen), np.concatenate(owners)
+            order = np.argsort(values, kind="stable")
+            table = np.zeros(1 << max(16, (16 * len(values)).bit_length()), bool)
+            table[(values & np.uint64(len(table) - 1)).astype(np.int64)] = True
+            self.tables[size] = values[order], of[order], table
+
+    def candidates(self, shingles: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """Places of chosen shingles and the items they are from."""
+        values, of, table = self.tables[size]
+        places = np.flatnonzero(table.take((shingles & np.uint64(len(table) - 1)).astype(np.int64)))
+        first = np.searchsorted(values, shingles[places])
+        many = np.searchsorted(values, shingles[places], side="right") - first
+        within = np.arange(many.sum()) - np.repeat(many.cumsum() - many, many)
+        return np.repeat(places, many), of[np.repeat(first, many) + within]
 
     def find(self, texts: list[str]) -> list[dict[int, tuple[float, int]]]:
         """For each text item_id -> (similarity, first word) of the best place of each item; texts are searched as one."""
@@ -117,14 +105,29 @@ class BenchmarkIndex:
         joined = "\n".join(lowered)
         starts, ends, hashes = word_places(joined)
         borders = np.searchsorted(starts, np.cumsum([0] + [len(text) + 1 for text in lowered]))
-        owners = np.repeat(np.arange(len(texts)), np.diff(borders))
-        for first, item in sorted(self.near_windows(hashes, borders[owners], borders[owners + 1])):
-            item_id, length, shingles = self.items[item]
-            owner = owners[first]
-            last = min(first + length, borders[owner + 1]) - 1
-            likeness = weighted_similarity(shingles, _shingles(WORDS(joined[starts[first]:ends[last]])))
-            if likeness >= SIMILARITY and likeness > best[owner].get(item_id, (0.0, 0))[0]:
-                best[owner][item_id] = likeness, int(first - borders[owner])
+        for size in self.tables:
+            shingles = shingle_hashes(hashes, size)
+            places, items = self.candidates(shingles, size)
+            owners = np.searchsorted(borders, places, side="right") - 1
+            inside = places + size <= borders[owners + 1]
+            places, items, owners = places[inside], items[inside], owners[inside]
+            order = np.lexsort((places, items, owners))
+            places, items, owners = places[order], items[order], owners[order]
+            heads = np.flatnonzero((np.diff(items, prepend=-1) != 0) | (np.diff(owners, prepend=-1) != 0))
+            for head, tail in itertools.pairwise([*heads.tolist(), len(places)]):
+                item_id, length, weights, wanted, counts = self.items[items[head]]
+                owner, count = int(owners[head]), length - size + 1
+                end = int(borders[owner + 1]) - size + 1
+                begin = max(int(borders[owner]), int(places[head]) - count + 1)
+                common = window_overlaps(shingles[begin:min(end, int(places[tail - 1]) + count)], wanted, counts, count)
+                likeness = common / (count + np.minimum(count, end - begin - np.arange(len(common))) - common)
+                first = begin + int(likeness.argmax())
+                if likeness[first - begin] < SIMILARITY:
+                    continue
+                last = min(first + length, int(borders[owner + 1])) - 1
+                verified = weighted_similarity(weights, _shingles(WORDS(joined[starts[first]:ends[last]])))
+                if verified >= SIMILARITY and verified > best[owner].get(item_id, (0.0, 0))[0]:
+                    best[owner][item_id] = verified, first - int(borders[owner])
         return best
 
 

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dbpulse.llm.packaging import ship_package
-from dbpulse.llm.words import words_by_line
+from dbpulse.llm.words import shingle_hashes, words_by_line
 from dbpulse.session import fresh_output_dir
 
 #: Shingle counts are kept in this many places; a shingle's rarity is the level of its place's count.
@@ -38,11 +38,8 @@ def line_shingles(text: str, words: int) -> tuple[np.ndarray, np.ndarray, np.nda
     A line with fewer words than a shingle has one, made from all its words.
     """
     lines, hashes = words_by_line(text)
-    n = max(0, len(hashes) - words + 1)
-    shingles = np.zeros(n, np.uint64)
-    for k in range(words if n else 0):
-        shingles = (shingles ^ shingles >> np.uint64(29)) * _MIX + hashes[k:k + n]
-    shingles = (shingles ^ shingles >> np.uint64(32)) * _MIX
+    shingles = shingle_hashes(hashes, words)
+    n = len(shingles)
     inside = lines[:n] == lines[len(lines) - n:]
     starts = np.flatnonzero(np.diff(lines, prepend=-1))
     sizes = np.diff(starts, append=len(lines))
@@ -52,8 +49,8 @@ def line_shingles(text: str, words: int) -> tuple[np.ndarray, np.ndarray, np.nda
         more = sizes > k
         whole[more] = (whole[more] ^ whole[more] >> np.uint64(29)) * _MIX + hashes[starts[more] + k]
     whole = (whole ^ whole >> np.uint64(32)) * _MIX
-    found = np.concatenate([shingles[inside], whole])
-    return lines, hashes, np.concatenate([lines[:n][inside], lines[starts]]), found ^ found >> np.uint64(32)
+    whole ^= whole >> np.uint64(32)
+    return lines, hashes, np.concatenate([lines[:n][inside], lines[starts]]), np.concatenate([shingles[inside], whole])
 
 
 def _place(shingles: np.ndarray) -> np.ndarray:

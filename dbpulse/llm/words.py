@@ -53,3 +53,13 @@ def word_places(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     codes = np.frombuffer(f"\n{text}\n".encode("utf-32-le", "surrogatepass"), np.uint32)
     before, last, hashes = _run_hashes(_between_words().take(codes), (codes + np.uint64(1)) * _MIX)
     return before, last, hashes
+
+
+def shingle_hashes(hashes: np.ndarray, words: int) -> np.ndarray:
+    """Hash of every run of so many words, from the hashes of the words."""
+    n = max(0, len(hashes) - words + 1)
+    shingles = np.zeros(n, np.uint64)
+    for k in range(words if n else 0):
+        shingles = (shingles ^ shingles >> np.uint64(29)) * _MIX + hashes[k:k + n]
+    shingles = (shingles ^ shingles >> np.uint64(32)) * _MIX
+    return shingles ^ shingles >> np.uint64(32)
