@@ -12,6 +12,7 @@ from __future__ import annotations
 import html
 import re
 from collections import deque
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -21,8 +22,10 @@ from pyspark.sql.types import StringType
 from dbpulse.llm.packaging import ship_package
 
 TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
+#: Elements whose content is no markup: only their own end tag ends them.
+RAW = {tag: re.compile(rf"</{tag}(?=[\s/>])", re.I) for tag in ("script", "style", "textarea", "title", "iframe")}
 #: Elements whose content is no text of the page.
-HIDDEN = {"script", "style", "noscript", "template", "head", "title", "svg", "textarea", "select", "iframe", "object", "math"}
+HIDDEN = {"script", "style", "noscript", "template", "title", "svg", "textarea", "select", "iframe", "object", "math"}
 #: Elements that only mark up words inside a block.
 INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img",
           "ins", "kbd", "label", "mark", "q", "rp", "rt", "ruby", "s", "samp", "small", "span", "strike", "strong", "sub",
@@ -57,11 +60,24 @@ def _evidence(tag: str, attributes: str) -> float:
     return score
 
 
+def _tags(page: str) -> Iterator[re.Match]:
+    """Tags, comments and declarations of a page, without what looks like them in scripts and other raw text."""
+    at = 0
+    while hit := TOKEN.search(page, at):
+        yield hit
+        at = hit.end()
+        if hit[2] and not hit[1] and not hit[3].endswith("/") and (end_tag := RAW.get(hit[2].lower())):
+            end = end_tag.search(page, at)
+            at = end.start() if end else at
+
+
 def text_blocks(page: str) -> list[tuple[str, float, int, int, int]]:
     """(text, evidence, parent, grandparent, linked characters) of each block, in page order.
 
     White space inside a block is one blank; parents are running numbers of
-    block-level elements.  Missing end tags are allowed.
+    block-level elements.  Missing end tags are allowed.  The head needs no care:
+    what may stand in it is hidden or empty by itself, and anything else begins
+    the body.
     """
     blocks, parts, linked = [], [], 0
     stack = [("", 0.0, 0)]  # tag, evidence so far, number
@@ -82,7 +98,7 @@ def text_blocks(page: str) -> list[tuple[str, float, int, int, int]]:
         elif tag not in INLINE:
             chain.pop()
 
-    for hit in TOKEN.finditer(page):
+    for hit in _tags(page):
         if not hidden and hit.start() > at:
             parts.append(piece := page[at:hit.start()])
             linked += len(piece) if link_depth else 0
@@ -91,9 +107,9 @@ def text_blocks(page: str) -> list[tuple[str, float, int, int, int]]:
             continue
         tag, closing = hit[2].lower(), bool(hit[1])
         if hidden:
-            if closing and tag == hidden or hidden == "head" and tag == "body":
+            if closing and tag == hidden or hidden == "title" and tag == "body":
                 hidden = ""
-            if closing or tag != "body":
+            if closing or hidden:
                 continue
         if tag in INLINE:
             if tag not in VOID and tag == "a":
@@ -107,7 +123,7 @@ def text_blocks(page: str) -> list[tuple[str, float, int, int, int]]:
             parts.append(" ")
             continue
         close()
-        if tag in VOID:
+        if tag in VOID or tag == "head":
             continue
         if closing:
             if any(tag == name for name, _, _ in stack[1:]):
