@@ -3,7 +3,8 @@
 A text is the normalised TF-IDF vector of its character 1- to 3-grams, hashed
 into a fixed number of places.  Training clusters each language's sample into a
 few centroids; a text takes the language of the centroid with the greatest
-cosine, and is rejected when even that one is far away.
+cosine, and is rejected when it is farther away than training texts of that
+centroid are when cut to its length.
 """
 
 from __future__ import annotations
@@ -24,6 +25,10 @@ PLACES = 4096
 #: A text is read in pieces of this many characters, which bounds memory; the counts cover the whole text.
 PIECE = 1 << 20
 NO_LETTERS = re.compile(r"[\W\d_]+")
+#: Lengths are told apart by powers of two; a limit is taken from so many excerpts at least.
+LENGTHS, ENOUGH = 64, 20
+#: Characters of the excerpts that show how near short texts are.
+EXCERPTS = [int(2 ** (k / 2)) for k in range(4, 29)]
 
 
 def ngram_counts(text: str) -> np.ndarray:
@@ -44,21 +49,42 @@ def ngram_counts(text: str) -> np.ndarray:
 
 @dataclass
 class LanguageModel:
-    """Centroids (one row each, length 1), their languages, the inverse document frequencies and the reject distance."""
+    """Centroids (one row each, length 1), their languages, the inverse document frequencies and the least cosines.
+
+    ``least`` has a row for each centroid and a column for each power of two of
+    a text's n-grams: below that cosine a text is in no learned language.
+    """
 
     languages: list[str]
     centroids: np.ndarray
     idf: np.ndarray
-    reject: float
+    least: np.ndarray
 
     def vector(self, counts: np.ndarray) -> np.ndarray:
         weighted = np.log1p(counts) * self.idf
         return weighted / max(float(np.linalg.norm(weighted)), 1e-12)
 
-    def nearest(self, text: str) -> tuple[str, float]:
-        likeness = self.centroids @ self.vector(ngram_counts(text))
+    def nearest(self, text: str) -> tuple[str, float, bool]:
+        """Language of the nearest centroid, the cosine with it, and whether it is too far."""
+        counts = ngram_counts(text)
+        likeness = self.centroids @ self.vector(counts)
         best = int(likeness.argmax())
-        return self.languages[best], float(min(1.0, max(0.0, likeness[best])))
+        return self.languages[best], float(min(1.0, max(0.0, likeness[best]))), bool(likeness[best] < self.least[best, _length(counts)])
+
+    def excerpts(self, lang: str, text: str) -> list[tuple[int, int, float]]:
+        """(centroid, length, cosine) of the text and its beginnings with the nearest centroid of their language."""
+        own = np.array([i for i, known in enumerate(self.languages) if known == lang])
+        found = []
+        for said in [text[:n] for n in EXCERPTS if n < len(text)] + [text]:
+            if not NO_LETTERS.fullmatch(said):
+                counts = ngram_counts(said)
+                likeness = self.centroids[own] @ self.vector(counts)
+                found.append((int(own[likeness.argmax()]), _length(counts), float(likeness.max())))
+        return found
+
+
+def _length(counts: np.ndarray) -> int:
+    return min(LENGTHS - 1, int(counts.sum()).bit_length())
 
 
 def _cluster(vectors: np.ndarray, k: int, rounds: int = 8) -> np.ndarray:
@@ -73,13 +99,13 @@ def _cluster(vectors: np.ndarray, k: int, rounds: int = 8) -> np.ndarray:
     return centres
 
 
-def fit_languages(labelled: DataFrame, rows_per_language: int = 500, centroids: int = 3, slack: float = 1.5) -> LanguageModel:
+def fit_languages(labelled: DataFrame, rows_per_language: int = 500, centroids: int = 3, slack: float = 1.25) -> LanguageModel:
     """Fit on (doc_id, text, lang); rows without a language, text or letter teach nothing.
 
     At most ``rows_per_language`` texts of each language are used, those with
     the smallest hash of their id; only their n-gram counts reach the caller.
-    Texts farther from every centroid than ``slack`` times the distance of the
-    farthest training text in a hundred are rejected later.
+    Rejected later are texts whose cosine with their centroid, times ``slack``,
+    is below that of 99 in a hundred training excerpts of their length.
     """
     ship_package(labelled.sparkSession)
     place = F.xxhash64("doc_id")  # random but fixed order of the documents
@@ -91,21 +117,48 @@ def fit_languages(labelled: DataFrame, rows_per_language: int = 500, centroids:
     share = named.groupBy("lang").agg((1.5 * rows_per_language / F.count(F.lit(1))).alias("share"))
     ids = (usable.select("doc_id", "lang").join(F.broadcast(share), "lang").where(place / 2.0 ** 64 + 0.5 <= F.col("share"))
            .withColumn("n", F.row_number().over(order)).where(F.col("n") <= rows_per_language).select("doc_id"))
-    sample = usable.join(F.broadcast(ids), "doc_id", "left_semi").select("lang", _counts(F.col("text")).alias("counts")).toPandas()
+    sample = usable.join(F.broadcast(ids), "doc_id", "left_semi").select("doc_id", "lang", _counts(F.col("text")).alias("counts")).toPandas()
     sample = sample.sort_values("lang", kind="stable")
     if sample.empty:
-        return LanguageModel([UNKNOWN], np.zeros((1, PLACES)), np.ones(PLACES), float("inf"))
+        return LanguageModel([UNKNOWN], np.zeros((1, PLACES)), np.ones(PLACES), np.zeros((1, LENGTHS)))
     counts = np.vstack([np.frombuffer(c, np.float32) for c in sample["counts"]]).astype(float)
-    model = LanguageModel([], np.zeros((0, PLACES)), np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))) + 0.1, 0.0)
+    model = LanguageModel([], np.zeros((0, PLACES)), np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))) + 0.1, np.zeros((0, LENGTHS)))
     vectors = np.vstack([model.vector(c) for c in counts])
     groups = {lang: _cluster(vectors[(sample["lang"] == lang).to_numpy()], centroids) for lang in sample["lang"].unique()}
     model.centroids = np.vstack(list(groups.values()))
     model.languages = [lang for lang, rows in groups.items() for _ in rows]
-    distances = 1 - (vectors @ model.centroids.T).max(axis=1)
-    model.reject = min(0.98, slack * float(np.quantile(distances, 0.99)))
+    chosen = labelled.sparkSession.createDataFrame([(i,) for i in sample["doc_id"].unique().tolist()], labelled.select("doc_id").schema)
+    model.least = _least_cosines(usable.join(F.broadcast(chosen), "doc_id", "left_semi"), model) / slack
     return model
 
 
+def _least_cosines(sample: DataFrame, model: LanguageModel) -> np.ndarray:
+    """For each centroid and length the cosine that one excerpt in a hundred of (lang, text) stays below.
+
+    A centroid with few excerpts of a length takes those of its whole language;
+    if they are few too, the limit of the next shorter length holds.
+    """
+    shared = sample.sparkSession.sparkContext.broadcast(model)
+    kind = pa.list_(pa.struct([("centroid", pa.int32()), ("length", pa.int32()), ("cosine", pa.float64())]))
+
+    def rate(langs: pa.Array, texts: pa.Array) -> pa.Array:
+        return pa.array([[dict(zip(("centroid", "length", "cosine"), e, strict=True)) for e in shared.value.excerpts(lang.as_py(), text.as_py())]
+                         for lang, text in zip(langs, texts, strict=True)], kind)
+
+    rated = F.arrow_udf(rate, "array<struct<centroid:int,length:int,cosine:double>>")(F.col("lang"), F.col("text"))
+    found = sample.select(F.explode(rated).alias("e")).select("e.*").toPandas()
+    languages = np.array(model.languages)
+    spoken = languages[found["centroid"].to_numpy(np.int64)]
+    least = np.zeros((len(languages), LENGTHS))
+    for i, lang in enumerate(languages):
+        for length in range(1, LENGTHS):
+            here = found["length"] == length
+            own = found["cosine"][here & (found["centroid"] == i)]
+            near = own if len(own) >= ENOUGH else found["cosine"][here & (spoken == lang)]
+            least[i, length] = np.quantile(near, 0.01) if len(near) >= ENOUGH else least[i, length - 1]
+    return least
+
+
 def _counts(text: Column) -> Column:
     return F.arrow_udf(lambda texts: pa.array([ngram_counts(t.as_py()).astype(np.float32).tobytes() for t in texts],
                                               pa.binary()), "binary")(text)
@@ -115,24 +168,24 @@ def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add lang_pred, score (cosine with the nearest centroid) and rejected; rows and other columns stay.
 
     A text that is null or has no letter is ``und`` with score 0 and rejected.
-    Any other gets a learned language; it is rejected if all centroids are far.
+    Any other gets a learned language; it is rejected if it is far from it for a text of its length.
     """
     spark = docs.sparkSession
     ship_package(spark)
     shared = spark.sparkContext.broadcast(model)
-    kind = pa.struct([("lang", pa.string()), ("score", pa.float64())])
+    kind = pa.struct([("lang", pa.string()), ("score", pa.float64()), ("far", pa.bool_())])
 
     def predict(texts: pa.Array) -> pa.Array:
-        found = [shared.value.nearest(t.as_py()) if t.is_valid else (None, 0.0) for t in texts]
-        return pa.array([{"lang": lang, "score": score} for lang, score in found], kind)
+        found = [shared.value.nearest(t.as_py()) if t.is_valid else (None, 0.0, True) for t in texts]
+        return pa.array([{"lang": lang, "score": score, "far": far} for lang, score, far in found], kind)
 
-    nearest = F.arrow_udf(predict, StructType().add("lang", "string").add("score", "double"))
+    nearest = F.arrow_udf(predict, StructType().add("lang", "string").add("score", "double").add("far", "boolean"))
     readable = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
     return (
         docs.withColumn("_near", nearest(F.when(readable, F.col("text"))))
         .withColumn("lang_pred", F.coalesce("_near.lang", F.lit(UNKNOWN)))
         .withColumn("score", F.coalesce("_near.score", F.lit(0.0)))
-        .withColumn("rejected", F.col("_near.lang").isNull() | (F.col("score") < 1 - model.reject))
+        .withColumn("rejected", F.coalesce("_near.far", F.lit(True)))
         .drop("_near")
     )
 
