@@ -2,7 +2,8 @@
 
 Four base phrases are counted wherever their words stand side by side.  On top
 of them stand a few hundred rules, one for each licence name and each way of
-granting it.  A keyword gate decides which texts and which rules are tried at
+granting it, and sentences by which a licence's own text is known even where it
+doesn't name itself.  A keyword gate decides which texts and which rules are tried at
 all; of overlapping detections the enclosing one stays, and of equal ones the
 rule of higher priority.  Everything is column expressions on one row at a
 time: no shuffle, and most texts end at the gate.
@@ -29,7 +30,10 @@ BASE = {
 
 #: Texts without any of these hold no licence statement: (keyword, pattern that must match too).
 GATE = (("licen", None), ("copyleft", None), ("spdx", None), ("cc", rf"cc{BREAK}+by|\bcc0\b"),
-        (" under ", r"(?:released|distributed|available|published|provided|covered) under "))
+        ("under", rf"(?:released|distributed|available|published|provided|covered){BREAK}+under{BREAK}"),
+        ("hereby", rf"hereby{BREAK}+granted"), ("redistribut", None), ("endorse", None), ("unencumbered", None),
+        ("plainly", rf"plainly{BREAK}+marked"), ("fuck", None), ("source", rf"source{BREAK}+code{BREAK}+form"),
+        ("whatever", rf"whatever{BREAK}+you{BREAK}+want"), ("waived", None), ("openssl", None))
 
 #: label: (keyword that must occur, names as patterns over lower-case words with single blanks)
 NAMES = {
@@ -92,15 +96,46 @@ GRANTS = (
 )
 BASE_CONFIDENCE = 0.7
 
+#: Sentences of the licences' own texts and notices: (keyword that must occur, pattern, label).  The gate lets each through.
+BODIES = (
+    ("obtaining a copy", r"permission is hereby granted free of charge to any person obtaining a copy of this software and associated "
+                         r"documentation files(?: the software)? to deal in", "mit"),
+    ("obtaining a copy", r"permission is hereby granted free of charge to any person obtaining a copy of this software and associated "
+                         r"documentation files(?: the software)? to deal with", "ncsa"),
+    ("person or organization", r"permission is hereby granted free of charge to any person or organization obtaining a copy of the software",
+     "boost"),
+    ("with or without fee", r"permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby "
+                            r"granted provided that the above copyright notice and this permission notice appear in all copies", "isc"),
+    ("written agreement", r"permission to use copy modify and distribute this software and its documentation for any purpose without fee and "
+                          r"without a written agreement is hereby granted", "postgresql"),
+    ("source and binary", r"redistribution and use in source and binary forms with or without modification are permitted provided that the "
+                          r"following conditions are met", "bsd"),
+    ("endorse or promote", r"neither the names? of (?:\S+ ){1,20}?may be used to endorse or promote products derived from this software",
+     "bsd-3-clause"),
+    ("plainly marked", r"altered source versions must be plainly marked as such and must not be misrepresented as being the original software",
+     "zlib"),
+    ("unencumbered", r"this is free and unencumbered software released into the public domain", "unlicense"),
+    ("the fuck you want", r"you just do what the fuck you want to", "wtfpl"),
+    ("retain this notice", r"as long as you retain this notice you can do whatever you want with this stuff", "beerware"),
+    ("neighboring rights", r"waived all copyright and related or neighboring rights", "cc0"),
+    ("openssl project", r"this product includes software developed by the openssl project", "openssl"),
+    ("source code form", r"this source code form is subject to the terms of the mozilla public license", "mpl"),
+    ("redistribute it", r"redistribute it and or modify it under the terms of the gnu general public license", "gpl"),
+    ("redistribute it", r"redistribute it and or modify it under the terms of the gnu (?:lesser|library) general public license", "lgpl"),
+    ("redistribute it", r"redistribute it and or modify it under the terms of the gnu affero general public license", "agpl"),
+)
+BODY_CONFIDENCE = 0.95
+
 
 def rules() -> list[tuple[str, str, str, int, float]]:
-    """(keyword, pattern, label, priority, confidence) for every name and grant; a lower priority wins."""
+    """(keyword, pattern, label, priority, confidence) for every name and grant, then the bodies; a lower priority wins."""
     out = []
     for rank, (grant, confidence) in enumerate(GRANTS):
         for order, (label, (keyword, name)) in enumerate(NAMES.items()):
             pattern = f"(?<= ){grant.replace('NAME', f'(?:{name})')}(?= )"
             out.append((keyword, pattern, label, rank * len(NAMES) + order, confidence))
-    return out
+    return out + [(keyword, f"(?<= ){pattern}(?= )", label, len(out) + order, BODY_CONFIDENCE)
+                  for order, (keyword, pattern, label) in enumerate(BODIES)]
 
 
 def _phrase_pattern(phrase: str) -> str:
