@@ -10,6 +10,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dbpulse.llm.components import connected_components
 from dbpulse.llm.packaging import ship_package
 from dbpulse.session import checkpoint_dir
 
@@ -20,6 +21,8 @@ _RANDOM = np.random.default_rng(20)
 A = _RANDOM.integers(0, 1 << 63, PERMUTATIONS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 B = _RANDOM.integers(0, 1 << 63, PERMUTATIONS, dtype=np.uint64)
 PIECE = 1 << 12
+#: Documents of a band that one task compares with the others of that band.
+BLOCK = 256
 
 
 def shingle_hashes(text: str) -> np.ndarray:
@@ -117,10 +120,12 @@ def _compare(doc_id: int, text: str, mark: np.ndarray, following: str, next_mark
 def similar_documents(docs: DataFrame) -> DataFrame:
     """Verified links (doc_id, like_id, similarity) from documents to earlier ones with similar shingles.
 
-    Documents that agree in a band of their signatures meet; each is compared
-    with the earliest of them, so a large group of copies gives one link per
-    document and band instead of all pairs.  Equal texts count as one, named by
-    their smallest id.
+    Documents that agree in a band of their signatures meet.  Each is compared
+    with the earliest of them first, so a large group of copies gives one link
+    per document and band instead of all pairs.  Then those that links don't
+    connect yet are compared with each other: similar documents that meet are
+    always connected, directly or by way of others.  Equal texts count as one,
+    named by their smallest id.
     """
     ship_package(docs.sparkSession)
     checkpoint_dir(docs.sparkSession)
@@ -144,6 +149,22 @@ def similar_documents(docs: DataFrame) -> DataFrame:
             out.append(common / (len(x) + len(y) - common))
         return pa.array(out, pa.float64())
 
-    both = pairs.join(once, "doc_id").join(once.select(F.col("doc_id").alias("like_id"), F.col("text").alias("other")), "like_id")
-    return (both.select("doc_id", "like_id", F.arrow_udf(jaccard, "double")(F.col("text"), F.col("other")).alias("similarity"))
-            .where(F.col("similarity") >= SIMILARITY))
+    def verified(pairs: DataFrame) -> DataFrame:
+        both = pairs.join(once, "doc_id").join(once.select(F.col("doc_id").alias("like_id"), F.col("text").alias("other")), "like_id")
+        return (both.select("doc_id", "like_id", F.arrow_udf(jaccard, "double")(F.col("text"), F.col("other")).alias("similarity"))
+                .where(F.col("similarity") >= SIMILARITY))
+
+    links = verified(pairs).checkpoint()
+    groups = connected_components(links.select(F.col("doc_id").alias("a"), F.col("like_id").alias("b")))
+    placed = (keyed.join(groups.select(F.col("node").alias("doc_id"), "component"), "doc_id", "left")
+              .withColumn("component", F.coalesce("component", "doc_id")))
+    apart = (placed.groupBy("band", "value")
+             .agg(F.min("component").alias("least"), F.max("component").alias("most"), F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
+             .where("least < most").select("band", "value", "blocks"))
+    still_apart = placed.join(apart, ["band", "value"]).checkpoint()
+    some = still_apart.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks"))).drop("blocks")
+    others = still_apart.select("band", "value", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)).alias("block"),
+                                F.col("doc_id").alias("like_id"), F.col("component").alias("like_component"))
+    rest = (some.join(others, ["band", "value", "block"]).where("like_id < doc_id and component != like_component")
+            .select("doc_id", "like_id").distinct())
+    return links.union(verified(rest))
