@@ -10,6 +10,7 @@ documents it got.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,16 +26,35 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return found.where(~F.col("rejected")).select("doc.*")
 
 
+def with_own_ids(docs: DataFrame, stage: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """What a stage that tells documents apart by doc_id makes of them, also where ids repeat.
+
+    Then rows with the same id and text count once, and different texts under
+    one id get numbers of their own for the stage, in the order of the ids.
+    """
+    if docs.groupBy("doc_id").count().where("count > 1").isEmpty():
+        return stage(docs)
+    path = fresh_output_dir(docs.sparkSession, "numbered-documents")
+    (docs.dropDuplicates(["doc_id", "text"]).orderBy("doc_id", F.xxhash64("text"))
+     .withColumn("_number", F.monotonically_increasing_id()).write.parquet(path))
+    numbered = (docs.sparkSession.read.parquet(path).withColumnRenamed("doc_id", "_doc_id")
+                .withColumn("doc_id", F.when(F.col("_doc_id").isNotNull(), F.col("_number"))))
+    return stage(numbered).withColumn("doc_id", F.col("_doc_id")).select(*docs.columns)
+
+
 def distinct_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without lines that repeat earlier ones."""
-    return line_dedup.remove_repeated_lines(docs)
+    return with_own_ids(docs, line_dedup.remove_repeated_lines)
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near-duplicates."""
-    groups = simhash.near_duplicates(docs.select("doc_id", "text"), shingle=3, max_bits=2)
-    later = groups.where("component_id < doc_id").select("doc_id")
-    return docs.join(later, "doc_id", "left_anti").select(*docs.columns)
+    def first_of_each(docs: DataFrame) -> DataFrame:
+        groups = simhash.near_duplicates(docs.select("doc_id", "text"), shingle=3, max_bits=2)
+        later = groups.where("component_id < doc_id").select("doc_id")
+        return docs.join(later, "doc_id", "left_anti").select(*docs.columns)
+
+    return with_own_ids(docs, first_of_each)
 
 
 def decontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
