@@ -6,7 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dbpulse.llm import bpe, chat, decontaminate, html_text, language, license_scan, line_dedup, minhash, secret_scan, simhash
+from dbpulse.llm import (bpe, chat, decontaminate, html_text, language, lexical_search, license_scan, line_dedup, minhash,
+                         quality, secret_scan, simhash)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -62,3 +63,13 @@ def rendered_conversations(spark: SparkSession, folder: str) -> DataFrame:
 def secret_report(spark: SparkSession, folder: str) -> DataFrame:
     """Credentials in every document."""
     return secret_scan.secret_report(_table(spark, folder, "documents"))
+
+
+def quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document."""
+    return quality.quality_report(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents that share most with each benchmark item."""
+    return lexical_search.search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
