@@ -19,12 +19,13 @@ TURN = ("<|im_start|>", "\n", "<|im_end|>\n")
 def numbered_turns(messages: DataFrame) -> DataFrame:
     """conv_id, n (place from 1), role, text, and the rolling hash ``upto`` of all turns up to this one.
 
-    Rows stored twice count once.  Order is by turn, then role and text; a null
+    Rows stored twice count once; rows without a conv_id belong to no
+    conversation and are left out.  Order is by turn, then role and text; a null
     turn comes first.  A null role or text differs from an empty one.  The hash
     of a prefix is the exclusive or of its turns' hashes, each taken with its
     place, so it is kept up in one pass; two seeds make 128 bits.
     """
-    once = messages.select("conv_id", "turn", "role", "text").distinct()
+    once = messages.where("conv_id is not null").select("conv_id", "turn", "role", "text").distinct()
     order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
     placed = once.withColumn("n", F.row_number().over(order))
     held = [F.coalesce(F.col(c), F.lit("")) for c in ("role", "text")] + [F.col("role").isNull(), F.col("text").isNull()]

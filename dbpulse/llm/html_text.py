@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -21,7 +21,8 @@ from pyspark.sql.types import StringType
 
 from dbpulse.llm.packaging import ship_package
 
-TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
+#: A quote opens a value only after an equals sign; what never ends runs to the end of the page, so no text is read twice.
+TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]|=\s*+(?:"[^"]*"|'[^']*')?)*+)(?:>|\Z)|<[!?][^>]*(?:>|\Z)""", re.S)
 #: Elements whose content is no markup: only their own end tag ends them.
 RAW = {tag: re.compile(rf"</{tag}(?=[\s/>])", re.I) for tag in ("script", "style", "textarea", "title", "iframe")}
 #: Elements whose content is no text of the page.
@@ -36,7 +37,7 @@ ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td",
         "option": {"option"}}
 
 #: Classifier: evidence of an enclosing element, positive for content.
-ELEMENT_EVIDENCE = {"article": 4.0, "main": 3.0, "nav": -12.0, "footer": -12.0, "aside": -12.0, "form": -12.0, "menu": -12.0,
+ELEMENT_EVIDENCE = {"article": 4.0, "main": 3.0, "nav": -12.0, "footer": -12.0, "aside": -12.0, "menu": -12.0,
                     "header": -6.0, "button": -12.0, "dialog": -12.0}
 BOILERPLATE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|nav\w*|menu|breadcrumbs?|sidebar|side|footer|masthead|topbar|"
@@ -45,30 +46,38 @@ BOILERPLATE_NAMES = re.compile(
 CONTENT_NAMES = re.compile(r"(?:^|[\s_-])(?:article|content|entry|post|story|main|body|text)(?:$|[\s_-])", re.I)
 NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
+#: What follows these in a name tells of a page's layout or topics, not of the element.
+ABOUT_OTHERS = re.compile(r"(?:^|\s)(?:has|no|not|with|without|tag|category|topic|is|layout|theme)[_-]\S*", re.I)
+#: What makes an element with a boilerplate name count against a block, unless it wraps the whole page.
+SUSPECT = 12.0
+
 #: Cost of cutting between neighbours, by what they share.
 SAME_PARENT, SAME_SECTION, ELSEWHERE = 3.0, 1.0, 0.2
 
 
-def _evidence(tag: str, attributes: str) -> float:
+def _evidence(tag: str, attributes: str) -> tuple[float, bool]:
+    """Evidence of an element, and whether its name makes it a suspect."""
     score = ELEMENT_EVIDENCE.get(tag, 0.0)
     if "=" in attributes and tag not in ("html", "body"):
-        names = " ".join(a or b or c for a, b, c in NAMED.findall(attributes))
+        names = ABOUT_OTHERS.sub(" ", " ".join(a or b or c for a, b, c in NAMED.findall(attributes)))
         if BOILERPLATE_NAMES.search(names):
-            score -= 12.0
-        elif CONTENT_NAMES.search(names):
+            return score, True
+        if CONTENT_NAMES.search(names):
             score += 2.0
-    return score
+    return score, tag == "form"
 
 
 def _tags(page: str) -> Iterator[re.Match]:
     """Tags, comments and declarations of a page, without what looks like them in scripts and other raw text."""
-    at = 0
+    at, unclosed = 0, set()
     while hit := TOKEN.search(page, at):
         yield hit
         at = hit.end()
-        if hit[2] and not hit[1] and not hit[3].endswith("/") and (end_tag := RAW.get(hit[2].lower())):
-            end = end_tag.search(page, at)
-            at = end.start() if end else at
+        if hit[2] and not hit[1] and not hit[3].endswith("/") and (tag := hit[2].lower()) in RAW.keys() - unclosed:
+            if end := RAW[tag].search(page, at):
+                at = end.start()
+            else:
+                unclosed.add(tag)
 
 
 def text_blocks(page: str) -> list[tuple[str, float, int, int, int]]:
@@ -77,16 +86,20 @@ def text_blocks(page: str) -> list[tuple[str, float, int, int, int]]:
     White space inside a block is one blank; parents are running numbers of
     block-level elements.  Missing end tags are allowed.  The head needs no care:
     what may stand in it is hidden or empty by itself, and anything else begins
-    the body.
+    the body.  An element that a boilerplate name speaks against is taken for a
+    mere wrapper if it holds most of the page's text and an article or main
+    heading, or is a form.  A hidden element without an end tag hides nothing.
     """
     blocks, parts, linked = [], [], 0
-    stack = [("", 0.0, 0)]  # tag, evidence so far, number
+    stack = [("", 0.0, 0)]  # tag, evidence so far, number of the innermost suspect around
     chain, numbers, hidden, link_depth, at = [0], 0, "", 0, 0
+    around, outer, wrappers, lasting = [], {}, set(), {tag: page.lower().rfind(f"</{tag}") for tag in HIDDEN - RAW.keys()}
 
     def close() -> None:
         nonlocal linked
         if parts and (text := " ".join(html.unescape("".join(parts)).split())):
             blocks.append((text, stack[-1][1], chain[-1], chain[-2] if len(chain) > 1 else 0, linked))
+            around.append(stack[-1][2])
         parts.clear()
         linked = 0
 
@@ -114,7 +127,7 @@ def text_blocks(page: str) -> list[tuple[str, float, int, int, int]]:
         if tag in INLINE:
             if tag not in VOID and tag == "a":
                 if not closing:
-                    stack.append(("a", stack[-1][1], 0))
+                    stack.append(("a", *stack[-1][1:]))
                     link_depth += 1
                 elif stack[-1][0] == "a":
                     pop()
@@ -132,18 +145,42 @@ def text_blocks(page: str) -> list[tuple[str, float, int, int, int]]:
                 pop()
             continue
         if tag in HIDDEN:
-            hidden = "" if hit[3].endswith("/") else tag
+            hidden = "" if hit[3].endswith("/") or lasting.get(tag, at) < at else tag
             continue
         while stack[-1][0] in ("p", "a") or stack[-1][0] in ENDS.get(tag, ()):
             pop()
         numbers += 1
-        stack.append((tag, stack[-1][1] + _evidence(tag, hit[3]), numbers))
+        evidence, suspect = _evidence(tag, hit[3])
+        if tag in ("article", "main", "h1"):
+            wrappers.add(stack[-1][2])
+        elif tag == "form":
+            wrappers.add(numbers)
+        if suspect:
+            outer[numbers] = stack[-1][2]
+        stack.append((tag, stack[-1][1] + evidence, numbers if suspect else stack[-1][2]))
         # A paragraph or heading is a block itself: its parent is what it shares with its neighbours.
         chain.append(chain[-1] if tag == "p" or re.fullmatch("h[1-6]|li|blockquote|pre", tag) else numbers)
     if not hidden:
         parts.append(page[at:])
         close()
-    return blocks
+    against = _against(blocks, around, outer, wrappers)
+    return [(text, evidence - against[suspect], *rest) for (text, evidence, *rest), suspect in zip(blocks, around, strict=True)]
+
+
+def _against(blocks: list[tuple], around: list[int], outer: dict[int, int], wrappers: set[int]) -> dict[int, float]:
+    """What each suspect and those around it say against a block; ``outer`` has the next one around each, outermost first."""
+    said = Counter()
+    for (text, _, _, _, linked), suspect in zip(blocks, around, strict=True):
+        said[suspect] += len(text) - linked
+    half = said.total() / 2
+    for inner, suspect in reversed(outer.items()):
+        said[suspect] += said[inner]
+        if inner in wrappers:
+            wrappers.add(suspect)
+    against = {0: 0.0}
+    for inner, suspect in outer.items():
+        against[inner] = against[suspect] + (0.0 if inner in wrappers and said[inner] > half else SUSPECT)
+    return against
 
 
 def costs(text: str, evidence: float, linked: int) -> tuple[float, float]:

@@ -31,6 +31,8 @@ KINDS = ("assign", "access", "hex", "entropy_hex", "entropy_base64")
 
 #: Width of the sliding window in characters.
 WINDOW = 20
+#: Code of the first character that a candidate may hold, and how many lie between it and the last.
+FIRST_CHARACTER, CHARACTERS = ord("+"), ord("z") - ord("+") + 1
 #: Bits per character above which a window counts as random, by character class.
 MIN_BITS = {"hex": 3.0, "base64": 3.8}
 
@@ -40,7 +42,7 @@ ALLOWED = (
     r"^[^A-Za-z]*$",  # no letter: numbers, rulers
     r"(?i)^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$",  # universally unique identifiers
     r"(?i)example|sample|placeholder|changeme|your[_-]",  # documentation
-    r"^(?:[A-Za-z]+[/_=-])+[A-Za-z]*[0-9]{0,4}$",  # paths and slugs with a number at the end
+    r"^(?:[A-Za-z]++[/_=-])++[A-Za-z]*+[0-9]{0,4}$",  # paths and slugs with a number at the end
     r"^(.)\1*$",  # one character repeated
 )
 
@@ -50,32 +52,40 @@ def _terms(count: Column) -> Column:
     return F.when(count > 1, count * F.log2(count.cast("double"))).otherwise(F.lit(0.0))
 
 
-def window_entropy(value: Column, width: int = WINDOW) -> Column:
+def window_entropy(value: Column, enough: Column | float = math.inf, width: int = WINDOW) -> Column:
     """Largest Shannon entropy (bits per character) of any ``width``-long window of ``value``.
 
-    Moving the window by one changes the counts of two characters only, so the
-    sum of n log2 n is kept up to date from those two.  Values shorter than
-    the window give 0.
+    The value may hold the characters of ``CANDIDATE``.  Each character's count
+    in the window is kept: moving it by one changes two of them, and with them
+    the sum of n log2 n.  Once a window has reached ``enough`` the rest isn't
+    looked at.  Values shorter than the window give 0.
     """
-    return bound(F.split(value, ""), lambda chars: _largest_entropy(chars, width))
+    places = F.transform(F.split(value, ""), lambda c: F.ascii(c) - FIRST_CHARACTER + 1)
+    return F.when(F.length(value) >= width, bound(places, lambda places: _largest_entropy(places, F.lit(enough), width))).otherwise(0.0)
 
 
-def _largest_entropy(chars: Column, width: int) -> Column:
+def _changed(counts: Column, place: Column, by: int) -> Column:
+    """The counts with one of them changed."""
+    return F.concat(F.slice(counts, F.lit(1), place - 1), F.array(F.element_at(counts, place) + by),
+                    F.slice(counts, place + 1, F.lit(CHARACTERS)))
+
+
+def _largest_entropy(places: Column, enough: Column, width: int) -> Column:
+    def move(state: Column, i: Column) -> Column:
+        here, gone = F.element_at(places, i), F.element_at(places, F.greatest(i - width, F.lit(1)))
+        left = F.when(i > width, _changed(state["counts"], gone, -1)).otherwise(state["counts"])
+        return bound(left, lambda counts: F.struct(
+            _changed(counts, here, 1).alias("counts"),
+            (state["total"] + _terms(F.element_at(counts, here) + 1) - _terms(F.element_at(counts, here))
+             - F.when(i > width, _terms(F.element_at(state["counts"], gone)) - _terms(F.element_at(counts, gone))).otherwise(0.0)).alias("total")))
+
     def step(state: Column, i: Column) -> Column:
-        here = F.element_at(chars, i)
-        kept = F.slice(chars, F.greatest(i - width + 1, F.lit(1)), F.least(i - 1, F.lit(width - 1)))
-        gone = F.when(i > width, F.element_at(chars, F.greatest(i - width, F.lit(1))))
-        entering = F.size(F.filter(kept, lambda c: c == here))
-        leaving = F.when(i > width, F.size(F.filter(kept, lambda c: c == gone))).otherwise(F.lit(0))
-        # The leaving character's count falls first, then the entering one's rises.
-        total = (state["total"] - (_terms(leaving + 1) - _terms(leaving)) + (_terms(entering + 1) - _terms(entering)))
-        bits = F.when(i >= width, F.lit(math.log2(width)) - total / width).otherwise(F.lit(0.0))
-        return F.struct(F.coalesce(total, F.lit(0.0)).alias("total"),
-                        F.coalesce(F.greatest(state["best"], bits), F.lit(0.0)).alias("best"))
-
-    start = F.struct(F.lit(0.0).alias("total"), F.lit(0.0).alias("best"))
-    return F.aggregate(F.sequence(F.lit(1), F.greatest(F.size(chars), F.lit(1))), start, step,
-                       lambda state: state["best"])
+        return F.when(state["best"] >= enough, state).otherwise(bound(move(state, i), lambda moved: F.struct(
+            moved["counts"].alias("counts"), moved["total"].alias("total"),
+            F.greatest(state["best"], F.when(i >= width, F.lit(math.log2(width)) - moved["total"] / width).otherwise(0.0)).alias("best"))))
+
+    start = F.struct(F.array_repeat(F.lit(0), CHARACTERS).alias("counts"), F.lit(0.0).alias("total"), F.lit(0.0).alias("best"))
+    return F.aggregate(F.sequence(F.lit(1), F.size(places)), start, step, lambda state: state["best"])
 
 
 def _entropy_kind(hit: Column) -> Column:
@@ -84,7 +94,7 @@ def _entropy_kind(hit: Column) -> Column:
     allowed = F.lit(False)
     for pattern in ALLOWED:
         allowed = allowed | hit.rlike(pattern)
-    bits = window_entropy(hit)
+    bits = window_entropy(hit, F.when(is_hex, MIN_BITS["hex"]).otherwise(MIN_BITS["base64"]))
     return (F.when(allowed, F.lit(None).cast("string"))
             .when(is_hex, F.when(bits >= MIN_BITS["hex"], F.lit("entropy_hex")))
             .when(bits >= MIN_BITS["base64"], F.lit("entropy_base64")))
