@@ -10,12 +10,11 @@ from __future__ import annotations
 import inspect
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DateType, StructField, StructType
 
 from dbpulse.operators.snapshots import global_max, latest_snapshot
-from dbpulse.plans import dimension, health, history, ingest, now, reports, trends
+from dbpulse.plans import collection, dimension, health, history, incidents, ingest, now, reports, trends
 from dbpulse.session import checkpoint_dir, fresh_output_dir
-from dbpulse.sources.sinks import KeyedTable, append_partitioned, write_copy_text
+from dbpulse.sources.sinks import KeyedTable, append_partitioned, read_partitioned, write_copy_text
 from dbpulse.sources.tables import Tables
 from dbpulse.streaming import jobs as stream
 from dbpulse.streaming.jobs import insert_if_absent
@@ -29,12 +28,7 @@ def _land(spark: SparkSession, rows: DataFrame, name: str, time_col: str = "coll
     """Append rows to a new metric table (partitioned by target and collect date) and read it back."""
     path = fresh_output_dir(spark, name)
     append_partitioned(rows, path, time_col)
-    return spark.read.schema(_with_date(rows)).parquet(path).select(*rows.columns)
-
-
-def _with_date(rows: DataFrame) -> StructType:
-    """The rows' schema plus the collect_date partition column (a new object)."""
-    return StructType([*rows.schema.fields, StructField("collect_date", DateType())])
+    return read_partitioned(spark, path, rows.schema)
 
 
 # ---- ingest -----------------------------------------------------------------
@@ -110,7 +104,12 @@ def ingest_slow_log(spark: SparkSession, data_dir: str) -> DataFrame:
     path = fresh_output_dir(spark, "ingest-slow-log")
     rows = ingest.slow_log_events(_t(spark, data_dir).slow_log)
     insert_if_absent(spark, rows, path, ["target_id", "start_time", "sql_hash"], "start_time")
-    return spark.read.schema(_with_date(rows)).parquet(path).select(*rows.columns)
+    return read_partitioned(spark, path, rows.schema)
+
+
+def collection_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Health row of every collection run: all modules gated, checked and landed."""
+    return collection.collected_runs(spark, _t(spark, data_dir).get, fresh_output_dir(spark, "collection"))
 
 
 def upsert_sql_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -420,11 +419,6 @@ _DIGEST_DELTA_COLUMNS = ["target_id", "schema_name", "digest", "collect_time", "
                          "delta_timer_ps", "delta_lock_ps", "delta_rows_examined"]
 
 
-# Every public function of this module is a job.
-__all__ = sorted(name for name, obj in list(globals().items())
-                 if inspect.isfunction(obj) and obj.__module__ == __name__ and not name.startswith("_"))
-
-
 # ---- reports ----------------------------------------------------------------
 
 def digest_latency_regression(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -465,3 +459,19 @@ def slow_statement_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def workload_redo_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Workload and redo counters of every status snapshot."""
     return reports.workload_redo_history(_t(spark, data_dir).status_counters)
+
+
+def workload_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spells of hours with far more or far fewer queries than usual."""
+    return incidents.workload_incidents(_t(spark, data_dir).instance_history)
+
+
+def transaction_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every transaction that the session snapshots showed, and whom it blocked."""
+    t = _t(spark, data_dir)
+    return incidents.transaction_profile(t.session_snapshots, t.lock_waits)
+
+
+# Every public function of this module is a job.
+__all__ = sorted(name for name, obj in list(globals().items())
+                 if inspect.isfunction(obj) and obj.__module__ == __name__ and not name.startswith("_"))

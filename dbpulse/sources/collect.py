@@ -3,7 +3,8 @@
 A collection job reads one dataset from a monitored database over JDBC,
 binds the result to the landed table's column list by position, applies the
 table's types, trims text, applies the null policy of its sink, stamps one
-collection time on the whole batch and reports a health row for the run.
+collection time on the whole batch.  ``plans.collection`` does this for every module and
+reports a health row for each run.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -40,12 +41,20 @@ def bind_positional(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.toDF(*columns)
 
 
-def apply_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Cast every column to the table's type (bad values become NULL); binary input is rejected."""
+def reject_binary(df: DataFrame) -> None:
+    """Binary columns are not collected."""
     for field in df.schema.fields:
         if isinstance(field.dataType, T.BinaryType):
             raise TypeError(f"column {field.name} is binary; binary columns are not collected")
-    return df.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def with_types(df: DataFrame, schema: T.StructType, unreadable: str) -> DataFrame:
+    """Cast every column to the table's type; ``unreadable`` marks rows with a value that doesn't fit and becomes NULL."""
+    lost = F.lit(False)
+    for field in schema.fields:
+        if df.schema[field.name].dataType != field.dataType:
+            lost = lost | (F.col(field.name).isNotNull() & F.col(field.name).try_cast(field.dataType).isNull())
+    return df.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields], lost.alias(unreadable))
 
 
 def trim_strings(df: DataFrame) -> DataFrame:
@@ -70,25 +79,3 @@ def stamp_collect_time(df: DataFrame, collect_time: dt.datetime, target_id: str
     if target_id is not None:
         out = out.withColumn("target_id", F.lit(target_id))
     return out
-
-
-class RunHealth:
-    """Counts the rows a collection run writes and reports one health row for it."""
-
-    def __init__(self, module_name: str, target_id: str):
-        self.module_name = module_name
-        self.target_id = target_id
-        self.observation = Observation(f"rows_{module_name}")
-
-    def observe(self, df: DataFrame) -> DataFrame:
-        """The same rows, counted as they are written."""
-        return df.observe(self.observation, F.count(F.lit(1)).alias("rows"))
-
-    def row(self, spark: SparkSession, status: str, finished: dt.datetime, elapsed_ms: float,
-            message: str | None = None) -> DataFrame:
-        """Health row of the run: rows only for an OK run."""
-        rows = self.observation.get.get("rows") if status == "OK" else None
-        schema = ("target_id string, collect_time timestamp, module_name string, status string, "
-                  "rows_collected long, elapsed_ms double, message string")
-        return spark.createDataFrame(
-            [(self.target_id, finished, self.module_name.upper(), status, rows, float(elapsed_ms), message)], schema)

@@ -31,6 +31,12 @@ def append_partitioned(df: DataFrame, path: str, time_col: str = "collect_time",
     grouped_for_write(out, partition_cols).write.mode("append").partitionBy(*partition_cols).parquet(path)
 
 
+def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Rows of a table written by ``append_partitioned``, under the columns and types they had."""
+    dated = T.StructType([*schema.fields, T.StructField("collect_date", T.DateType())])
+    return spark.read.schema(dated).parquet(path).select(*schema.names)
+
+
 def grouped_for_write(df: DataFrame, partition_cols: Sequence[str]) -> DataFrame:
     """Rows of one output partition together, so each gets few files; large partitions stay spread over tasks."""
     return df.hint("rebalance", *[F.col(c) for c in partition_cols])
