@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dbpulse.operators.snapshots import global_max, latest_snapshot
 from dbpulse.plans import collection, dimension, health, history, incidents, ingest, now, reports, trends
 from dbpulse.session import checkpoint_dir, fresh_output_dir
-from dbpulse.sources.sinks import KeyedTable, append_partitioned, read_partitioned, write_copy_text
+from dbpulse.sources.sinks import append_partitioned, read_partitioned, write_copy_text
 from dbpulse.sources.tables import Tables
 from dbpulse.streaming import jobs as stream
 from dbpulse.streaming.jobs import insert_if_absent
@@ -124,10 +124,10 @@ def upsert_sql_text_declared(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _commit_dimension(spark: SparkSession, dim: DataFrame, name: str) -> DataFrame:
-    """Write the dimension as one committed version of a keyed table and read it back."""
-    table = KeyedTable(spark, fresh_output_dir(spark, name), dim.schema)
-    table.apply(0, lambda current: dim)
-    return table.current()
+    """Write the dimension in one commit and read it back."""
+    path = fresh_output_dir(spark, name)
+    dim.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 # ---- current state ----------------------------------------------------------
@@ -368,55 +368,57 @@ def copy_text_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.text(out).withColumnRenamed("value", "line")
 
 
-def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str, str]:
-    checkpoint_dir(spark)
+def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
     base = fresh_output_dir(spark, name)
-    return f"{base}/sink", f"{base}/state", f"{base}/checkpoint"
+    return f"{base}/sink", f"{base}/checkpoint"
 
 
 def stream_status_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arriving status lists landed as global-status rows, each key once; drained result."""
-    sink, _, ckpt = _stream_dirs(spark, "stream-status")
+    sink, ckpt = _stream_dirs(spark, "stream-status")
     stream.status_ingest(spark, stream.stream_table(spark, data_dir, "status_counters"), sink, ckpt).awaitTermination()
     return stream.drop_partition_column(stream.landed_rows(spark, sink)).select(*_GLOBAL_STATUS_COLUMNS)
 
 
 def stream_slow_log_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arriving slow-log re-reads loaded once per entry; drained result."""
-    sink, _, ckpt = _stream_dirs(spark, "stream-slow-log")
+    sink, ckpt = _stream_dirs(spark, "stream-slow-log")
     stream.slow_log_dedup(spark, stream.stream_table(spark, data_dir, "slow_log"), sink, ckpt).awaitTermination()
     return stream.drop_partition_column(stream.landed_rows(spark, sink)).select(*_SLOW_LOG_COLUMNS)
 
 
 def stream_sql_text_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arriving statement-text batches upserted into the text dimension; drained result."""
-    sink, _, ckpt = _stream_dirs(spark, "stream-sql-text")
+    sink, ckpt = _stream_dirs(spark, "stream-sql-text")
     stream.sql_text_upsert(spark, stream.stream_table(spark, data_dir, "digest_texts"), sink, ckpt).awaitTermination()
     return stream.sql_text_result(spark, sink)
 
 
 def stream_digest_delta(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-digest counter deltas maintained as snapshots arrive; drained result."""
-    sink, state, ckpt = _stream_dirs(spark, "stream-digest-delta")
-    stream.digest_delta(spark, stream.stream_table(spark, data_dir, "digest_stats"), sink, state,
-                        ckpt).awaitTermination()
-    return stream.drop_partition_column(stream.landed_rows(spark, sink)).select(*_DIGEST_DELTA_COLUMNS)
+    sink, ckpt = _stream_dirs(spark, "stream-digest-delta")
+    stream.digest_delta(spark, stream.stream_table(spark, data_dir, "digest_stats"), sink, ckpt).awaitTermination()
+    return stream.digest_delta_result(spark, sink)
 
 
 def stream_workload_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Closed per-minute workload rates emitted once each; drained result."""
-    sink, state, ckpt = _stream_dirs(spark, "stream-workload")
-    stream.workload_minute(spark, stream.stream_table(spark, data_dir, "status_counters"), sink, state,
-                           ckpt).awaitTermination()
-    return spark.read.parquet(sink)
+    sink, ckpt = _stream_dirs(spark, "stream-workload")
+    stream.workload_minute(spark, stream.stream_table(spark, data_dir, "status_counters"), sink, ckpt).awaitTermination()
+    return stream.workload_minute_result(spark, sink)
+
+
+def stream_alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alert episodes per server, kept up as status snapshots arrive; drained result."""
+    sink, ckpt = _stream_dirs(spark, "stream-alerts")
+    stream.alert_episodes(spark, stream.stream_table(spark, data_dir, "status_counters"), sink, ckpt).awaitTermination()
+    return stream.alert_episodes_result(spark, sink)
 
 
 _GLOBAL_STATUS_COLUMNS = ["target_id", "collect_time", "variable_name", "variable_value", "variable_value_num",
                           "is_numeric_yn", "variable_category"]
 _SLOW_LOG_COLUMNS = ["target_id", "start_time", "sql_hash", "user_host", "query_time_ms", "lock_time_ms",
                      "rows_sent", "rows_examined", "db_name", "sql_text", "collect_time"]
-_DIGEST_DELTA_COLUMNS = ["target_id", "schema_name", "digest", "collect_time", "prev_collect_time", "delta_count",
-                         "delta_timer_ps", "delta_lock_ps", "delta_rows_examined"]
 
 
 # ---- reports ----------------------------------------------------------------

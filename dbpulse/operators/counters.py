@@ -84,6 +84,12 @@ def counter_deltas(df: DataFrame, keys: Sequence[str], time_col: str, counters:
     (gauges) are carried from the later row unchanged.
     """
     paired = previous_rows(df, keys, time_col, list(counters), split_by_day=split_by_day)
+    return deltas_of_pairs(paired, time_col, counters, max_gap_sec, delta_prefix, keep_prev)
+
+
+def deltas_of_pairs(paired: DataFrame, time_col: str, counters: Sequence[str], max_gap_sec: float | None = None,
+                    delta_prefix: str = "d_", keep_prev: bool = False) -> DataFrame:
+    """``counter_deltas`` of rows that have their previous row beside them, as ``prev_`` columns."""
     prev_time = "prev_" + time_col
     out = paired.where(F.col(prev_time).isNotNull()).withColumn(
         "elapsed_sec", seconds_between(F.col(time_col), F.col(prev_time)))

@@ -188,13 +188,17 @@ def default_schema(col) -> F.Column:
     return F.when(c.isNull() | (c == F.lit("")), F.lit("(global)")).otherwise(c)
 
 
-def sql_digest(digest_stats: DataFrame) -> DataFrame:
-    """Cumulative digest counters per snapshot, default schema label, no empty digests."""
+def digest_rows(digest_stats: DataFrame) -> DataFrame:
+    """Cumulative digest counters with a default schema label, without empty digests; copies stay."""
     src = digest_stats.where(F.col("digest").isNotNull() & (F.col("count_star_cum") > 0))
-    out = src.select(
+    return src.select(
         "target_id", "collect_time", default_schema("schema_name").alias("schema_name"), "digest",
         *[F.col(c).cast(COUNTER).alias(c) for c in DIGEST_COUNTERS], "first_seen", "last_seen")
-    return out.dropDuplicates(["target_id", "collect_time", "schema_name", "digest"])
+
+
+def sql_digest(digest_stats: DataFrame) -> DataFrame:
+    """Cumulative digest counters per snapshot, default schema label, no empty digests."""
+    return digest_rows(digest_stats).dropDuplicates(["target_id", "collect_time", "schema_name", "digest"])
 
 
 def innodb_trx(session_snapshots: DataFrame) -> DataFrame:

@@ -1,14 +1,10 @@
-"""Writers for landed tables: partitioned appends, bulk-load text, keyed tables.
+"""Writers for landed tables: partitioned appends, bulk-load text.
 
 * ``append_partitioned`` lands metric rows partitioned by target and
   collect date, so later jobs prune partitions by date and spread by target.
 * ``copy_text_lines`` renders rows as tab-separated bulk-load text (``\\N`` for
   NULL, backslash escapes), built from column expressions; only doubles use
   a vectorized helper to print the shortest round-tripping text.
-* ``KeyedTable`` keeps a keyed table as versioned Parquet folders: each
-  applied batch writes a complete new version and commits it with a marker
-  file, so readers never see a half-written table and re-applying a batch
-  that is already committed does nothing.
 """
 
 from __future__ import annotations
@@ -87,54 +83,3 @@ def copy_text_lines(df: DataFrame) -> DataFrame:
 def write_copy_text(df: DataFrame, path: str) -> None:
     """Write bulk-load text files (one line per row) to a folder."""
     copy_text_lines(df).write.mode("overwrite").text(path)
-
-
-class KeyedTable:
-    """A keyed table stored as committed versions ``<path>/v=<n>.<writer>.<batch>`` (Parquet).
-
-    A version is committed once its ``_SUCCESS`` marker exists; the current
-    table is the highest committed version.  ``apply`` writes the merged
-    result of one batch as the next version.  The name keeps who wrote which
-    batch: a repeat of that batch is skipped, while a new writer (a stream with
-    a new checkpoint) starts counting its batches from 0 and loses none.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.schema = schema
-
-    def _fs(self):
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(self.path)
-        return p.getFileSystem(conf), p, jvm
-
-    def committed_versions(self) -> list[str]:
-        """Names of the committed versions, oldest first."""
-        fs, base, jvm = self._fs()
-        if not fs.exists(base):
-            return []
-        out = []
-        for status in fs.listStatus(base):
-            name = status.getPath().getName()
-            if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                out.append(name)
-        return sorted(out)
-
-    def current(self) -> DataFrame:
-        versions = self.committed_versions()
-        if not versions:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{self.path}/{versions[-1]}")
-
-    def apply(self, batch_id: int, merge, writer: str = "0") -> bool:
-        """Write ``merge(current)`` as the next version unless ``writer`` already committed this batch."""
-        versions = self.committed_versions()
-        if any(name.split(".", 1)[1] == f"{writer}.{batch_id}" for name in versions):
-            return False
-        place = int(versions[-1][2:].split(".")[0]) + 1 if versions else 0
-        merged = merge(self.current())
-        merged.select(*[f.name for f in self.schema.fields]).write.mode("overwrite").parquet(
-            f"{self.path}/v={place:012d}.{writer}.{batch_id}")
-        return True

@@ -1,21 +1,15 @@
 """Structured Streaming forms of the ingest, dimension and delta jobs.
 
-Every stream reads arriving files of a raw table and commits each
-micro-batch with ``foreachBatch`` into a Parquet sink whose writes are
-idempotent per batch, so a restart from the checkpoint neither loses nor
-repeats rows:
+Every stream reads arriving files of a raw table and commits each micro-batch
+with ``foreachBatch``, in a write that a repeat of the batch repeats exactly, so
+a restart from the checkpoint neither loses nor repeats rows:
 
-* status ingest and slow-log load: insert-if-absent (anti join on the key
+* status ingest and slow-log load insert what is absent (anti join on the key
   against the sink's affected date partitions, then append);
-* statement-text dimension: newest-batch-wins upsert into a versioned keyed
-  table (one committed version per micro-batch);
-* digest deltas: raw digest rows are landed as the per-digest state; each
-  batch recomputes deltas only for the touched digests inside a 120 s
-  horizon around the new rows (a late row takes its place in time order and
-  re-states its successor), and the touched date partitions of the output
-  are overwritten atomically;
-* workload minutes: raw status rows are landed; a minute is emitted once it
-  is closed (the target has a newer minute) and never again.
+* statement texts, digest deltas and alert episodes go to a change log with one
+  partition per batch, from which readers take the newest row per key;
+* digest deltas, workload minutes and alert episodes keep each series' recent
+  snapshots as keyed state (``streaming.state``) and read nothing landed.
 """
 
 from __future__ import annotations
@@ -23,17 +17,20 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dbpulse.operators.counters import counter_deltas
+from dbpulse.functions.columns import DEC, minute_bucket, numeric_or_null
+from dbpulse.operators.counters import deltas_of_pairs
 from dbpulse.operators.upsert import pick_per_key
 from dbpulse.plans import ingest
 from dbpulse.plans.dimension import SQL_TEXT_COLUMNS, SQL_TEXT_KEYS
-from dbpulse.plans.now import WORKLOAD_COUNTERS, status_snapshots
+from dbpulse.plans.now import WORKLOAD_COUNTERS, WORKLOAD_GAUGES
 from dbpulse.plans.trends import workload_minute_rates
-from dbpulse.sources.sinks import KeyedTable, grouped_for_write
+from dbpulse.sources.sinks import grouped_for_write
+from dbpulse.streaming import state
+from dbpulse.streaming.state import one_row_per_snapshot, with_previous
 
 DIGEST_COUNTERS = ["count_star_cum", "sum_timer_wait_ps_cum", "sum_lock_time_ps_cum", "sum_rows_examined_cum"]
 DIGEST_GAP_SEC = 120
@@ -93,8 +90,9 @@ def insert_if_absent(spark: SparkSession, rows: DataFrame, path: str, keys: list
 
 
 def _run(query_df: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
-         available_now: bool = True, processing_time: str | None = None):
+         available_now: bool = True, processing_time: str | None = None, update: bool = False):
     writer = query_df.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+    writer = writer.outputMode("update") if update else writer
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
     return writer.start()
 
@@ -113,6 +111,18 @@ def status_ingest(spark: SparkSession, source: DataFrame, sink: str, checkpoint:
 
 # ---- slow log ------------------------------------------------------------------
 
+def _overwrite_partitions(spark: SparkSession, path: str, rows: DataFrame, keys: list[str], time_col: str) -> None:
+    """Replace rows with the same key in the touched (target, date) partitions of ``path``."""
+    rows = rows.withColumn("collect_date", F.to_date(F.col(time_col)))
+    existing = _read_sink(spark, path, rows.schema)
+    touched = rows.select("target_id", "collect_date").distinct()
+    kept = existing.join(touched, ["target_id", "collect_date"], "left_semi").join(rows.select(*keys), keys, "left_anti")
+    # Materialise before overwriting the folder it was read from.
+    merged = kept.unionByName(rows).checkpoint(eager=True)
+    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("target_id", "collect_date").parquet(path))
+
+
 def slow_log_dedup(spark: SparkSession, source: DataFrame, sink: str, checkpoint: str, **trigger):
     """Load overlapping slow-log re-reads, keeping each entry's copy from the earliest batch time.
 
@@ -133,112 +143,111 @@ def slow_log_dedup(spark: SparkSession, source: DataFrame, sink: str, checkpoint
     return _run(source, handle, checkpoint, **trigger)
 
 
-# ---- statement text ------------------------------------------------------------
+# ---- change log ----------------------------------------------------------------
 
-SQL_TEXT_STATE_SCHEMA = T.StructType([
-    T.StructField("target_id", T.StringType()), T.StructField("schema_name", T.StringType()),
-    T.StructField("digest", T.StringType()), T.StructField("digest_text", T.StringType()),
-    T.StructField("digest_text_hash", T.StringType()), T.StructField("sql_type", T.StringType()),
-    T.StructField("first_seen", T.TimestampType()), T.StructField("last_seen", T.TimestampType()),
-    T.StructField("batch_time", T.TimestampType()),
-])
+def log_changes(rows: DataFrame, path: str, batch_id: int, writer: str) -> None:
+    """Write one batch's changes as a partition of their own; writing the batch again replaces it.
 
+    ``writer`` names the stream by its checkpoint: one with a new checkpoint
+    counts its batches from 0 again and replaces none of the earlier ones.
+    """
+    stream = hashlib.sha256(writer.encode()).hexdigest()[:16]
+    rows.withColumn("written", F.current_timestamp()).write.mode("overwrite").parquet(f"{path}/writer={stream}/batch={batch_id}")
 
-def sql_text_upsert(spark: SparkSession, source: DataFrame, sink: str, checkpoint: str, **trigger):
-    """Upsert arriving statement-text batches; the newest batch wins per key."""
-    table = KeyedTable(spark, sink, SQL_TEXT_STATE_SCHEMA)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = ingest.sql_text_rows(batch).withColumnRenamed("collect_time", "batch_time")
+def newest_changes(spark: SparkSession, path: str, keys: list[str], order: Column | None = None) -> DataFrame:
+    """The newest row per key of a change log: by ``order``, or by when it was written."""
+    log = spark.read.option("basePath", path).parquet(f"{path}/writer=*/batch=*")
+    newest = pick_per_key(log, keys, F.struct("written", "batch") if order is None else order)
+    return newest.select(*[c for c in log.columns if c not in ("written", "writer", "batch")])
+
 
-        def merge(current: DataFrame) -> DataFrame:
-            both = current.unionByName(rows.select(*current.columns))
-            return pick_per_key(both, SQL_TEXT_KEYS, F.struct("batch_time", "last_seen"), newest=True)
+# ---- statement text ------------------------------------------------------------
 
-        table.apply(batch_id, merge, writer=hashlib.sha256(checkpoint.encode()).hexdigest()[:16])
+def sql_text_upsert(spark: SparkSession, source: DataFrame, sink: str, checkpoint: str, **trigger):
+    """Log arriving statement-text batches, one row per key; the newest batch time wins."""
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        rows = pick_per_key(ingest.sql_text_rows(batch), SQL_TEXT_KEYS, F.struct("collect_time", "last_seen"))
+        log_changes(rows.withColumnRenamed("collect_time", "batch_time"), sink, batch_id, checkpoint)
 
     return _run(source, handle, checkpoint, **trigger)
 
 
 def sql_text_result(spark: SparkSession, sink: str) -> DataFrame:
-    return KeyedTable(spark, sink, SQL_TEXT_STATE_SCHEMA).current().select(*SQL_TEXT_COLUMNS)
+    """The text dimension as logged so far."""
+    return newest_changes(spark, sink, SQL_TEXT_KEYS, F.struct("batch_time", "last_seen")).select(*SQL_TEXT_COLUMNS)
 
 
 # ---- digest deltas ---------------------------------------------------------------
 
-def _overwrite_partitions(spark: SparkSession, path: str, rows: DataFrame, keys: list[str], time_col: str) -> None:
-    """Replace rows with the same key in the touched (target, date) partitions of ``path``."""
-    rows = rows.withColumn("collect_date", F.to_date(F.col(time_col)))
-    existing = _read_sink(spark, path, rows.schema)
-    touched = rows.select("target_id", "collect_date").distinct()
-    kept = existing.join(touched, ["target_id", "collect_date"], "left_semi").join(rows.select(*keys), keys, "left_anti")
-    # Materialise before overwriting the folder it was read from.
-    merged = kept.unionByName(rows).checkpoint(eager=True)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("target_id", "collect_date").parquet(path))
+DIGEST_KEYS = ["target_id", "schema_name", "digest"]
+DIGEST_DELTA = dict(zip(DIGEST_COUNTERS, ["delta_count", "delta_timer_ps", "delta_lock_ps", "delta_rows_examined"], strict=True))
 
 
-def digest_delta(spark: SparkSession, source: DataFrame, sink: str, state: str, checkpoint: str, **trigger):
-    """Per-digest counter deltas as snapshots arrive, late rows placed in time order."""
-    entity = ["target_id", "schema_name", "digest"]
-    raw_keys = entity + ["collect_time"]
+def digest_delta(spark: SparkSession, source: DataFrame, sink: str, checkpoint: str, lateness_sec: float = 86400.0, **trigger):
+    """Log per-digest counter deltas as snapshots arrive.
 
+    A late row takes its place in time order and the one after it is logged
+    again, if it arrives within ``lateness_sec`` of the digest's newest one.
+    """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        new = ingest.sql_digest(batch).select(*raw_keys, *DIGEST_COUNTERS)
-        insert_if_absent(spark, new, state, raw_keys, "collect_time")
-        span = new.groupBy(*entity).agg(F.min("collect_time").alias("__lo"), F.max("collect_time").alias("__hi"))
-        horizon = F.make_dt_interval(secs=F.lit(float(DIGEST_GAP_SEC)))
-        raw = _read_sink(spark, state, new.withColumn("collect_date", F.to_date("collect_time")).schema)
-        # Date partitions older than the earliest new row's horizon are pruned at the scan.
-        first_day = F.to_date(span.agg(F.min("__lo")).scalar() - horizon)
-        context = (raw.where(F.col("collect_date") >= first_day).join(span, entity, "inner")
-                   .where((F.col("collect_time") >= F.col("__lo") - horizon)
-                          & (F.col("collect_time") <= F.col("__hi") + horizon)))
-        d = counter_deltas(context.drop("collect_date"), entity, "collect_time", DIGEST_COUNTERS,
-                           max_gap_sec=DIGEST_GAP_SEC)
-        restated = d.where(F.col("collect_time") >= F.col("__lo")).select(
-            *entity, "collect_time", "prev_collect_time",
-            *[F.col("d_" + c).cast("decimal(20,0)").alias(o) for c, o in zip(
-                DIGEST_COUNTERS, ["delta_count", "delta_timer_ps", "delta_lock_ps", "delta_rows_examined"])])
-        _overwrite_partitions(spark, sink, restated, raw_keys, "collect_time")
+        deltas = deltas_of_pairs(batch, "collect_time", DIGEST_COUNTERS, DIGEST_GAP_SEC)
+        log_changes(deltas.select(*DIGEST_KEYS, "collect_time", "prev_collect_time",
+                                  *[F.col(f"d_{c}").cast("decimal(20,0)").alias(o) for c, o in DIGEST_DELTA.items()]), sink, batch_id, checkpoint)
+
+    rows = ingest.digest_rows(source)
+    return _run(with_previous(rows, DIGEST_KEYS, DIGEST_COUNTERS, lateness_sec), handle, checkpoint, update=True, **trigger)
 
-    return _run(source, handle, checkpoint, **trigger)
+
+def digest_delta_result(spark: SparkSession, sink: str) -> DataFrame:
+    """Every digest interval as logged so far."""
+    return newest_changes(spark, sink, [*DIGEST_KEYS, "collect_time"]).select(
+        *DIGEST_KEYS, "collect_time", "prev_collect_time", *DIGEST_DELTA.values())
 
 
 # ---- workload minutes --------------------------------------------------------------
 
-def workload_minute(spark: SparkSession, source: DataFrame, sink: str, state: str, checkpoint: str, **trigger):
-    """Closed per-minute workload rates per target; each minute emitted once."""
-    keys = ["target_id", "collect_time", "variable_name"]
+def workload_minute(spark: SparkSession, source: DataFrame, sink: str, checkpoint: str, **trigger):
+    """Per-minute workload rates per target, each minute written once, when a later one has begun."""
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        deltas = deltas_of_pairs(batch, "collect_time", list(WORKLOAD_COUNTERS), STATUS_GAP_SEC)
+        log_changes(workload_minute_rates(deltas.withColumn("bucket_time", minute_bucket("collect_time"))), sink, batch_id, checkpoint)
 
+    names = {**WORKLOAD_COUNTERS, **WORKLOAD_GAUGES}
+    listed = source.where(ingest.status_category("variable_name").isNotNull())
+    return _run(with_previous(_status_values(listed, names), ["target_id"], list(names)), handle, checkpoint, update=True, **trigger)
+
+
+def workload_minute_result(spark: SparkSession, sink: str) -> DataFrame:
+    """Every minute written so far."""
+    return newest_changes(spark, sink, ["target_id", "bucket_time"])
+
+
+def _status_values(rows: DataFrame, names: dict[str, str]) -> DataFrame:
+    """Status lists with a column for each of the variables, mostly one row per snapshot."""
+    value = numeric_or_null("variable_value", DEC)
+    wide = rows.select("target_id", "collect_time", *[
+        F.when(F.upper("variable_name") == name.upper(), value).alias(out) for out, name in names.items()])
+    return one_row_per_snapshot(wide, ["target_id"], list(names))
+
+
+# ---- alert episodes ------------------------------------------------------------------
+
+ALERT_VARIABLES = {"threads": "Threads_running", "waits": "Innodb_row_lock_current_waits"}
+
+
+def alert_episodes(spark: SparkSession, source: DataFrame, sink: str, checkpoint: str, **trigger):
+    """Log each server's alert episodes as they begin, grow, join and split."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        gs = ingest.global_status(batch)
-        insert_if_absent(spark, gs, state, keys, "collect_time")
-        targets = gs.select("target_id").distinct()
-        raw = _read_sink(spark, state, gs.withColumn("collect_date", F.to_date("collect_time")).schema)
-        raw = raw.join(targets, ["target_id"], "left_semi")
-        newest = raw.groupBy("target_id").agg(F.max("collect_time").alias("__newest"))
-        out_schema = T.StructType([T.StructField("target_id", T.StringType()),
-                                   T.StructField("bucket_time", T.TimestampType())])
-        done = (_read_sink(spark, sink, out_schema).groupBy("target_id")
-                .agg(F.max("bucket_time").alias("__done")))
-        bounds = newest.join(done, ["target_id"], "left")
-        # Only rows from just before the first minute still to emit are paired: the
-        # date-partition filter and the time filter run before the pivot.
-        start = F.col("__done") + F.make_dt_interval(mins=F.lit(1)) - F.make_dt_interval(
-            secs=F.lit(float(STATUS_GAP_SEC)))
-        recent = (raw.join(bounds, ["target_id"], "inner")
-                  .where(F.col("__done").isNull() | ((F.col("collect_date") >= F.to_date(start))
-                                                     & (F.col("collect_time") >= start)))
-                  .select(*gs.columns))
-        snaps = status_snapshots(recent).join(bounds, ["target_id"], "inner")
-        d = counter_deltas(snaps, ["target_id"], "collect_time", list(WORKLOAD_COUNTERS), max_gap_sec=STATUS_GAP_SEC)
-        d = (d.withColumn("bucket_time", F.date_trunc("minute", "collect_time"))
-             .where((F.col("bucket_time") < F.date_trunc("minute", "__newest"))
-                    & (F.col("__done").isNull() | (F.col("bucket_time") > F.col("__done")))))
-        workload_minute_rates(d).write.mode("append").parquet(sink)
+        log_changes(batch, sink, batch_id, checkpoint)
 
-    return _run(source, handle, checkpoint, **trigger)
+    changes = state.alert_episodes(_status_values(source, ALERT_VARIABLES), ["target_id"], list(ALERT_VARIABLES))
+    return _run(changes, handle, checkpoint, update=True, **trigger)
+
+
+def alert_episodes_result(spark: SparkSession, sink: str) -> DataFrame:
+    """The episodes as logged so far; one still open counts."""
+    return newest_changes(spark, sink, ["target_id", "start_time"]).where("end_time is not null")
 
 
 def drop_partition_column(df: DataFrame) -> DataFrame:

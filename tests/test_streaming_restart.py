@@ -7,11 +7,17 @@ batch job over all rows, and a restart without new files must add nothing.
 
 from __future__ import annotations
 
+import datetime as dt
+import random
+from decimal import Decimal
+
+import pandas as pd
 from pyspark.sql import functions as F
 
 from dbpulse.plans import history, ingest
-from dbpulse.session import checkpoint_dir
+from dbpulse.plans.trends import workload_minutes
 from dbpulse.streaming import jobs as stream
+from dbpulse.streaming import state
 
 
 def _pieces(spark, src, raw, time_col="collect_time"):
@@ -32,20 +38,15 @@ def _rows(df):
 
 
 def test_digest_delta_stream_with_late_rows_and_restart(spark, data_root, tmp_path):
-    checkpoint_dir(spark)
     raw = spark.read.parquet(f"{data_root}/sf0.001/digest_stats.parquet")
-    src, sink, state, ckpt = (str(tmp_path / n) for n in ("src", "sink", "state", "ckpt"))
+    src, sink, ckpt = (str(tmp_path / n) for n in ("src", "sink", "ckpt"))
     pieces = _pieces(spark, src, raw)
-    pieces[0][1].write.parquet(pieces[0][0])
-    stream.digest_delta(spark, _source(spark, src, raw.schema), sink, state, ckpt).awaitTermination()
-    for path, df in pieces[1:]:
-        df.write.parquet(path)
-    stream.digest_delta(spark, _source(spark, src, raw.schema), sink, state, ckpt).awaitTermination()
-    stream.digest_delta(spark, _source(spark, src, raw.schema), sink, state, ckpt).awaitTermination()
-    got = stream.drop_partition_column(spark.read.parquet(sink)).select(
-        "target_id", "schema_name", "digest", "collect_time", "prev_collect_time", "delta_count", "delta_timer_ps",
-        "delta_lock_ps", "delta_rows_examined")
-    assert _rows(got) == _rows(history.digest_delta_history(ingest.sql_digest(raw)))
+    for wave in (pieces[:1], pieces[1:], []):
+        for path, df in wave:
+            df.write.parquet(path)
+        stream.digest_delta(spark, _source(spark, src, raw.schema), sink, ckpt).awaitTermination()
+    expect = history.digest_delta_history(ingest.sql_digest(raw))
+    assert _rows(stream.digest_delta_result(spark, sink).select(*expect.columns)) == _rows(expect)
 
 
 def test_status_ingest_stream_restart_emits_each_row_once(spark, data_root, tmp_path):
@@ -86,19 +87,56 @@ def test_slow_log_and_text_streams_match_batch(spark, data_root, tmp_path):
 
 
 def test_workload_minute_stream_across_restart(spark, data_root, tmp_path):
-    from dbpulse.plans.trends import workload_minutes
-
-    checkpoint_dir(spark)
     raw = spark.read.parquet(f"{data_root}/sf0.01/status_counters.parquet")
-    src, sink, state, ckpt = (str(tmp_path / n) for n in ("src", "sink", "state", "ckpt"))
+    src, sink, ckpt = (str(tmp_path / n) for n in ("src", "sink", "ckpt"))
     cut = raw.agg(F.percentile_approx(F.unix_micros("collect_time"), 0.5)).collect()[0][0]
-    raw.where(F.unix_micros("collect_time") < cut).write.parquet(f"{src}/a")
-    stream.workload_minute(spark, _source(spark, src, raw.schema), sink, state, ckpt).awaitTermination()
-    first = spark.read.parquet(sink).count()
-    raw.where(F.unix_micros("collect_time") >= cut).write.parquet(f"{src}/b")
-    stream.workload_minute(spark, _source(spark, src, raw.schema), sink, state, ckpt).awaitTermination()
-    stream.workload_minute(spark, _source(spark, src, raw.schema), sink, state, ckpt).awaitTermination()
-    got = spark.read.parquet(sink)
-    assert 0 < first < got.count()
+    emitted = []
+    for piece, rows in (("a", raw.where(F.unix_micros("collect_time") < cut)), ("b", raw.where(F.unix_micros("collect_time") >= cut)), ("c", raw.limit(100))):
+        rows.write.parquet(f"{src}/{piece}")
+        stream.workload_minute(spark, _source(spark, src, raw.schema), sink, ckpt).awaitTermination()
+        emitted.append(spark.read.parquet(f"{sink}/writer=*/batch=*").count())
+    # The last piece repeats old rows: no minute comes out again.
+    assert 0 < emitted[0] < emitted[1] == emitted[2]
     expect = workload_minutes(raw, None)
-    assert _rows(got.select(*expect.columns)) == _rows(expect)
+    assert _rows(stream.workload_minute_result(spark, sink).select(*expect.columns)) == _rows(expect)
+
+
+def test_alert_episodes_do_not_depend_on_the_order_of_arrival(spark, tmp_path):
+    rng = random.Random(8)
+    start, rows = dt.datetime(2026, 1, 1), []
+    for second in range(0, 3000, 5):
+        if rng.random() < 0.9:  # some snapshots are missing, so runs break there
+            when = start + dt.timedelta(seconds=second, microseconds=rng.choice([0, 0, 400]))
+            rows.append(("t", when, rng.choice(["Threads_running", "THREADS_RUNNING"]), str(rng.choice([5, 31, 31, 40, 55]))))
+            if rng.random() < 0.5:
+                rows.append(("t", when, "Innodb_row_lock_current_waits", rng.choice(["0", "12", "1.5", None, "x"])))
+    schema = "target_id string, collect_time timestamp, variable_name string, variable_value string"
+    whole, pieces = str(tmp_path / "whole"), str(tmp_path / "pieces")
+    spark.createDataFrame(rows, schema).write.parquet(f"{whole}/a")
+    source = _source(spark, whole, spark.createDataFrame([], schema).schema)
+    stream.alert_episodes(spark, source, f"{whole}-sink", f"{whole}-ckpt").awaitTermination()
+    expect = _rows(stream.alert_episodes_result(spark, f"{whole}-sink"))
+    rng.shuffle(rows)
+    for n in range(4):  # every piece holds rows from all over the time, and some of the piece before
+        spark.createDataFrame(rows[max(0, n * len(rows) // 4 - 20):(n + 1) * len(rows) // 4], schema).write.parquet(f"{pieces}/{n}")
+        stream.alert_episodes(spark, _source(spark, pieces, source.schema), f"{pieces}-sink", f"{pieces}-ckpt").awaitTermination()
+    assert len(expect) > 20 and _rows(stream.alert_episodes_result(spark, f"{pieces}-sink")) == expect
+
+
+def test_settled_alert_episodes_go_on_and_their_state_stays_small(spark):
+    class Held:
+        exists, value = False, None
+
+        def update(self, value):
+            self.exists, self.value = True, value
+
+        @property
+        def get(self):
+            return self.value
+
+    held, known = Held(), {}
+    step = state.episode_step(gap_sec=15, lateness_sec=60)
+    for n in range(200):  # one snapshot every 10 seconds: 150 alerts, then normal ones
+        frame = pd.DataFrame([(n * 10_000_000, Decimal(35 if n < 150 else 1), None)], dtype=object)
+        known.update({row[0]: row[1:] for row in step(state.Series(held), [frame], held)})
+    assert known == {0: (1490_000_000, 150, "WARNING", "35", None)} and len(held.get[0]) < 1000

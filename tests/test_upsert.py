@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from dbpulse.operators.upsert import upsert_ignore, upsert_update
 from dbpulse.plans.dimension import SQL_TEXT_COLUMNS, SQL_TEXT_DECLARED_UPDATES, SQL_TEXT_KEYS, sql_text_dimension
 from dbpulse.plans.ingest import slow_log_entries, slow_log_events, sql_text_rows
-from dbpulse.sources.sinks import KeyedTable
+from dbpulse.streaming.jobs import log_changes, newest_changes
 
 UTC = dt.timezone.utc
 T0 = dt.datetime(2026, 5, 1, 12, 0, tzinfo=UTC)
@@ -87,12 +87,9 @@ def test_insert_if_absent_fold_equals_first_batch_wins(spark):
     assert table.count() == 2
 
 
-def test_keyed_table_skips_committed_batch(spark, tmp_path):
-    schema = "k string, v long"
-    table = KeyedTable(spark, str(tmp_path / "dim"), spark.createDataFrame([], schema).schema)
-    batch = spark.createDataFrame([("a", 1)], schema)
-    assert table.apply(0, lambda cur: upsert_update(cur, batch, ["k"], "v"))
-    assert not table.apply(0, lambda cur: upsert_update(cur, batch, ["k"], "v"))
-    batch2 = spark.createDataFrame([("a", 2), ("b", 1)], schema)
-    assert table.apply(1, lambda cur: upsert_update(cur, batch2, ["k"], "v"))
-    assert sorted(tuple(r) for r in table.current().collect()) == [("a", 2), ("b", 1)]
+def test_change_log_holds_a_repeated_batch_once(spark, tmp_path):
+    log, schema = str(tmp_path / "log"), "k string, v long"
+    for batch, rows in ((0, [("a", 1)]), (0, [("a", 1)]), (1, [("a", 2), ("b", 1)]), (1, [("a", 2), ("b", 1)])):
+        log_changes(spark.createDataFrame(rows, schema), log, batch, "checkpoint")
+    assert spark.read.parquet(f"{log}/writer=*/batch=*").count() == 3
+    assert sorted(tuple(r) for r in newest_changes(spark, log, ["k"]).collect()) == [("a", 2), ("b", 1)]
