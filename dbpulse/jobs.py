@@ -11,7 +11,7 @@ import inspect
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dbpulse.operators.snapshots import global_max, latest_snapshot
+from dbpulse.operators.snapshots import global_max, latest_snapshot, newest_per_key
 from dbpulse.plans import collection, dimension, health, history, incidents, ingest, now, reports, trends
 from dbpulse.session import checkpoint_dir, fresh_output_dir
 from dbpulse.sources.sinks import append_partitioned, read_partitioned, write_copy_text
@@ -153,7 +153,7 @@ def processlist_now(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_sql_now(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statement digests ranked by elapsed time in the newest interval."""
     t = _t(spark, data_dir)
-    return now.top_sql_now(ingest.sql_digest(t.digest_stats), t.digest_texts)
+    return now.top_sql_now(ingest.digest_rows(t.digest_stats), t.digest_texts)
 
 
 def innodb_trx_now(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -230,7 +230,7 @@ def buffer_pool_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sql_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per target and closed minute: statement executions and latency."""
-    return trends.sql_trend(ingest.sql_digest(_t(spark, data_dir).digest_stats))
+    return trends.sql_trend(ingest.digest_rows(_t(spark, data_dir).digest_stats))
 
 
 def file_io_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -338,27 +338,33 @@ def slow_sql_status(spark: SparkSession, data_dir: str) -> DataFrame:
 def summary_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
     """One headline row per target over ten current-state views."""
     t = _t(spark, data_dir)
-    sc = t.status_counters
+    # Several views ask when a server last reported: the answer is a small table of its own.
+    beats = _settled(newest_per_key(t.status_counters, name="collect_time"), "newest-status")
     as_of = global_max(t.collector_health, "collect_time")
-    active = now.active_session_now(ingest.active_session(t.session_snapshots), sc)
-    plist = now.processlist_now(ingest.processlist(t.session_snapshots), sc, as_of)
-    locks = now.lock_tree_now(ingest.lock_wait(t.lock_waits), sc)
+    active = now.active_session_now(ingest.active_session(t.session_snapshots), beats)
+    plist = now.processlist_now(ingest.processlist(t.session_snapshots), beats, as_of)
     risk_views = {
-        "WORKLOAD": [now.workload_now(sc)],
-        "SESSION": [active, plist],
-        "TRX": [now.innodb_trx_now(ingest.innodb_trx(t.session_snapshots), sc)],
-        "LOCK": [locks],
-        "BUFPOOL": [now.buffer_pool_now(ingest.buffer_pool(t.buffer_pools))],
-        "TBLLOCK": [now.table_lock_now(ingest.table_lock(t.object_wait_stats))],
-        "SQL": [now.top_sql_ranked(ingest.sql_digest(t.digest_stats))],
-        "INDEX": [now.index_io_now(ingest.index_io(t.object_wait_stats))],
-        "FILEIO": [now.file_io_now(ingest.file_io(t.file_io))],
+        "WORKLOAD": now.workload_now(t.status_counters),
+        "SESSION": active.select("target_id", "risk_level").unionByName(plist.select("target_id", "risk_level")),
+        "TRX": now.innodb_trx_now(ingest.innodb_trx(t.session_snapshots), beats),
+        "LOCK": now.lock_tree_now(ingest.lock_wait(t.lock_waits), beats),
+        "BUFPOOL": now.buffer_pool_now(ingest.buffer_pool(t.buffer_pools)),
+        "TBLLOCK": now.table_lock_now(ingest.table_lock(t.object_wait_stats)),
+        "SQL": now.top_sql_ranked(ingest.digest_rows(t.digest_stats)),
+        "INDEX": now.index_io_now(ingest.index_io(t.object_wait_stats)),
+        "FILEIO": now.file_io_now(ingest.file_io(t.file_io)),
     }
-    mh = health.module_health_now(t.collector_health, sc, as_of)
-    return health.summary_kpi(sc, risk_views, [active, plist], locks, mh,
+    return health.summary_kpi(beats, risk_views, health.module_health_now(t.collector_health, beats, as_of),
                               ingest.target_capability(t.setting_snapshots))
 
 
+def _settled(rows: DataFrame, name: str) -> DataFrame:
+    """Write a small result that several views share, and read it back."""
+    path = fresh_output_dir(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 # ---- export and streams --------------------------------------------------------
 
 def copy_text_export(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -76,6 +76,11 @@ SYSTEM_SCHEMAS = ["mysql", "performance_schema", "information_schema", "sys"]
 SQL_TYPES = ["SELECT", "INSERT", "UPDATE", "DELETE", "CALL", "REPLACE"]
 
 
+def snapshot_keys(df: DataFrame) -> list[str]:
+    """What names a snapshot, with the day column where a table is partitioned by it, so that views can prune days."""
+    return ["target_id", "collect_time", *(["collect_date"] if "collect_date" in df.columns else [])]
+
+
 def status_category(name_col) -> F.Column:
     """Category of a whitelisted status variable, NULL for any other name."""
     name = F.upper(F.col(name_col) if isinstance(name_col, str) else name_col)
@@ -90,12 +95,12 @@ def global_status(status_counters: DataFrame) -> DataFrame:
     """Typed global-status rows: whitelist, numeric parse, category."""
     # Rows equal in (target, time, name) are copies, so a whole-row distinct is
     # the key de-duplication (a hash aggregate with map-side combining).
-    src = (status_counters.select("target_id", "collect_time", "variable_name", "variable_value")
+    src = (status_counters.select(*snapshot_keys(status_counters), "variable_name", "variable_value")
            .withColumn("variable_category", status_category("variable_name"))
            .where(F.col("variable_category").isNotNull())
            .distinct())
     return src.select(
-        "target_id", "collect_time", "variable_name", "variable_value",
+        *snapshot_keys(src), "variable_name", "variable_value",
         numeric_or_null("variable_value", DEC).alias("variable_value_num"),
         yn(is_numeric_text("variable_value")).alias("is_numeric_yn"),
         "variable_category")
@@ -163,7 +168,7 @@ def active_session(session_snapshots: DataFrame) -> DataFrame:
     waiting = F.col("wait_event").isNotNull() & (F.col("wait_event") != F.lit("idle"))
     keep = (F.col("command") != F.lit("Sleep")) | waiting
     return session_snapshots.where(F.coalesce(keep, F.lit(False))).select(
-        "target_id", "collect_time", "thread_id", "processlist_id", "user_name", "host", "db_name",
+        *snapshot_keys(session_snapshots), "thread_id", "processlist_id", "user_name", "host", "db_name",
         "command", "wait_event", wait_class("wait_event").alias("wait_class"), "proc_state", "time_sec",
         "digest", F.col("sql_text").alias("sql_text_sample"), sha256_text("sql_text").alias("sql_text_hash"),
         "lock_time_ms", "rows_examined", "rows_sent")
@@ -172,7 +177,7 @@ def active_session(session_snapshots: DataFrame) -> DataFrame:
 def processlist(session_snapshots: DataFrame) -> DataFrame:
     """Non-sleeping connections per snapshot with a hash of the statement text."""
     return session_snapshots.where(F.col("command") != F.lit("Sleep")).select(
-        "target_id", "collect_time", F.col("processlist_id").alias("id"), "user_name", "host", "db_name",
+        *snapshot_keys(session_snapshots), F.col("processlist_id").alias("id"), "user_name", "host", "db_name",
         "command", "time_sec", "time_ms", "proc_state", F.col("sql_text").alias("info"),
         sha256_text("sql_text").alias("info_hash"), F.col("rows_examined").alias("examined_rows"))
 
@@ -192,7 +197,7 @@ def digest_rows(digest_stats: DataFrame) -> DataFrame:
     """Cumulative digest counters with a default schema label, without empty digests; copies stay."""
     src = digest_stats.where(F.col("digest").isNotNull() & (F.col("count_star_cum") > 0))
     return src.select(
-        "target_id", "collect_time", default_schema("schema_name").alias("schema_name"), "digest",
+        *snapshot_keys(src), default_schema("schema_name").alias("schema_name"), "digest",
         *[F.col(c).cast(COUNTER).alias(c) for c in DIGEST_COUNTERS], "first_seen", "last_seen")
 
 
@@ -205,7 +210,7 @@ def innodb_trx(session_snapshots: DataFrame) -> DataFrame:
     """Open transactions per snapshot with age, lock-wait time and statement."""
     src = session_snapshots.where(F.col("trx_id").isNotNull() & (F.col("trx_id") != 0))
     return src.select(
-        "target_id", "collect_time", "trx_id", "trx_state", "trx_started",
+        *snapshot_keys(src), "trx_id", "trx_state", "trx_started",
         whole_seconds_between("collect_time", "trx_started").alias("trx_age_sec"),
         "trx_wait_started", whole_seconds_between("collect_time", "trx_wait_started").alias("trx_wait_sec"),
         F.col("processlist_id").alias("trx_mysql_thread_id"), "trx_rows_locked", "trx_rows_modified",
@@ -219,7 +224,7 @@ def lock_wait(lock_waits: DataFrame) -> DataFrame:
     key = F.concat_ws("|", F.col("waiting_trx_id").cast("string"), F.col("blocking_trx_id").cast("string"),
                       F.col("requested_lock_id").cast("string"), F.col("blocking_lock_id").cast("string"))
     return lock_waits.select(
-        "target_id", "collect_time", F.sha2(key, 256).alias("wait_key_hash"), "waiting_trx_id",
+        *snapshot_keys(lock_waits), F.sha2(key, 256).alias("wait_key_hash"), "waiting_trx_id",
         "blocking_trx_id", "wait_started", whole_seconds_between("collect_time", "wait_started").alias("wait_sec"),
         "waiting_thread_id", "waiting_user", sha256_text("waiting_sql").alias("waiting_sql_hash"),
         F.col("waiting_sql").alias("waiting_sql_sample"), "blocking_thread_id", "blocking_user",
@@ -239,7 +244,7 @@ def index_io(object_wait_stats: DataFrame) -> DataFrame:
             "count_write_cum", "sum_timer_write_ps_cum", "count_fetch_cum", "count_insert_cum",
             "count_update_cum", "count_delete_cum"]
     return _app_objects(object_wait_stats, "index_io").select(
-        "target_id", "collect_time", "object_schema", "table_name", "index_name",
+        *snapshot_keys(object_wait_stats), "object_schema", "table_name", "index_name",
         *[F.col(c).cast(COUNTER).alias(c) for c in cols])
 
 
@@ -248,7 +253,7 @@ def table_lock(object_wait_stats: DataFrame) -> DataFrame:
     cols = ["count_star_cum", "sum_timer_wait_ps_cum", "count_read_cum", "sum_timer_read_ps_cum",
             "count_write_cum", "sum_timer_write_ps_cum"]
     return _app_objects(object_wait_stats, "table_lock").select(
-        "target_id", "collect_time", "object_schema", "table_name",
+        *snapshot_keys(object_wait_stats), "object_schema", "table_name",
         *[F.col(c).cast(COUNTER).alias(c) for c in cols])
 
 
@@ -267,7 +272,7 @@ def file_io(file_io_raw: DataFrame) -> DataFrame:
             "sum_timer_misc_ps_cum", "sum_timer_wait_ps_cum"]
     src = file_io_raw.where(F.lower(F.col("event_name")).startswith("wait/io/file/")
                             & (F.col("count_star_cum") > 0))
-    return src.select("target_id", "collect_time", "event_name", file_category("event_name").alias("file_category"),
+    return src.select(*snapshot_keys(src), "event_name", file_category("event_name").alias("file_category"),
                       *[F.col(c).cast(COUNTER).alias(c) for c in cols])
 
 
@@ -280,15 +285,15 @@ BUFFER_POOL_COLUMNS = ["target_id", "collect_time", "pool_id", "pool_size_pages"
 
 def buffer_pool(buffer_pools: DataFrame) -> DataFrame:
     """Buffer-pool instance statistics under the metric table's names and types."""
-    return buffer_pools.select(*[
+    return buffer_pools.select(*snapshot_keys(buffer_pools), *[
         F.round(F.col(c).cast("double"), 6).cast(DEC).alias(c) if c == "hit_rate_per_1000" else F.col(c)
-        for c in BUFFER_POOL_COLUMNS])
+        for c in BUFFER_POOL_COLUMNS[2:]])
 
 
 def variable_snapshot(setting_snapshots: DataFrame) -> DataFrame:
     """Hourly server settings with a numeric flag per value."""
     return setting_snapshots.where(F.col("scope") == F.lit("variable")).select(
-        "target_id", "collect_time", F.col("name").alias("variable_name"), F.col("value").alias("variable_value"),
+        *snapshot_keys(setting_snapshots), F.col("name").alias("variable_name"), F.col("value").alias("variable_value"),
         yn(is_numeric_text("value")).alias("is_numeric_yn"))
 
 

@@ -62,9 +62,7 @@ def status_window(status_counters: DataFrame, lookback_sec: float | None, with_a
     rows = status_counters.where(status_category("variable_name").isNotNull())
     keys = ["target_id", "collect_time"]
     if lookback_sec is not None:
-        newest = rows.groupBy("target_id").agg(F.max("collect_time").alias("__newest"))
-        bound = F.col("__newest") - F.make_dt_interval(secs=F.lit(float(lookback_sec)))
-        rows = rows.join(newest, ["target_id"], "inner").where(F.col("collect_time") >= bound)
+        rows = anchored_lookback(rows, lookback_sec, anchor_col="__newest")
         keys.append("__newest")
     typed = rows.select(*keys, "variable_name", numeric_or_null("variable_value", DEC).alias("variable_value_num"))
     mapping = {**WORKLOAD_COUNTERS, **WORKLOAD_GAUGES}
@@ -154,13 +152,16 @@ def processlist_now(processlist: DataFrame, status_counters: DataFrame, as_of: C
 
 
 def _newest_interval(rows: DataFrame, entity: list[str], counters: list[str], lookback_sec: float,
-                     max_gap_sec: float) -> DataFrame:
+                     max_gap_sec: float, copies: bool = False) -> DataFrame:
     """Deltas of the target's newest snapshot against each entity's previous row.
 
+    ``copies`` says that rows may be stored twice: they are dropped within the lookback only.
+
     The lookback is minutes long, so each (target, entity) partition holds a
     few rows and a plain ``lag`` needs no day split.
     """
     window = anchored_lookback(rows, lookback_sec, anchor_col="__newest")
+    window = window.dropDuplicates(["target_id", *entity, "collect_time"]) if copies else window
     deltas = counter_deltas(window, ["target_id", *entity], "collect_time", counters, split_by_day=False)
     return deltas.where((F.col("collect_time") == F.col("__newest"))
                         & (F.col("elapsed_sec") <= F.lit(float(max_gap_sec)))).drop("__newest")
@@ -170,7 +171,7 @@ def top_sql_ranked(digests: DataFrame) -> DataFrame:
     """Statement digests of the newest interval, ranked by elapsed time, with risk (no text)."""
     counters = ["count_star_cum", "sum_timer_wait_ps_cum", "sum_lock_time_ps_cum", "sum_rows_examined_cum",
                 "sum_rows_sent_cum", "sum_no_index_used_cum"]
-    d = _newest_interval(digests, ["schema_name", "digest"], counters, 180, 120)
+    d = _newest_interval(digests, ["schema_name", "digest"], counters, 180, 120, copies=True)
     d = d.where(F.col("d_count_star_cum") > 0)
     cnt, timer = F.col("d_count_star_cum"), F.col("d_sum_timer_wait_ps_cum")
     avg_ms = ratio(timer, cnt) / F.lit(1e9)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from dbpulse.functions.columns import COUNTER, DEC, five_sec_bucket, minute_bucket, ratio, round_dec
 from dbpulse.operators.counters import counter_deltas, split_needed
-from dbpulse.operators.snapshots import anchored_lookback, newest_per_key
+from dbpulse.operators.snapshots import anchored_lookback, newest_per_key, on_days
 from dbpulse.operators.spine import minute_grid
 from dbpulse.plans.now import WORKLOAD_COUNTERS, status_window
 
@@ -21,12 +21,16 @@ DAY_SEC = 24 * 3600
 
 
 def closed_minute_deltas(rows: DataFrame, entity: list[str], counters: list[str], max_gap_sec: float,
-                         lookback_sec: float | None = DAY_SEC) -> DataFrame:
-    """Kept deltas with their ``bucket_time``; minutes at or after the target's newest minute dropped."""
+                         lookback_sec: float | None = DAY_SEC, copies: bool = False) -> DataFrame:
+    """Kept deltas with their ``bucket_time``; minutes at or after the target's newest minute dropped.
+
+    ``copies`` says that rows may be stored twice: they are dropped within the lookback only.
+    """
     if lookback_sec is None:
         window = rows.join(newest_per_key(rows, name="__newest"), ["target_id"], "inner")
     else:
         window = anchored_lookback(rows, lookback_sec, anchor_col="__newest")
+    window = window.dropDuplicates(["target_id", *entity, "collect_time"]) if copies else window
     d = counter_deltas(window, ["target_id", *entity], "collect_time", counters, max_gap_sec=max_gap_sec,
                        split_by_day=split_needed(lookback_sec))
     d = d.withColumn("bucket_time", minute_bucket("collect_time"))
@@ -92,7 +96,7 @@ def session_trend(active_sessions: DataFrame, status_counters: DataFrame) -> Dat
     ends = newest_per_key(status_counters, name="__newest").select(
         "target_id", minute_bucket("__newest").alias("__end"))
     grid = minute_grid(ends, "__end", 24 * 60, ACTIVITY_CLASSES)
-    counts = (active_sessions.join(ends, ["target_id"], "inner")
+    counts = (on_days(active_sessions, ends, "__end", DAY_SEC).join(ends, ["target_id"], "inner")
               .where((F.col("collect_time") >= F.col("__end") - F.make_dt_interval(hours=F.lit(24)))
                      & (F.col("collect_time") < F.col("__end")))
               .groupBy("target_id", minute_bucket("collect_time").alias("bucket_time"),
@@ -127,7 +131,7 @@ def buffer_pool_trend(pools: DataFrame) -> DataFrame:
 def sql_trend(digests: DataFrame) -> DataFrame:
     """Per target and closed minute: executions, executions/s, average active statements, latency."""
     counters = ["count_star_cum", "sum_timer_wait_ps_cum", "sum_no_index_used_cum"]
-    d = closed_minute_deltas(digests, ["schema_name", "digest"], counters, 120)
+    d = closed_minute_deltas(digests, ["schema_name", "digest"], counters, 120, copies=True)
     agg = d.groupBy("target_id", "bucket_time").agg(
         _sum("count_star_cum").alias("n"), _sum("sum_timer_wait_ps_cum").alias("t"),
         _sum("sum_no_index_used_cum").alias("ni"))

@@ -29,8 +29,8 @@ def append_partitioned(df: DataFrame, path: str, time_col: str = "collect_time",
 
 def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Rows of a table written by ``append_partitioned``, under the columns and types they had."""
-    dated = T.StructType([*schema.fields, T.StructField("collect_date", T.DateType())])
-    return spark.read.schema(dated).parquet(path).select(*schema.names)
+    fields = [f for f in schema.fields if f.name != "collect_date"]
+    return spark.read.schema(T.StructType([*fields, T.StructField("collect_date", T.DateType())])).parquet(path).select(*[f.name for f in fields])
 
 
 def grouped_for_write(df: DataFrame, partition_cols: Sequence[str]) -> DataFrame:
