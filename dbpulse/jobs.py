@@ -11,6 +11,7 @@ import inspect
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dbpulse.oracle import history as oracle_history
 from dbpulse.operators.snapshots import global_max, latest_snapshot, newest_per_key
 from dbpulse.plans import collection, dimension, health, history, incidents, ingest, now, reports, trends
 from dbpulse.session import checkpoint_dir, fresh_output_dir
@@ -480,6 +481,38 @@ def transaction_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return incidents.transaction_profile(t.session_snapshots, t.lock_waits)
 
 
+def availability_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per server and day: downtime, restarts and availability."""
+    return reports.availability_report(_t(spark, data_dir).instance_history)
+
+
+def client_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which accounts and client machines load each server."""
+    return reports.client_load_report(_t(spark, data_dir).session_snapshots)
+
+
+# ---- Oracle servers ------------------------------------------------------------
+
+def oracle_stat_pivots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One wide row of system, OS, redo and workload statistics per snapshot."""
+    return oracle_history.stat_pivots(_t(spark, data_dir).oracle_system_stats)
+
+
+def oracle_redo_switch_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seconds between redo log switches, from the redo that was written."""
+    return oracle_history.redo_switches(_t(spark, data_dir).oracle_system_stats)
+
+
+def oracle_time_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hour by hour, the time on the CPU and in every class of waiting."""
+    return oracle_history.time_profile(_t(spark, data_dir).oracle_system_stats)
+
+
+def oracle_plan_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Statements that run with a slower plan than one they had."""
+    return oracle_history.plan_regressions(_t(spark, data_dir).oracle_sql)
+
+
 # Every public function of this module is a job.
 __all__ = sorted(name for name, obj in list(globals().items())
                  if inspect.isfunction(obj) and obj.__module__ == __name__ and not name.startswith("_"))

@@ -100,3 +100,18 @@ def deltas_of_pairs(paired: DataFrame, time_col: str, counters: Sequence[str], m
     if not keep_prev:
         out = out.drop(*["prev_" + c for c in counters])
     return out
+
+
+def running_total(df: DataFrame, keys: Sequence[str], time_col: str, value: str, out: str) -> DataFrame:
+    """Add ``out``, the sum of ``value`` over each entity's rows up to this one.
+
+    The sum runs inside (entity, day) partitions; what earlier days add comes
+    from a table with one row per day, so no task holds a whole history.
+    """
+    keys, dated = list(keys), df.withColumn(_DAY, F.to_date(F.col(time_col)))
+    days = dated.groupBy(*keys, _DAY).agg(F.sum(value).alias("__sum"))
+    before = Window.partitionBy(*keys).orderBy(_DAY).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = days.select(*keys, _DAY, F.coalesce(F.sum("__sum").over(before), F.lit(0)).alias("__offset"))
+    here = Window.partitionBy(*keys, _DAY).orderBy(time_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (dated.join(offsets, [*keys, _DAY]).withColumn(out, F.col("__offset") + F.sum(value).over(here))
+            .drop("__offset", _DAY))

@@ -76,12 +76,13 @@ def active_sessions(sessions: DataFrame, session_io: DataFrame, processes: DataF
 def lock_session_pairs(sessions: DataFrame, locks: DataFrame) -> DataFrame:
     """Waiting session, holding session, the requested lock and the mode the holder has.
 
-    Waiter -> holder is the waiter's blocking session in the same snapshot and
+    Waiter -> holder is the waiter's blocking session (a waiter with several has
+    a row for each, in ``sessions`` and here) in the same snapshot and
     container; the requested lock is the waiter's TM/TX lock with a request,
     the held lock the holder's lock on the same resource with a mode.
     """
     w = sessions.where(F.col("blocking_session").isNotNull() & (F.col("type") == "USER")).alias("w")
-    h = sessions.alias("h")
+    h = sessions.dropDuplicates([*SNAP, "con_id", "sid"]).alias("h")
     wl = locks.where((F.col("request") > 0) & F.col("type").isin("TM", "TX")).alias("wl")
     hl = locks.where(F.col("lmode") > 0).alias("hl")
     on_snap = lambda a, b: (F.col(f"{a}.target_id") == F.col(f"{b}.target_id")) & (
@@ -248,15 +249,14 @@ def redo_switch_intervals(switches: DataFrame, log_files: DataFrame) -> DataFram
     """Seconds between consecutive redo log switches per thread, with the log configuration summary.
 
     ``switches``: (target_id, thread, sequence, first_time);
-    ``log_files``: (target_id, group_no, member, bytes).  Ties on switch time
-    are ordered by sequence.  The result is keyed by (target, thread, sequence),
+    ``log_files``: (target_id, group_no, member, bytes).  The result is keyed by (target, thread, sequence),
     so re-reading a switch upserts the same row.
     """
-    from pyspark.sql import Window
-
-    w = Window.partitionBy("target_id", "thread").orderBy("first_time", "sequence")
-    dedup = switches.dropDuplicates(["target_id", "thread", "sequence"])
-    paired = dedup.withColumn("prev_time", F.lag("first_time").over(w)).withColumn(
+    thread = ["target_id", "thread", "sequence"]
+    dedup = switches.groupBy(*thread).agg(F.min("first_time").alias("first_time"))
+    # The switch before has the number before: a join on it needs no server's history in one task.
+    before = dedup.select("target_id", "thread", (F.col("sequence") + 1).alias("sequence"), F.col("first_time").alias("prev_time"))
+    paired = dedup.join(before, thread, "left").withColumn(
         "interval_sec", (F.unix_micros("first_time") - F.unix_micros("prev_time")) / F.lit(1_000_000.0))
     config = log_files.groupBy("target_id").agg(
         F.count_distinct("group_no").alias("log_groups"), F.count(F.lit(1)).alias("log_members"),

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 RAW_TABLES = (
     "status_counters", "digest_stats", "digest_texts", "session_snapshots", "lock_waits",
     "object_wait_stats", "file_io", "buffer_pools", "slow_log", "setting_snapshots",
-    "host_samples", "collector_health", "digest_history", "instance_history",
+    "host_samples", "collector_health", "digest_history", "instance_history", "oracle_sql", "oracle_system_stats",
 )
 
 
