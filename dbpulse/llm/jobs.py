@@ -73,3 +73,8 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
 def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The documents that share most with each benchmark item."""
     return lexical_search.search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Verified links between documents with similar shingles."""
+    return minhash.similar_documents(_table(spark, folder, "documents"))

@@ -33,7 +33,10 @@ GATE = (("licen", None), ("copyleft", None), ("spdx", None), ("cc", rf"cc{BREAK}
         ("under", rf"(?:released|distributed|available|published|provided|covered){BREAK}+under{BREAK}"),
         ("hereby", rf"hereby{BREAK}+granted"), ("redistribut", None), ("endorse", None), ("unencumbered", None),
         ("plainly", rf"plainly{BREAK}+marked"), ("fuck", None), ("source", rf"source{BREAK}+code{BREAK}+form"),
-        ("whatever", rf"whatever{BREAK}+you{BREAK}+want"), ("waived", None), ("openssl", None))
+        ("whatever", rf"whatever{BREAK}+you{BREAK}+want"), ("waived", None), ("openssl", None),
+        ("remix", None), ("commercial", rf"for{BREAK}+commercial{BREAK}+purposes"), ("typefaces", None), ("semblance", None),
+        ("consortium", None), ("acknowledg", None), ("mpl", rf"the{BREAK}+mpl{BREAK}"), ("anyone", rf"anyone{BREAK}+is{BREAK}+free{BREAK}+to"),
+        ("service", rf"(?:as{BREAK}+a|managed){BREAK}+service"), ("php", rf"called{BREAK}+php"), ("cryptographic", None))
 
 #: label: (keyword that must occur, names as patterns over lower-case words with single blanks)
 NAMES = {
@@ -123,6 +126,53 @@ BODIES = (
     ("redistribute it", r"redistribute it and or modify it under the terms of the gnu general public license", "gpl"),
     ("redistribute it", r"redistribute it and or modify it under the terms of the gnu (?:lesser|library) general public license", "lgpl"),
     ("redistribute it", r"redistribute it and or modify it under the terms of the gnu affero general public license", "agpl"),
+    ("compliance with the license", r"you may not use this file except in compliance with the license", "apache-2.0"),
+    ("applicable law", r"unless required by applicable law or agreed to in writing software distributed under the license is distributed on an "
+                       r"as is basis without warranties or conditions of any kind", "apache-2.0"),
+    ("royalty free irrevocable", r"each contributor hereby grants to you a perpetual worldwide non exclusive no charge royalty free irrevocable "
+                                 r"copyright license", "apache-2.0"),
+    ("freedom to share", r"the licenses for most software are designed to take away your freedom to share and change it", "gpl-2.0"),
+    ("free copyleft", r"the gnu general public license is a free copyleft license for software and other kinds of works", "gpl-3.0"),
+    ("verbatim copies", r"everyone is permitted to copy and distribute verbatim copies of this license document but changing it is not allowed", "gpl"),
+    ("incorporates the terms", r"this version of the gnu lesser general public license incorporates the terms and conditions of version 3", "lgpl"),
+    ("network server", r"free copyleft license for software and other kinds of works specifically designed to ensure cooperation with the community "
+                       r"in the case of network server software", "agpl"),
+    ("this document under", r"permission is granted to copy distribute and or modify this document under the terms of the gnu free documentation "
+                            r"license", "gfdl"),
+    ("mpl was not", r"if a copy of the mpl was not distributed with this file you can obtain one at", "mpl"),
+    ("accompanying program", r"the accompanying program is provided under the terms of this eclipse public license", "epl"),
+    ("contents of this file", r"the contents of this file are subject to the terms of the common development and distribution license", "cddl"),
+    ("applies to the work", r"this european union public licence the eupl applies to the work", "eupl"),
+    ("appropriate credit", r"you must give appropriate credit provide a link to the license and indicate if changes were made", "cc-by"),
+    ("the same license", r"if you remix transform or build upon the material you must distribute your contributions under the same license as the "
+                         r"original", "cc-by-sa"),
+    ("commercial purposes", r"you may not use the material for commercial purposes", "cc-by-nc"),
+    ("modified material", r"if you remix transform or build upon the material you may not distribute the modified material", "cc-by-nd"),
+    ("typefaces", r"no copy of one or more of the font software typefaces may be sold by itself", "ofl"),
+    ("semblance of artistic", r"the copyright holder maintains some semblance of artistic control over the development of the package", "artistic"),
+    ("psf is making", r"psf is making python available to licensee on an as is basis", "python"),
+    ("called php", r"products derived from this software may not be called php", "php"),
+    ("you the licensee", r"by obtaining using and or copying this work you the licensee agree that you have read understood and will comply with",
+     "w3c"),
+    ("use the database", r"the licensor grants to you a worldwide royalty free non exclusive terminable but only under section 9 license to use the "
+                         r"database", "odbl"),
+    ("accompanying software", r"this license governs use of the accompanying software if you use the software you accept this license", "ms-pl"),
+    ("and without fee", r"permission to use copy modify and distribute this software and its documentation for any purpose and without fee is hereby "
+                        r"granted provided that the above copyright notice appear in all copies", "hpnd"),
+    ("is hereby granted the", r"permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted "
+                              r"the software is provided as is", "0bsd"),
+    ("x consortium", r"except as contained in this notice the name of the x consortium shall not be used in advertising", "x11"),
+    ("following acknowledg", r"all advertising materials mentioning features or use of this software must display the following acknowledge?ment",
+     "bsd-4-clause"),
+    ("cryptographic software", r"this product includes cryptographic software written by eric young", "openssl"),
+    ("anyone is free", r"anyone is free to copy modify publish use compile sell or distribute this software", "unlicense"),
+    ("otherwise infringe", r"each contributor licenses you to do everything with this software that would otherwise infringe that contributor s "
+                           r"copyright in it", "blueoak"),
+    ("french law", r"this software is governed by the cecill(?: [bc])? license under french law", "cecill"),
+    ("non production use", r"the licensor hereby grants you the right to copy modify create derivative works redistribute and make non production use "
+                           r"of the licensed work", "busl-1.1"),
+    ("as a service", r"if you make the functionality of the program or a modified version available to third parties as a service", "sspl"),
+    ("managed service", r"you may not provide the software to third parties as a hosted or managed service", "elastic-2.0"),
 )
 BODY_CONFIDENCE = 0.95
 
