@@ -15,7 +15,7 @@ from dbpulse.oracle import history as oracle_history
 from dbpulse.operators.snapshots import global_max, latest_snapshot, newest_per_key
 from dbpulse.plans import collection, dimension, health, history, incidents, ingest, now, reports, trends
 from dbpulse.session import checkpoint_dir, fresh_output_dir
-from dbpulse.sources.sinks import append_partitioned, read_partitioned, write_copy_text
+from dbpulse.sources.sinks import append_partitioned, read_partitioned, replace_days, write_copy_text
 from dbpulse.sources.tables import Tables
 from dbpulse.streaming import jobs as stream
 from dbpulse.streaming.jobs import insert_if_absent
@@ -491,6 +491,19 @@ def client_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.client_load_report(_t(spark, data_dir).session_snapshots)
 
 
+def setting_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the same statements got slower or faster after each setting change."""
+    t = _t(spark, data_dir)
+    return reports.setting_change_impact(trends.variable_drift(ingest.variable_snapshot(t.setting_snapshots)), t.digest_history)
+
+
+def status_minute_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The status history thinned to minutes, in a table partitioned by day."""
+    rows, path = reports.status_minute_rollup(_t(spark, data_dir).status_counters), fresh_output_dir(spark, "status-minutes")
+    replace_days(rows, path, "minute")
+    return read_partitioned(spark, path, rows.schema)
+
+
 # ---- Oracle servers ------------------------------------------------------------
 
 def oracle_stat_pivots(spark: SparkSession, data_dir: str) -> DataFrame:

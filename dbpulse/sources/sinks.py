@@ -27,6 +27,13 @@ def append_partitioned(df: DataFrame, path: str, time_col: str = "collect_time",
     grouped_for_write(out, partition_cols).write.mode("append").partitionBy(*partition_cols).parquet(path)
 
 
+def replace_days(df: DataFrame, path: str, time_col: str) -> None:
+    """Write whole days to a table partitioned by day: a day that is there already is replaced, others stay."""
+    dated = df.withColumn("collect_date", F.to_date(F.col(time_col)))
+    (grouped_for_write(dated, ["collect_date"]).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("collect_date").parquet(path))
+
+
 def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Rows of a table written by ``append_partitioned``, under the columns and types they had."""
     fields = [f for f in schema.fields if f.name != "collect_date"]
