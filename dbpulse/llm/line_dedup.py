@@ -27,7 +27,8 @@ from dbpulse.llm.words import shingle_hashes, words_by_line
 from dbpulse.session import fresh_output_dir
 
 #: Shingle counts are kept in this many places; a shingle's rarity is the level of its place's count.
-PLACES = 1 << 16
+#: The fewer shingles share a place, the fewer lines meet for a frequent one; the levels take a byte a place.
+PLACES = 1 << 20
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _LINE = "doc_id bigint, line int"
 
@@ -68,14 +69,14 @@ def rarity_levels(texts: DataFrame, words: int) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["place", "n"])
 
     counts = texts.select("text").mapInArrow(count, "place bigint, n bigint").groupBy("place").agg(F.sum("n").alias("n")).toPandas()
-    levels = np.zeros(PLACES, np.uint64)
+    levels = np.zeros(PLACES, np.uint8)
     levels[counts["place"].to_numpy(np.int64)] = np.minimum(127, 2 * np.log2(counts["n"].to_numpy(np.float64) + 1))
     return levels
 
 
 def ordered_tokens(of: np.ndarray, shingles: np.ndarray, levels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct tokens of each line, rarest first: a token is a shingle's level in the top 7 bits and its hash below."""
-    tokens = levels[_place(shingles)] << np.uint64(56) | shingles >> np.uint64(8)
+    tokens = levels[_place(shingles)].astype(np.uint64) << np.uint64(56) | shingles >> np.uint64(8)
     order = np.lexsort((tokens, of))
     of, tokens = of[order], tokens[order]
     fresh = np.ones(len(of), bool)
@@ -115,7 +116,7 @@ def line_prefixes(texts: DataFrame, levels: np.ndarray, words: int, similarity:
 
 def _line_tokens(texts: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
     """(at, tokens) of the ``wanted`` lines (doc_id, lines)."""
-    flat = np.zeros(PLACES, np.uint64)
+    flat = np.zeros(PLACES, np.uint8)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
