@@ -68,9 +68,9 @@ def rarity_levels(texts: DataFrame, words: int) -> np.ndarray:
         used = np.nonzero(total)[0]
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["place", "n"])
 
-    counts = texts.select("text").mapInArrow(count, "place bigint, n bigint").groupBy("place").agg(F.sum("n").alias("n")).toPandas()
+    counts = texts.select("text").mapInArrow(count, "place bigint, n bigint").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
     levels = np.zeros(PLACES, np.uint8)
-    levels[counts["place"].to_numpy(np.int64)] = np.minimum(127, 2 * np.log2(counts["n"].to_numpy(np.float64) + 1))
+    levels[counts["place"].to_numpy()] = np.minimum(127, 2 * np.log2(counts["n"].to_numpy() + 1.0))
     return levels
 
 
