@@ -1,27 +1 @@
-"""Column-level helpers: pure ``Column -> Column`` expressions, all JVM-side."""
-
-from dbpulse.functions.columns import (
-    classify_prefix,
-    clamp_delta,
-    data_age_seconds,
-    five_sec_bucket,
-    is_numeric_text,
-    latest_of,
-    minute_bucket,
-    numeric_or_null,
-    ratio,
-    risk_ladder,
-    risk_reason,
-    round_dec,
-    seconds_between,
-    sha256_text,
-    trim_blank,
-    whole_seconds_between,
-    yn,
-)
-
-__all__ = [
-    "classify_prefix", "clamp_delta", "data_age_seconds", "five_sec_bucket", "is_numeric_text",
-    "latest_of", "minute_bucket", "numeric_or_null", "ratio", "risk_ladder", "risk_reason",
-    "round_dec", "seconds_between", "sha256_text", "trim_blank", "whole_seconds_between", "yn",
-]
+"""Column expressions shared by the transforms and the views."""

@@ -122,8 +122,3 @@ def five_sec_bucket(ts) -> Column:
     sec = F.round(seconds_between(ts, minute), 0)
     offset = (F.floor(sec / F.lit(5)) * F.lit(5)).cast("bigint")
     return F.timestamp_add("SECOND", offset, minute)
-
-
-def latest_of(*cols) -> Column:
-    """Latest of several times, NULLs skipped."""
-    return F.greatest(*[_c(c) for c in cols])

@@ -54,10 +54,3 @@ def upsert_ignore(target: DataFrame, batch: DataFrame, keys: Sequence[str], orde
     keys = list(keys)
     first = pick_per_key(batch, keys, order, newest=False).select(*target.columns)
     return target.unionByName(first.join(target.select(*keys), keys, "left_anti"))
-
-
-def new_rows_only(target: DataFrame, batch: DataFrame, keys: Sequence[str], order: Column | str) -> DataFrame:
-    """The rows an insert-if-absent would append (for append-only sinks)."""
-    keys = list(keys)
-    first = pick_per_key(batch, keys, order, newest=False)
-    return first.join(target.select(*keys), keys, "left_anti")

@@ -40,9 +40,3 @@ class Tables:
         if name not in self._frames:
             self._frames[name] = self.spark.read.parquet(self.path(name))
         return self._frames[name]
-
-    def with_frames(self, **frames: DataFrame) -> "Tables":
-        """A copy where some tables are replaced by the given frames."""
-        merged = dict(self._frames)
-        merged.update(frames)
-        return Tables(self.spark, self.root, **merged)

@@ -72,8 +72,7 @@ def test_monitor_status_ladder(spark):
                                   ("config", "WARNING"), ("warn", "WARNING"), ("normal", "NORMAL")],
                                  "target_id string, risk_level string")
     other = spark.createDataFrame([("crit", "CRITICAL")], "target_id string, risk_level string")
-    sessions = spark.createDataFrame([("warn",), ("warn",)], "target_id string")
-    locks = spark.createDataFrame([("crit",)], "target_id string")
+    sessions = spark.createDataFrame([("warn", "NORMAL"), ("warn", None)], "target_id string, risk_level string")
     health = spark.createDataFrame(
         [("nodata", None, "NO_DATA"), ("crit", None, "FRESH"), ("config", None, "FRESH"), ("stale", None, "STALE"),
          ("failed", "SQL_DIGEST", "FRESH"), ("partial", None, "FRESH"), ("warn", None, "FRESH"),
@@ -81,8 +80,7 @@ def test_monitor_status_ladder(spark):
     cap = spark.createDataFrame(
         [(t, NOW, "N" if t == "config" else "Y", "PARTIAL" if t == "partial" else "ENHANCED") for t in targets],
         "target_id string, collect_time timestamp, performance_schema_yn string, collection_mode string")
-    out = {r.target_id: r for r in summary_kpi(status, {"WORKLOAD": [risk], "LOCK": [other]}, [sessions], locks,
-                                                health, cap).collect()}
+    out = {r.target_id: r for r in summary_kpi(status, {"WORKLOAD": risk, "LOCK": other, "SESSION": sessions}, health, cap).collect()}
     assert {t: out[t].monitor_status for t in targets} == {
         "nodata": "NO_DATA", "crit": "CRITICAL", "config": "CONFIG", "stale": "STALE", "failed": "STALE",
         "partial": "PARTIAL", "warn": "WARNING", "normal": "NORMAL"}
