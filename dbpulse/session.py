@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -43,6 +45,21 @@ def ensure_utc(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Send the package's source to the executors, once per Spark application.
+
+    Jobs with Python functions call this first, so that they also run on
+    clusters where the package is installed on the submitting machine only.
+    """
+    context = spark.sparkContext
+    if getattr(context, "_dbpulse_shipped", False):
+        return
+    root = Path(__file__).resolve().parent
+    archive = shutil.make_archive(f"{tempfile.mkdtemp(prefix='dbpulse-')}/dbpulse", "zip", root.parent, root.name)
+    context.addPyFile(archive)
+    context._dbpulse_shipped = True
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """Shared folder for checkpoints and job outputs.
 

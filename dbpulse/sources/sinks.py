@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from dbpulse.session import ship_package
+
 NULL_MARK = "\\N"
 
 
@@ -84,6 +86,7 @@ def field_text(df: DataFrame, name: str) -> Column:
 
 def copy_text_lines(df: DataFrame) -> DataFrame:
     """Rows as tab-separated bulk-load lines, fields in column order."""
+    ship_package(df.sparkSession)
     return df.select(F.concat_ws("\t", *[field_text(df, c) for c in df.columns]).alias("line"))
 
 

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from dbpulse.functions.columns import DEC
+from dbpulse.session import ship_package
 
 MINUTE = 60_000_000
 SECOND = 1_000_000
@@ -98,6 +99,7 @@ def _run(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], schema: s
         found = step(Series(state), (frame.iloc[:, count:] for frame in frames), state)
         yield pd.DataFrame([(*key, *row) for row in found], columns=[*keys, *names], dtype=object)
 
+    ship_package(rows.sparkSession)
     typed = rows.select(*keys, F.unix_micros("collect_time").alias("time"), *[F.col(c).cast(DEC).alias(c) for c in columns])
     return typed.groupBy(*keys).applyInPandasWithState(
         handle, ", ".join([*(f"{k} string" for k in keys), schema]), "held string", "update", GroupStateTimeout.NoTimeout)
