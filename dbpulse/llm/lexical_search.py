@@ -22,8 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dbpulse.llm.packaging import ship_package
-from dbpulse.session import fresh_output_dir
+from dbpulse.session import fresh_output_dir, ship_package
 
 #: ASCII letters and digits, and every character beyond ASCII.
 TERM = re.compile(rb"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")

@@ -22,9 +22,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dbpulse.llm.packaging import ship_package
 from dbpulse.llm.words import shingle_hashes, words_by_line
-from dbpulse.session import fresh_output_dir
+from dbpulse.session import fresh_output_dir, ship_package
 
 #: Shingle counts are kept in this many places; a shingle's rarity is the level of its place's count.
 #: The fewer shingles share a place, the fewer lines meet for a frequent one; the levels take a byte a place.

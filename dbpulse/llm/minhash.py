@@ -11,8 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dbpulse.llm.components import connected_components
-from dbpulse.llm.packaging import ship_package
-from dbpulse.session import checkpoint_dir
+from dbpulse.session import checkpoint_dir, ship_package
 
 SHINGLE, SIMILARITY = 5, 0.8
 PERMUTATIONS, ROWS = 126, 6  # 21 bands of 6: a pair with similarity 0.8 shares one in 998 of 1000 cases

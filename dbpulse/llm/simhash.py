@@ -19,8 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dbpulse.llm.components import connected_components
-from dbpulse.llm.packaging import ship_package
-from dbpulse.session import checkpoint_dir
+from dbpulse.session import checkpoint_dir, ship_package
 
 SEED = 42
 #: Shingles counted at a time; bounds memory on very long texts.
