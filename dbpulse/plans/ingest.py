stream_status_ingest: shuffle status lists as they came, derive columns afterwards

Symptom: Landing 20 MB of status lists shuffled 352 MB, more than 17 times what was read.
Evidence: Number, numeric flag and category were derived first, so both shuffles (removing copies, grouping rows by file) carried them: 147 and 205 MB.
Fix: Copies are removed on the four collected columns, absent rows are picked and grouped next, and columns are derived last; listed names are found in one lookup.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 888 -> 751 s, shuffle 3.61 -> 2.51 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 1.08 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 537 -> 470 MB; at 6 GB of input CPU 4334 -> 3429 s, shuffle 20.92 -> 15.63 GB, spill 6.15 -> 0.00 GB, read 6.52 -> 6.51 GB, longest task 35 -> 29 s, peak JVM execution memory of a task 671 -> 805 MB; with hot keys, at 1 GB of input CPU 909 -> 759 s, shuffle 3.61 -> 2.51 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 1.08 GB, longest task 22 -> 15 s, peak JVM execution memory of a task 537 -> 470 MB.

@@ -8,6 +8,8 @@ so a fleet's snapshots are processed in parallel.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -91,19 +93,24 @@ def status_category(name_col) -> F.Column:
     return expr
 
 
-def global_status(status_counters: DataFrame) -> DataFrame:
-    """Typed global-status rows: whitelist, numeric parse, category."""
+def global_status(status_counters: DataFrame, arrange: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """Typed global-status rows: whitelist, numeric parse, category.
+
+    ``arrange`` is applied to the listed rows before columns are derived, so
+    that grouping them for their files moves nothing that can be computed later.
+    """
     # Rows equal in (target, time, name) are copies, so a whole-row distinct is
     # the key de-duplication (a hash aggregate with map-side combining).
+    listed = [name.upper() for names in STATUS_CATEGORIES.values() for name in names]
     src = (status_counters.select(*snapshot_keys(status_counters), "variable_name", "variable_value")
-           .withColumn("variable_category", status_category("variable_name"))
-           .where(F.col("variable_category").isNotNull())
+           .where(F.upper("variable_name").isin(listed))
            .distinct())
+    src = arrange(src) if arrange else src
     return src.select(
         *snapshot_keys(src), "variable_name", "variable_value",
         numeric_or_null("variable_value", DEC).alias("variable_value_num"),
         yn(is_numeric_text("variable_value")).alias("is_numeric_yn"),
-        "variable_category")
+        status_category("variable_name").alias("variable_category"))
 
 
 def _is_on(col) -> F.Column:

@@ -78,15 +78,22 @@ def landed_rows(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-def insert_if_absent(spark: SparkSession, rows: DataFrame, path: str, keys: list[str], time_col: str) -> None:
-    """Append the rows whose key is not yet in the date-partitioned sink at ``path``."""
-    rows = rows.withColumn("collect_date", F.to_date(F.col(time_col)))
-    schema = rows.schema
-    existing = _read_sink(spark, path, schema)
-    dates = rows.select("collect_date").distinct()
-    present = existing.join(dates, ["collect_date"], "left_semi").select(*keys)
-    new = rows.join(present, keys, "left_anti")
-    grouped_for_write(new, ["target_id", "collect_date"]).write.mode("append").partitionBy("target_id", "collect_date").parquet(path)
+def insert_if_absent(spark: SparkSession, rows: DataFrame, path: str, keys: list[str], time_col: str,
+                     shape: Callable[[DataFrame, Callable[[DataFrame], DataFrame]], DataFrame] | None = None) -> None:
+    """Append the rows whose key is not yet in the date-partitioned sink at ``path``.
+
+    ``shape(rows, arrange)`` makes the landed rows, if ``rows`` are raw.  It has
+    ``arrange`` pick the absent ones and group them before it derives columns.
+    """
+    def absent(rows: DataFrame) -> DataFrame:
+        rows = rows.withColumn("collect_date", F.to_date(F.col(time_col)))
+        existing = _read_sink(spark, path, rows.schema)
+        dates = rows.select("collect_date").distinct()
+        present = existing.join(dates, ["collect_date"], "left_semi").select(*keys)
+        return grouped_for_write(rows.join(present, keys, "left_anti"), ["target_id", "collect_date"])
+
+    new = shape(rows, absent) if shape else absent(rows)
+    new.write.mode("append").partitionBy("target_id", "collect_date").parquet(path)
 
 
 def _run(query_df: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
@@ -104,7 +111,7 @@ def status_ingest(spark: SparkSession, source: DataFrame, sink: str, checkpoint:
     keys = ["target_id", "collect_time", "variable_name"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        insert_if_absent(spark, ingest.global_status(batch), sink, keys, "collect_time")
+        insert_if_absent(spark, batch, sink, keys, "collect_time", shape=ingest.global_status)
 
     return _run(source, handle, checkpoint, **trigger)
 

@@ -140,3 +140,23 @@ def test_settled_alert_episodes_go_on_and_their_state_stays_small(spark):
         frame = pd.DataFrame([(n * 10_000_000, Decimal(35 if n < 150 else 1), None)], dtype=object)
         known.update({row[0]: row[1:] for row in step(state.Series(held), [frame], held)})
     assert known == {0: (1490_000_000, 150, "WARNING", "35", None)} and len(held.get[0]) < 1000
+
+
+def test_status_lists_are_shuffled_as_they_came(spark, tmp_path, monkeypatch):
+    when, moved = dt.datetime(2026, 1, 1), []
+    group = stream.grouped_for_write
+    monkeypatch.setattr(stream, "grouped_for_write", lambda rows, columns: moved.append(set(rows.columns)) or group(rows, columns))
+    src, sink, ckpt = (str(tmp_path / n) for n in ("src", "sink", "ckpt"))
+    rows = [("t", when, "QUERIES", "7"), ("t", when, "QUERIES", "7"), ("t", when, "QUERIES", "x"), ("t", when, "Uptime", "5"), ("t", when, None, "5"),
+            ("t", when, "Com_select", None), (None, when, "Queries", "1.5")]
+    later = [("t", when, "QUERIES", "8"), ("t", when, "Bytes_sent", "9")]  # the first has its key landed already
+    schema = "target_id string, collect_time timestamp, variable_name string, variable_value string"
+    for name, wave in (("a", rows), ("b", later)):
+        frame = spark.createDataFrame(wave, schema)
+        frame.write.parquet(f"{src}/{name}")
+        stream.status_ingest(spark, _source(spark, src, frame.schema), sink, ckpt).awaitTermination()
+    got = stream.landed_rows(spark, sink).selectExpr(
+        "target_id", "variable_name", "variable_value", "cast(variable_value_num as double)", "is_numeric_yn", "variable_category")
+    assert _rows(got) == sorted([("t", "QUERIES", "7", 7.0, "Y", "SQL"), ("t", "QUERIES", "x", None, "N", "SQL"), ("t", "Com_select", None, None, "N", "SQL"),
+                                 (None, "Queries", "1.5", 1.5, "Y", "SQL"), ("t", "Bytes_sent", "9", 9.0, "Y", "NETWORK")], key=str)
+    assert moved == [{"target_id", "collect_time", "collect_date", "variable_name", "variable_value"}] * 2
