collection_run: sources are shuffled as collected, skipped runs left out without a shuffle

Symptom: Collecting 90 MB from all modules shuffled 679 MB.
Evidence: Session rows were shuffled by run only to leave out skipped runs (136 MB), and rows were grouped for their files with number, category and hash columns already derived (172 MB for status, 78 MB for sessions).
Fix: Modules without copies to drop leave skipped runs out by spells, at most a few rows per server and hour unless good and bad runs alternate; Spark broadcasts them only below its size limit. Rows are grouped for their files before columns are derived, except digest rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1544 -> 1530 s, shuffle 7.10 -> 4.17 GB, spill 0.00 -> 0.00 GB, read 1.48 -> 1.48 GB, longest task 25 -> 22 s, peak JVM execution memory of a task 537 -> 470 MB; at 6 GB of input CPU 5198 -> 4748 s, shuffle 40.23 -> 23.15 GB, spill 0.00 -> 0.00 GB, read 8.51 -> 8.53 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 872 -> 738 MB; with hot keys, at 1 GB of input CPU 1670 -> 1550 s, shuffle 7.11 -> 4.18 GB, spill 0.00 -> 0.00 GB, read 1.48 -> 1.49 GB, longest task 28 -> 22 s, peak JVM execution memory of a task 537 -> 470 MB.

@@ -16,7 +16,7 @@ from functools import reduce
 
 from py4j.protocol import Py4JError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -40,13 +40,17 @@ OBJECT_WAITS = (
 
 @dataclass(frozen=True)
 class Module:
-    """What a module reads, the columns it expects there, and the rows it lands."""
+    """What a module reads, the columns it expects there, and the rows it lands.
+
+    If ``rows`` drops copies, it takes a second argument: how to arrange the rest for their files.
+    """
 
     name: str
     source: str
     columns: str
-    rows: Callable[[DataFrame], DataFrame]
+    rows: Callable[..., DataFrame]
     where: str = "true"
+    drops_copies: bool = False
 
     @property
     def schema(self) -> T.StructType:
@@ -55,7 +59,7 @@ class Module:
 
 MODULES = (
     Module("GLOBAL_STATUS", "status_counters",
-           "target_id string, collect_time timestamp, variable_name string, variable_value string", ingest.global_status),
+           "target_id string, collect_time timestamp, variable_name string, variable_value string", ingest.global_status, drops_copies=True),
     Module("BUFFER_POOL", "buffer_pools",
            "target_id string, collect_time timestamp, pool_id bigint, pool_size_pages bigint, free_buffers bigint, "
            "database_pages bigint, old_database_pages bigint, modified_database_pages bigint, pending_reads bigint, "
@@ -74,7 +78,7 @@ MODULES = (
            "sum_timer_wait_ps_cum decimal(20,0), max_timer_wait_ps decimal(20,0), sum_lock_time_ps_cum decimal(20,0), "
            "sum_rows_examined_cum bigint, sum_rows_sent_cum bigint, sum_rows_affected_cum bigint, "
            "sum_created_tmp_disk_tables_cum bigint, sum_no_index_used_cum bigint, sum_errors_cum bigint, first_seen timestamp, "
-           "last_seen timestamp", ingest.sql_digest),
+           "last_seen timestamp", ingest.sql_digest, drops_copies=True),
     Module("INDEX_IO", "object_wait_stats", OBJECT_WAITS, ingest.index_io, "source = 'index_io'"),
     Module("TABLE_LOCK", "object_wait_stats", OBJECT_WAITS, ingest.table_lock, "source = 'table_lock'"),
     Module("FILE_IO", "file_io",
@@ -129,17 +133,48 @@ def _land(module: Module, source: DataFrame, capability: DataFrame, folder: str)
     spark = source.sparkSession
     reject_binary(source)
     typed = with_types(bind_positional(source, module.schema.names), module.schema, "unreadable").where(module.where)
-    path = fresh_output_dir(spark, f"runs-{module.name.lower()}")
-    gated(module, typed.groupBy(*RUN).agg(F.max("unreadable").alias("unreadable")), capability).write.parquet(path)
-    runs = spark.read.parquet(path)
-    held_back = runs.where("skipped or unreadable").select(*RUN)
-    rows = trim_strings(module.rows(typed.drop("unreadable").join(held_back, RUN, "left_anti")))
+    runs = _kept(gated(module, typed.groupBy(*RUN).agg(F.max("unreadable").alias("unreadable")), capability), f"runs-{module.name.lower()}")
+    if module.drops_copies:  # a shuffle by run serves to find the copies, too
+        good = typed.drop("unreadable").join(runs.where("skipped or unreadable").select(*RUN), RUN, "left_anti")
+    else:
+        good = without_spells(typed.drop("unreadable"), _kept(held_back(runs), f"held-back-{module.name.lower()}"))
+
+    def shape(source: DataFrame, arrange: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        return trim_strings(module.rows(source, arrange) if module.drops_copies else module.rows(arrange(source)))
+
     table = f"{folder}/{module.name.lower()}"
-    append_partitioned(rows, table)
-    landed = read_partitioned(spark, table, rows.schema).groupBy(*RUN).agg(F.count(F.lit(1)).alias("landed"))
+    append_partitioned(good, table, shape=shape)
+    landed = read_partitioned(spark, table, good.select(*RUN).schema).groupBy(*RUN).agg(F.count(F.lit(1)).alias("landed"))
     return _health(module, runs.join(landed, RUN, "left"), "a value does not fit its column")
 
 
+def _kept(rows: DataFrame, name: str) -> DataFrame:
+    """The rows, written to a new folder and read from there, so that Spark knows their size."""
+    path = fresh_output_dir(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def held_back(runs: DataFrame) -> DataFrame:
+    """Spells of skipped or unreadable runs with no good run between them, within each server's hour.
+
+    A server that is skipped for long has a row per hour instead of one per run,
+    so sources needn't be shuffled to leave its rows out.
+    """
+    held = F.col("skipped") | F.col("unreadable")
+    hour = runs.withColumn("hour", F.date_trunc("hour", "collect_time"))
+    good_before = F.count_if(~held).over(Window.partitionBy("target_id", "hour").orderBy("collect_time"))
+    return (hour.withColumn("good_before", good_before).where(held).groupBy("target_id", "hour", "good_before")
+            .agg(F.min("collect_time").alias("since"), F.max("collect_time").alias("until")).drop("good_before"))
+
+
+def without_spells(rows: DataFrame, spells: DataFrame) -> DataFrame:
+    """The rows of runs outside the spells."""
+    inside = ((rows["target_id"] == spells["target_id"]) & (F.date_trunc("hour", rows["collect_time"]) == spells["hour"])
+              & rows["collect_time"].between(spells["since"], spells["until"]))
+    return rows.join(spells, inside, "left_anti")
+
+
 def gated(module: Module, runs: DataFrame, capability: DataFrame) -> DataFrame:
     """The runs with ``skipped``: the server could not deliver the module's rows at that time."""
     if module.name not in PS_MODULES:

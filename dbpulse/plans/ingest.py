@@ -208,9 +208,10 @@ def digest_rows(digest_stats: DataFrame) -> DataFrame:
         *[F.col(c).cast(COUNTER).alias(c) for c in DIGEST_COUNTERS], "first_seen", "last_seen")
 
 
-def sql_digest(digest_stats: DataFrame) -> DataFrame:
-    """Cumulative digest counters per snapshot, default schema label, no empty digests."""
-    return digest_rows(digest_stats).dropDuplicates(["target_id", "collect_time", "schema_name", "digest"])
+def sql_digest(digest_stats: DataFrame, arrange: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """Cumulative digest counters per snapshot, default schema label, no empty digests; ``arrange`` is applied to them last."""
+    rows = digest_rows(digest_stats).dropDuplicates(["target_id", "collect_time", "schema_name", "digest"])
+    return arrange(rows) if arrange else rows
 
 
 def innodb_trx(session_snapshots: DataFrame) -> DataFrame:

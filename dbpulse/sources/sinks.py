@@ -10,7 +10,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,10 +23,21 @@ NULL_MARK = "\\N"
 
 
 def append_partitioned(df: DataFrame, path: str, time_col: str = "collect_time",
-                       partition_cols: tuple[str, ...] = ("target_id", "collect_date")) -> None:
-    """Append rows to a Parquet table partitioned by target and collect date."""
-    out = df.withColumn("collect_date", F.to_date(F.col(time_col))) if "collect_date" in partition_cols else df
-    grouped_for_write(out, partition_cols).write.mode("append").partitionBy(*partition_cols).parquet(path)
+                       partition_cols: tuple[str, ...] = ("target_id", "collect_date"),
+                       shape: Callable[[DataFrame, Callable[[DataFrame], DataFrame]], DataFrame] | None = None) -> None:
+    """Append rows to a Parquet table partitioned by target and collect date.
+
+    ``shape(df, arrange)`` makes the landed rows, if ``df`` is raw.  It has
+    ``arrange`` group rows for their files before it derives columns.
+    """
+    def dated(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("collect_date", F.to_date(F.col(time_col))) if "collect_date" in partition_cols else rows
+
+    def arrange(rows: DataFrame) -> DataFrame:
+        return grouped_for_write(dated(rows), partition_cols)
+
+    out = dated(shape(df, arrange)) if shape else arrange(df)
+    out.write.mode("append").partitionBy(*partition_cols).parquet(path)
 
 
 def replace_days(df: DataFrame, path: str, time_col: str) -> None:

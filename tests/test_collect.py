@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dbpulse.plans import collection, ingest
+from dbpulse.sources import sinks
 from dbpulse.sources.collect import bind_positional, null_policy, reject_binary, stamp_collect_time, trim_strings, with_types
 from dbpulse.sources.sinks import read_partitioned
 
@@ -91,3 +92,24 @@ def test_failed_runs_land_nothing_and_leave_the_others_alone(spark, tmp_path):
     assert [r.variable_value for r in landed] == ["7"] * 3
     health = read_partitioned(spark, f"{tmp_path}/collector_health", T.StructType.fromDDL(collection.HEALTH))
     assert health.count() == len(got) and health.where("message is not null").count() == 6
+
+
+def test_held_back_runs_are_left_out_by_spells(spark):
+    start = dt.datetime(2026, 1, 1, 0, 59, 57)
+    states = "SSSSSGSUGGUS"  # skipped, unreadable, good; the hour ends after the third
+    runs = [(target, start + dt.timedelta(seconds=i), state == "S", state == "U") for target in ("a", None) for i, state in enumerate(states)]
+    runs += [("a", None, True, False), ("b", start, False, False)]
+    runs = spark.createDataFrame(runs, "target_id string, collect_time timestamp, skipped boolean, unreadable boolean")
+    rows = runs.select("target_id", "collect_time").crossJoin(spark.range(2))
+    expected = rows.join(runs.where("skipped or unreadable"), ["target_id", "collect_time"], "left_anti")
+    spells = collection.held_back(runs)
+    assert sorted(map(str, collection.without_spells(rows, spells).collect())) == sorted(map(str, expected.collect()))
+    assert spells.where("target_id = 'a' and since is not null").count() == 4
+
+
+def test_collected_rows_are_shuffled_before_columns_are_derived(spark, data_root, tmp_path, monkeypatch):
+    moved, group = [], sinks.grouped_for_write
+    monkeypatch.setattr(sinks, "grouped_for_write", lambda rows, columns: moved.append(set(rows.columns)) or group(rows, columns))
+    collection.collected_runs(spark, lambda name: spark.read.parquet(f"{data_root}/sf0.001/{name}.parquet"), str(tmp_path))
+    derived = {"variable_value_num", "is_numeric_yn", "variable_category", "wait_class", "sql_text_hash", "file_category"}
+    assert len(moved) == len(collection.MODULES) + 1 and not any(columns & derived for columns in moved)
